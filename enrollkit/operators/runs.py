@@ -1,0 +1,34 @@
+"""Gaps-and-islands building blocks over keyed windows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def running_count(flag: Column, partition_by: Sequence[str], order_by: Sequence[Column | str]) -> Column:
+    """Number of rows with ``flag`` true from the start of the partition up to this row."""
+    w = (Window.partitionBy(*partition_by).orderBy(*order_by)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.sum(F.when(flag, 1).otherwise(0)).over(w).cast("int")
+
+
+def previous(c: str, partition_by: Sequence[str], order_by: Sequence[Column | str]) -> Column:
+    return F.lag(c).over(Window.partitionBy(*partition_by).orderBy(*order_by))
+
+
+def following(c: str, partition_by: Sequence[str], order_by: Sequence[Column | str]) -> Column:
+    return F.lead(c).over(Window.partitionBy(*partition_by).orderBy(*order_by))
+
+
+def number_runs(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str],
+                starts: Column, out: str, base: int = 0) -> DataFrame:
+    """Label consecutive runs: a row where ``starts`` holds opens a new run.
+
+    With ``base=0`` the first run is 0 unless its first row also starts a run;
+    callers that want 1-based numbers make the first row a start.
+    """
+    n = running_count(starts, partition_by, order_by)
+    return df.withColumn(out, n + F.lit(base) if base else n)
