@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import spells
+from .plans import audits, crm, graduates, importer, raw, spells, terms
+from .session import scratch_path
 from .sources.tables import Tables
 
 
@@ -47,3 +48,218 @@ def spell_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_spell_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-way warehouse status of each spell."""
     return spells.warehouse_spell_status_table(Tables(spark, data_dir).enrollment_detail)
+
+
+# ---------------------------------------------------------------- raw table and audits
+
+def ingest_extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw lines of every extract, one row per line."""
+    return raw.typed_lines(Tables(spark, data_dir).enrollment_detail)
+
+
+def latest_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.latest_extract_lines(Tables(spark, data_dir).enrollment_detail)
+
+
+def row_trace_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.row_trace_ids(Tables(spark, data_dir).enrollment_detail)
+
+
+def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.distinct_records(Tables(spark, data_dir).enrollment_detail)
+
+
+def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.duplicate_line_audit(Tables(spark, data_dir).enrollment_detail)
+
+
+def extract_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return audits.extract_quality_summary(t.enrollment_detail, t.college_list)
+
+
+def term_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.term_labels(Tables(spark, data_dir).enrollment_detail)
+
+
+def college_term_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.college_term_headcount(Tables(spark, data_dir).enrollment_detail)
+
+
+def title_case_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.title_case_names(Tables(spark, data_dir).enrollment_detail)
+
+
+def degree_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.degree_types(Tables(spark, data_dir).enrollment_detail)
+
+
+def crm_degree_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    from .functions.labels import crm_degree_type as crm_type
+    d = Tables(spark, data_dir).enrollment_detail
+    return (d.where(F.col("record_found_y_n") == "Y")
+            .select("degree_title", "_2_year_4_year", "graduated").distinct()
+            .withColumn("degree_type", crm_type("degree_title", "_2_year_4_year", "graduated")))
+
+
+def split_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.split_terms(Tables(spark, data_dir).enrollment_detail)
+
+
+def time_to_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.time_to_degree(Tables(spark, data_dir).enrollment_detail)
+
+
+def transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.transfer_flows(Tables(spark, data_dir).enrollment_detail)
+
+
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.snapshot_changes(Tables(spark, data_dir).enrollment_detail)
+
+
+def late_reported_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.late_reported_records(Tables(spark, data_dir).enrollment_detail)
+
+
+def crm_extract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return audits.crm_extract_coverage(t.enrollment_detail, t.crm_contacts, t.hs_graduates)
+
+
+def approx_students_per_college(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.approx_students_per_college(Tables(spark, data_dir).enrollment_detail)
+
+
+# ---------------------------------------------------------------- import
+
+def resolve_college(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return importer.resolve_college(t.enrollment_detail, t.college_list)
+
+
+def missing_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return importer.missing_colleges(t.enrollment_detail, t.college_list)
+
+
+def missing_degree_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return importer.missing_degree_titles(t.enrollment_detail, t.degree_list)
+
+
+def found_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return importer.found_records(Tables(spark, data_dir).enrollment_detail).select(
+        "extract_file", "line_no", "as_of", "your_unique_identifier", "record_found_y_n")
+
+
+def normalize_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return importer.normalize_detail(Tables(spark, data_dir).enrollment_detail)
+
+
+def contiguous_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return importer.contiguous_spells(t.enrollment_detail, t.college_list)
+
+
+def import_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return importer.import_status(t.enrollment_detail, t.college_list, t.degree_list)
+
+
+def resolve_departures(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return importer.resolve_departures(t.enrollment_detail, t.college_list, t.degree_list)
+
+
+def crm_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return importer.crm_id_lookup(t.enrollment_detail, t.crm_contacts, t.crm_accounts, t.college_list)
+
+
+def import_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM-shaped spells of the newest extract (the write step checks the lookups first)."""
+    t = Tables(spark, data_dir)
+    return importer.import_extract(t.enrollment_detail, t.college_list, t.degree_list,
+                                   t.crm_contacts, t.crm_accounts)
+
+
+# ---------------------------------------------------------------- CRM
+
+QUALITY_AS_OF = "2024-08-20"
+COHORT_CLASSES = (2016, 2019)
+SUBMISSION_MAX_YEAR = 2022
+BACKUP_RUN_DATE = "2024-08-21"
+
+
+def simple_college_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crm.simple_college_types(Tables(spark, data_dir).crm_accounts)
+
+
+def account_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crm.account_rates(Tables(spark, data_dir).crm_accounts)
+
+
+def subgroup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return crm.subgroup_codes(t.crm_contacts, t.student_history)
+
+
+def class_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crm.class_years(Tables(spark, data_dir).crm_contacts)
+
+
+def attending_by_college(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return crm.attending_by_college(t.crm_enrollments, t.crm_accounts)
+
+
+def degree_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return crm.degree_check(t.crm_enrollments, t.crm_accounts)
+
+
+def quality_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return crm.quality_warnings(t.crm_enrollments, t.crm_accounts, QUALITY_AS_OF)
+
+
+def fix_currently_enrolled_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return crm.fix_currently_enrolled_at(t.crm_contacts, t.crm_enrollments, t.crm_accounts)
+
+
+def restrict_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return crm.cohort_members(t.crm_contacts, t.crm_enrollments, t.crm_accounts, *COHORT_CLASSES)
+
+
+def export_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crm.export_by_school(Tables(spark, data_dir).crm_contacts)
+
+
+def crm_backup_snapshot(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Dated gzip CSV copy of the three CRM tables (under the shared checkpoint folder by default)."""
+    t = Tables(spark, data_dir)
+    path = out_path or scratch_path(spark, "crm_backup")
+    return crm.backup_tables({"crm_contacts": t.crm_contacts, "crm_accounts": t.crm_accounts,
+                              "crm_enrollments": t.crm_enrollments}, path, BACKUP_RUN_DATE)
+
+
+# ---------------------------------------------------------------- graduates
+
+def graduates_with_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return graduates.graduates_with_info(t.hs_graduates, t.student_history)
+
+
+def degree_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return graduates.degree_table(t.enrollment_detail, t.hs_graduates, t.student_history)
+
+
+def graduate_submission_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return graduates.submission_file(t.hs_graduates, t.student_history, t.site_history,
+                                     SUBMISSION_MAX_YEAR)
