@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, crm, graduates, importer, raw, spells, terms
+from .plans import audits, crm, graduates, importer, odds, raw, spells, terms
 from .session import scratch_path
 from .sources.tables import Tables
 
@@ -263,3 +263,39 @@ def graduate_submission_file(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return graduates.submission_file(t.hs_graduates, t.student_history, t.site_history,
                                      SUBMISSION_MAX_YEAR)
+
+
+# ---------------------------------------------------------------- admission odds
+
+def read_odds_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.read_cases(Tables(spark, data_dir).odds_cases)
+
+
+def odds_case_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return odds.case_slices(t.admission_results, odds.read_cases(t.odds_cases))
+
+
+def odds_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.odds_features(Tables(spark, data_dir).admission_results)
+
+
+def admission_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic model of admission on GPA and ACT per named case."""
+    t = Tables(spark, data_dir)
+    return odds.admission_odds(t.admission_results, t.odds_cases, "none")
+
+
+def admission_odds_vs_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As admission_odds, with ACT relative to the college's median score."""
+    t = Tables(spark, data_dir)
+    return odds.admission_odds(t.admission_results, t.odds_cases, "act50")
+
+
+def predict_admission_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return odds.predict_admission(t.admission_results, t.odds_cases)
+
+
+def approx_gpa_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return odds.approx_gpa_quantiles(Tables(spark, data_dir).admission_results)
