@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, crm, graduates, importer, odds, raw, spells, terms
+from .plans import audits, cohorts, crm, graduates, importer, odds, persistence, raw, spells, terms
 from .session import scratch_path
 from .sources.tables import Tables
 
@@ -299,3 +299,66 @@ def predict_admission_probability(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_gpa_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.approx_gpa_quantiles(Tables(spark, data_dir).admission_results)
+
+
+# ---------------------------------------------------------------- persistence
+
+REPORT_AS_OF = "2024-08-20"
+
+
+def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return persistence.attainment_panel(t.crm_contacts, t.crm_enrollments, REPORT_AS_OF)
+
+
+def check_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persistence.check_dates(Tables(spark, data_dir).crm_contacts, REPORT_AS_OF)
+
+
+def enrolled_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    checks = persistence.check_dates(t.crm_contacts, REPORT_AS_OF)
+    return persistence.enrolled_on(checks, t.crm_enrollments).select(
+        "contact_id", "check_idx", "check_date", "enrolled_count", "trade", "two_year", "four_year",
+        "masters")
+
+
+def graduated_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    checks = persistence.check_dates(t.crm_contacts, REPORT_AS_OF)
+    return persistence.graduated_by(checks, t.crm_enrollments).select(
+        "contact_id", "check_idx", "check_date", "trade", "two_year", "four_year", "masters")
+
+
+def attainment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _panel(spark, data_dir).select(*persistence.PANEL_COLUMNS)
+
+
+def persistence_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persistence.persistence_streak(_panel(spark, data_dir))
+
+
+def projected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persistence.projected_rates(_panel(spark, data_dir), Tables(spark, data_dir).crm_accounts)
+
+
+def persistence_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.persistence_overview(_panel(spark, data_dir))
+
+
+def cohort_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_status(_panel(spark, data_dir))
+
+
+def graduation_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.graduation_milestones(_panel(spark, data_dir))
+
+
+def cohort_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = _panel(spark, data_dir)
+    rates = persistence.projected_rates(panel, Tables(spark, data_dir).crm_accounts)
+    return cohorts.cohort_detail(panel, rates)
+
+
+def short_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.short_statuses(_panel(spark, data_dir))
