@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import audits, cohorts, crm, graduates, importer, odds, persistence, raw, spells, terms
+from .plans import (audits, cohorts, crm, graduates, importer, odds, persistence, raw, reconcile,
+                    spells, terms)
 from .session import scratch_path
 from .sources.tables import Tables
 
@@ -362,3 +363,57 @@ def cohort_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.short_statuses(_panel(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reconciliation
+
+def _reconcile(spark: SparkSession, data_dir: str) -> dict:
+    t = Tables(spark, data_dir)
+    imported = importer.import_extract(t.enrollment_detail, t.college_list, t.degree_list,
+                                       t.crm_contacts, t.crm_accounts)
+    return reconcile.reconcile(imported, t.crm_enrollments, t.crm_accounts, QUALITY_AS_OF)
+
+
+def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reconcile(spark, data_dir)["pairs"]
+
+
+def greedy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reconcile(spark, data_dir)["matches"]
+
+
+def survivorship(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reconcile(spark, data_dir)["updates"]
+
+
+def classify_crm_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reconcile(spark, data_dir)["crm_only"]
+
+
+def review_flag_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.rollup_flags(_reconcile(spark, data_dir)["flags"])
+
+
+def rule_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _reconcile(spark, data_dir)["rule_counts"]
+
+
+def apply_reconciliation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _reconcile(spark, data_dir)
+    return reconcile.apply_changes(Tables(spark, data_dir).crm_enrollments, r["updates"],
+                                   r["crm_updates"], r["inserts"])
+
+
+def attach_enrollment_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _reconcile(spark, data_dir)
+    return reconcile.attach_intensity(r["updates"], r["inserts"], r["incoming"])
+
+
+def reconcile_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reconciliation decision: matched pairs with their rule, and inserts."""
+    from pyspark.sql import functions as F
+    r = _reconcile(spark, data_dir)
+    names = F.create_map(*[F.lit(x) for kv in reconcile.RULE_NAMES.items() for x in kv])
+    m = r["matches"].select("in_row", "db_id", "rule")
+    i = r["inserts"].select("in_row", F.lit(None).cast("string").alias("db_id"), "rule")
+    return m.unionByName(i).withColumn("case_name", names[F.col("rule")])
