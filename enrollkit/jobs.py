@@ -417,3 +417,68 @@ def reconcile_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     m = r["matches"].select("in_row", "db_id", "rule")
     i = r["inserts"].select("in_row", F.lit(None).cast("string").alias("db_id"), "rule")
     return m.unionByName(i).withColumn("case_name", names[F.col("rule")])
+
+
+# ---------------------------------------------------------------- warehouse terms
+
+def term_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return terms.term_enrollments(t.enrollment_detail, t.hs_graduates, t.student_history)
+
+
+def final_term_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return terms.term_enrollments(t.enrollment_detail, t.hs_graduates, t.student_history).select(
+        "student_id", "college_code_branch", "label", "term_start", "status", "final_status")
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Rebuild spells, terms and degrees under ``out_path`` (the shared checkpoint folder by default)."""
+    t = Tables(spark, data_dir)
+    path = out_path or scratch_path(spark, "warehouse")
+    return graduates.refresh_warehouse(t.enrollment_detail, t.hs_graduates, t.student_history, path)
+
+
+def persistence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort persistence in one long table: overview shares and degree milestones."""
+    from pyspark.sql import functions as F
+    panel = _panel(spark, data_dir)
+    over = cohorts.persistence_overview(panel).select(
+        F.lit("overview").alias("section"), "hs_class__c", "high_school__c",
+        F.col("check_date").cast("string").alias("point"), "students",
+        F.col("in_college_or_graduated").alias("share"))
+    miles = cohorts.graduation_milestones(panel).select(
+        F.lit("milestone").alias("section"), "hs_class__c", "high_school__c",
+        F.col("years_out").alias("point"), "students", F.col("grad_2_or_4yr").alias("share"))
+    return over.unionByName(miles)
+
+
+# ---------------------------------------------------------------- streaming
+
+def streaming_student_first_seen(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Per student first and last report, computed by a checkpointed streaming aggregate."""
+    import os
+
+    from .streaming import extract_stream
+    lines, scratch = extract_stream.streamed_table(spark, data_dir, "enrollment_detail", "first_seen")
+    base = out_path or scratch
+    output = os.path.join(base, "result")
+    extract_stream.run_student_first_seen(lines, output, os.path.join(base, "checkpoint"))
+    return spark.read.parquet(output)
+
+
+def streaming_extract_validation(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Invalid extract lines with their first failing reason, from the streaming loader."""
+    import os
+
+    from .streaming import extract_stream
+    lines, scratch = extract_stream.streamed_table(spark, data_dir, "enrollment_detail", "validation")
+    base = out_path or scratch
+    quarantine = os.path.join(base, "quarantine")
+    extract_stream.run_validation(lines, os.path.join(base, "raw"), quarantine,
+                                  os.path.join(base, "checkpoint"))
+    from pyspark.sql.utils import AnalysisException
+    try:
+        return spark.read.parquet(quarantine).select("extract_file", "line_no", "reason")
+    except AnalysisException:
+        return spark.createDataFrame([], "extract_file string, line_no int, reason string")

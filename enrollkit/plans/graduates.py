@@ -87,3 +87,24 @@ def submission_file(graduates: DataFrame, history: DataFrame, sites: DataFrame,
         null.alias("col24"), null.alias("col25"),
         yes_no(F.col("h.has_iep")).alias("disability"),
         null.alias("col27"), F.lit("ED").alias("program_code"))
+
+
+def refresh_warehouse(detail: DataFrame, graduates: DataFrame, history: DataFrame,
+                      path: str) -> DataFrame:
+    """Rebuild the warehouse: spells per as_of (only rebuilt dates replaced), then terms and degrees.
+
+    Returns one row per table written with its row count, read back from storage.
+    """
+    import os
+
+    from ..sources.sinks import replace_partitions, replace_table
+    from .spells import clean_spells
+    from .terms import term_enrollments
+    spark = detail.sparkSession
+    spells_path = os.path.join(path, "spells")
+    replace_partitions(clean_spells(detail), spells_path, "as_of")
+    replace_table(term_enrollments(detail, graduates, history), os.path.join(path, "terms"))
+    replace_table(degree_table(detail, graduates, history), os.path.join(path, "degrees"))
+    counts = [(name, spark.read.parquet(os.path.join(path, name)).count())
+              for name in ("spells", "terms", "degrees")]
+    return spark.createDataFrame(counts, "table_name string, rows bigint")

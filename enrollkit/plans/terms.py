@@ -52,3 +52,56 @@ def split_terms(detail: DataFrame) -> DataFrame:
     return split_records(term_records(detail)).select(
         "student_id", "college_code_branch", "begin", "end", "piece", "piece_start", "piece_end",
         "term", "academic_year", "label")
+
+
+TRANSFER_OR_GRADUATED = ["Graduated", "Transferred Within 131 days", "Transferred After 131 days"]
+NO_DETAIL = "Enrolled (No Detail)"
+
+
+def distinct_spells(detail: DataFrame) -> DataFrame:
+    """Clean spells of every extract, deduplicated across extracts (a snapshot union)."""
+    from .spells import merged_spells, with_neighbors, with_status
+    s = with_status(with_neighbors(merged_spells(detail)))
+    return (s.select(drop_trailing_underscore("your_unique_identifier").alias("student_id"),
+                     "college_code_branch", F.col("college_name"), "_2_year_4_year", "public_private",
+                     F.col("start_date").alias("begin"), F.col("end_date").alias("end"),
+                     "status", F.col("last_island_latest.major").alias("major"))
+            .distinct())
+
+
+def term_rollup(pieces: DataFrame) -> DataFrame:
+    """One row per (student, term label): earliest start, latest end, maxima of the rest."""
+    return (pieces.groupBy("student_id", "label", "term", "academic_year")
+            .agg(F.min("piece_start").alias("term_start"), F.max("piece_end").alias("term_end"),
+                 F.max("college_code_branch").alias("college_code_branch"),
+                 F.max("college_name").alias("college_name"),
+                 F.max("_2_year_4_year").alias("_2_year_4_year"),
+                 F.max("public_private").alias("public_private"),
+                 F.max("status").alias("status"), F.max("major").alias("major"),
+                 F.countDistinct("college_code_branch").alias("colleges")))
+
+
+def final_term_status(terms: DataFrame) -> DataFrame:
+    """Graduated and Transferred stay only on a student's last term at a college."""
+    w = Window.partitionBy("student_id", "college_code_branch")
+    last = F.row_number().over(w.orderBy("term_start", "label")) == F.count(F.lit(1)).over(w)
+    return terms.withColumn(
+        "final_status",
+        F.when(F.col("status").isin(TRANSFER_OR_GRADUATED) & ~last, F.lit(NO_DETAIL))
+        .otherwise(F.col("status")))
+
+
+def term_enrollments(detail: DataFrame, graduates: DataFrame, history: DataFrame) -> DataFrame:
+    """Student-by-term table: spells split into semesters, rolled up, statuses fixed, demographics added.
+
+    The fact's own student id is kept; graduate attributes join on the left so
+    students missing from the graduate list keep their terms.
+    """
+    from .graduates import graduates_with_info
+    pieces = split_records(distinct_spells(detail))
+    terms = final_term_status(term_rollup(pieces))
+    info = (graduates_with_info(graduates, history)
+            .select(F.col("student_id").cast("string").alias("student_id"), "graduation_year",
+                    "site_short_name", "gender", "federal_race")
+            .dropDuplicates(["student_id"]))
+    return terms.join(info, "student_id", "left")
