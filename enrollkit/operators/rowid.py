@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,12 @@ def dense_row_index(df: DataFrame, order_by: Sequence[str], group_by: Sequence[s
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [*group_by, *order_by]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The input is read by the range sampling, the count and the checkpoint
+    # write; keep it so the plan above it runs once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = source.repartitionByRange(*keys).sortWithinPartitions(*keys)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    source.unpersist()
     pid = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid") - F.shiftleft(pid, 33)
     tagged = tagged.withColumn("_pid", pid).withColumn("_local", local)

@@ -47,22 +47,32 @@ def well_formed_code(c: str = "college_code_branch"):
     return F.col(c).rlike(r"^[0-9]{6}-[0-9]{2}$")
 
 
+def resolve_keys(df: DataFrame, colleges: DataFrame, code: str = "college_code_branch") -> DataFrame:
+    """Add ``branch_key``, ``main_key``, ``matched``, ``ncesid`` and ``name`` to rows with a college code.
+
+    The listing is looked up first by the branch key, then by the main-campus
+    key. It is a fixed lookup with one row per listed college, so both joins
+    can be broadcast and the rows keep their partitioning.
+    """
+    listed = latest_listing(colleges)
+    b = listed.select(F.col("opeid").alias("branch_key"), F.lit(True).alias("_b_hit"),
+                      F.col("ncesid").alias("_b_nces"), F.col("name").alias("_b_name"))
+    m = listed.select(F.col("opeid").alias("main_key"), F.lit(True).alias("_m_hit"),
+                      F.col("ncesid").alias("_m_nces"), F.col("name").alias("_m_name"))
+    keyed = df.withColumn("branch_key", branch_key(code)).withColumn("main_key", main_key(code))
+    j = keyed.join(b, "branch_key", "left").join(m, "main_key", "left")
+    return (j.withColumn("matched", F.when(F.col("_b_hit"), "branch").when(F.col("_m_hit"), "main"))
+            .withColumn("ncesid", F.when(F.col("_b_hit"), F.col("_b_nces")).otherwise(F.col("_m_nces")))
+            .withColumn("name", F.when(F.col("_b_hit"), F.col("_b_name")).otherwise(F.col("_m_name")))
+            .drop("_b_hit", "_b_nces", "_b_name", "_m_hit", "_m_nces", "_m_name"))
+
+
 def resolve_college(detail: DataFrame, colleges: DataFrame) -> DataFrame:
     """Each well-formed college code → listed college (branch first, then main campus)."""
     codes = (detail.where(not_blank("college_code_branch") & well_formed_code())
              .select("college_code_branch").distinct())
-    listed = latest_listing(colleges)
-    b = listed.select(F.col("opeid").alias("branch_key"), F.lit(True).alias("b_hit"),
-                      F.col("ncesid").alias("b_nces"), F.col("name").alias("b_name"))
-    m = listed.select(F.col("opeid").alias("main_key"), F.lit(True).alias("m_hit"),
-                      F.col("ncesid").alias("m_nces"), F.col("name").alias("m_name"))
-    keyed = (codes.withColumn("branch_key", branch_key("college_code_branch"))
-             .withColumn("main_key", main_key("college_code_branch")))
-    j = keyed.join(b, "branch_key", "left").join(m, "main_key", "left")
-    matched = F.when(F.col("b_hit"), "branch").when(F.col("m_hit"), "main")
-    return j.select("college_code_branch", "branch_key", "main_key", matched.alias("matched"),
-                    F.when(F.col("b_hit"), F.col("b_nces")).otherwise(F.col("m_nces")).alias("ncesid"),
-                    F.when(F.col("b_hit"), F.col("b_name")).otherwise(F.col("m_name")).alias("name"))
+    return resolve_keys(codes, colleges).select(
+        "college_code_branch", "branch_key", "main_key", "matched", "ncesid", "name")
 
 
 def missing_degree_titles(detail: DataFrame, degrees: DataFrame) -> DataFrame:
@@ -132,11 +142,13 @@ def normalize_detail(detail: DataFrame) -> DataFrame:
 
 
 def college_lines(detail: DataFrame, colleges: DataFrame) -> DataFrame:
-    """Dated found lines keyed by college: the listed ncesid, else the raw code."""
-    resolved = resolve_college(detail, colleges).select("college_code_branch", "ncesid")
-    return (dated_lines(detail).join(resolved, "college_code_branch", "left")
-            .withColumn("college", F.coalesce("ncesid", "college_code_branch"))
-            .repartition("student_id"))
+    """Dated found lines keyed by college: the listed ncesid, else the raw code.
+
+    Lines keep their partitioning by student: the college listing is a small
+    fixed lookup joined by key.
+    """
+    lines = resolve_keys(dated_lines(detail), colleges).drop("branch_key", "main_key", "matched", "name")
+    return lines.withColumn("college", F.coalesce("ncesid", "college_code_branch"))
 
 
 SPELL_PART = ["as_of", "student_id", "college"]
@@ -186,7 +198,9 @@ def collapse_spells(numbered: DataFrame, degrees: DataFrame, gap: int = GAP_DAYS
 
 def newest_spells(detail: DataFrame, colleges: DataFrame, degrees: DataFrame,
                   gap: int = GAP_DAYS) -> DataFrame:
-    lines = found_records(newest(detail))
+    # Spells use found ('Y') lines only; every such line belongs to a group
+    # with a found record, so the found-records filter changes nothing here.
+    lines = newest(detail)
     return collapse_spells(number_contiguous(college_lines(lines, colleges), gap), degrees, gap)
 
 
@@ -201,17 +215,19 @@ ANCHOR_START = "1901-01-01"
 
 
 def resolve_departures_of(spells: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
-    """Split T/W spells into Withdrew or Transferred out.
+    """Split T/W spells into Withdrew or Transferred out; every other column is kept.
 
     Walking a student's spells by (start, college, spell_no), an anchor end is
     replaced by a spell's end whenever that spell starts after it. A T/W spell
     is Withdrew when it is last or the next spell starts more than ``gap`` days
     after its end, and its end is not before the anchor. The walk is a fold
-    over the student's few spells, so it runs as one ``aggregate`` per student.
+    over one student's spells (a handful per person), run as one
+    ``aggregate`` per student after a single shuffle on the student key.
     """
-    fields = ["start_date", "college", "spell_no", "end_date", "status"]
+    key = ["start_date", "college", "spell_no"]
+    rest = [c for c in spells.columns if c not in key and c != "student_id"]
     per_student = (spells.groupBy("student_id")
-                   .agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("s")))
+                   .agg(F.array_sort(F.collect_list(F.struct(*key, *rest))).alias("s")))
     anchors = F.aggregate(
         "s",
         F.struct(F.lit(ANCHOR_START).cast("date").alias("a"),
@@ -228,15 +244,14 @@ def resolve_departures_of(spells: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
     withdrew = (nxt.isNull() | (F.datediff(nxt["start_date"], end) > gap)) & (end >= anchor)
     status = F.when(F.col("x.status") == "T/W",
                     F.when(withdrew, "Withdrew").otherwise("Transferred out")).otherwise(F.col("x.status"))
-    return exploded.select("student_id", F.col("x.college").alias("college"),
-                           F.col("x.spell_no").alias("spell_no"),
-                           F.col("x.start_date").alias("start_date"),
-                           F.col("x.end_date").alias("end_date"), status.alias("status"))
+    return exploded.select("student_id", *[F.col(f"x.{c}").alias(c) for c in key + rest
+                                           if c != "status"], status.alias("status"))
 
 
 def resolve_departures(detail: DataFrame, colleges: DataFrame, degrees: DataFrame,
                        gap: int = GAP_DAYS) -> DataFrame:
-    return resolve_departures_of(newest_spells(detail, colleges, degrees, gap), gap)
+    return resolve_departures_of(newest_spells(detail, colleges, degrees, gap), gap).select(
+        "student_id", "college", "spell_no", "start_date", "end_date", "status")
 
 
 def contact_ids(contacts: DataFrame) -> DataFrame:
@@ -259,9 +274,7 @@ def crm_id_lookup(detail: DataFrame, contacts: DataFrame, accounts: DataFrame,
              .select(drop_trailing_underscore("your_unique_identifier").alias("student_id"),
                     "college_code_branch")
              .distinct())
-    resolved = resolve_college(detail, colleges).select("college_code_branch", "ncesid")
-    return (pairs.join(contact_ids(contacts), "student_id", "left")
-            .join(resolved, "college_code_branch", "left")
+    return (resolve_keys(pairs, colleges).join(contact_ids(contacts), "student_id", "left")
             .join(account_ids(accounts), "ncesid", "left")
             .select("student_id", "college_code_branch",
                     F.coalesce("contact_id", F.lit("N/A")).alias("contact_id"), "ncesid",
@@ -279,10 +292,8 @@ IMPORT_COLUMNS = [
 def import_extract(detail: DataFrame, colleges: DataFrame, degrees: DataFrame,
                    contacts: DataFrame, accounts: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
     """CRM-shaped spells of the newest extract with CRM ids, status and degree type."""
-    spells = newest_spells(detail, colleges, degrees, gap)
-    resolved = resolve_departures_of(spells, gap).select(
-        "student_id", "college", "spell_no", F.col("status").alias("final_status"))
-    out = (spells.join(resolved, ["student_id", "college", "spell_no"])
+    spells = resolve_departures_of(newest_spells(detail, colleges, degrees, gap), gap)
+    out = (spells.withColumnRenamed("status", "final_status")
            .join(contact_ids(contacts), "student_id", "left")
            .join(account_ids(accounts).withColumnRenamed("ncesid", "first_nces"),
                  F.col("first.ncesid") == F.col("first_nces"), "left"))

@@ -19,30 +19,26 @@ def event_begin(graduated: Column, begin: Column, end: Column, award: Column) ->
 
 
 def dated_lines(detail: DataFrame) -> DataFrame:
-    """Found lines with a college code, each with a begin and end date.
+    """Found lines with a college code, each with a begin and end date, hash-partitioned by student.
 
     Award lines become a point at the graduation date; lines without both
-    dates are dropped.
+    dates are dropped. The rows are shuffled on the student key before the
+    dates are parsed, so parsing runs spread over the shuffle partitions even
+    when the input file cannot be split; every later step keyed by student
+    reuses this partitioning.
     """
-    b, e = event_begin(F.col("graduated"), parse_ymd("enrollment_begin"),
-                       parse_ymd("enrollment_end"), parse_ymd("graduation_date"))
-    return (detail
+    kept = (detail
             .where((F.col("record_found_y_n") == "Y") & not_blank("college_code_branch"))
             .select("extract_file", "line_no", "as_of",
                     drop_last_char("your_unique_identifier").alias("student_id"),
                     "your_unique_identifier", "college_code_branch", "college_name",
                     "public_private", "_2_year_4_year", "degree_title", "major",
                     "enrollment_status", "graduated", "first_name", "last_name",
-                    "high_school_grad_date",
-                    b.alias("begin"), e.alias("end"))
+                    "high_school_grad_date", "enrollment_begin", "enrollment_end",
+                    "graduation_date")
+            .repartition("student_id"))
+    b, e = event_begin(F.col("graduated"), parse_ymd("enrollment_begin"),
+                       parse_ymd("enrollment_end"), parse_ymd("graduation_date"))
+    return (kept.withColumn("begin", b).withColumn("end", e)
+            .drop("enrollment_begin", "enrollment_end", "graduation_date")
             .where(F.col("begin").isNotNull() & F.col("end").isNotNull()))
-
-
-def newest_lines(detail: DataFrame) -> DataFrame:
-    """Lines of the newest extract only.
-
-    The newest date is a one-row aggregate; joining on it keeps the filter on
-    the executors (with a partitioned raw table the scan prunes to one folder).
-    """
-    latest = detail.agg(F.max("as_of").alias("as_of"))
-    return detail.join(F.broadcast(latest), on="as_of", how="left_semi")

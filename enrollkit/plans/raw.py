@@ -36,7 +36,16 @@ def load_snapshots(detail: DataFrame, path: str) -> None:
     replace_partitions(typed_lines(detail), path, "as_of")
 
 
+def newest_as_of(detail: DataFrame):
+    """The greatest extract date (one scalar; only the as_of column is read)."""
+    return detail.agg(F.max("as_of")).first()[0]
+
+
 def newest(detail: DataFrame) -> DataFrame:
-    """Lines of the newest extract (a one-row aggregate joined back, so no driver round trip)."""
-    latest = detail.agg(F.max("as_of").alias("as_of"))
-    return detail.join(latest, on="as_of", how="left_semi")
+    """Lines of the newest extract.
+
+    The date is read first and applied as a literal, so the filter reaches
+    the Parquet scan (and prunes to one folder of a table partitioned by
+    as_of) instead of scanning every extract.
+    """
+    return detail.where(F.col("as_of") == F.lit(newest_as_of(detail)))

@@ -18,11 +18,6 @@ from .lines import GAP_DAYS, dated_lines
 LINE_ORDER = ["extract_file", "line_no"]
 
 
-def by_student(lines: DataFrame) -> DataFrame:
-    """One shuffle on the student key, reused by every later step."""
-    return lines.repartition("student_id")
-
-
 def gap_islands(detail: DataFrame, gap: int = GAP_DAYS, lines: DataFrame | None = None) -> DataFrame:
     """Number islands per (as_of, student, college name).
 
@@ -30,7 +25,7 @@ def gap_islands(detail: DataFrame, gap: int = GAP_DAYS, lines: DataFrame | None
     an island when its begin is at least ``gap`` days after it. The island
     number is the running count of starts in (begin, end, file, line) order.
     """
-    lines = by_student(dated_lines(detail)) if lines is None else lines
+    lines = dated_lines(detail) if lines is None else lines
     part = ["as_of", "student_id", "college_name"]
     prev_end = previous("end", part, ["end", "begin", *LINE_ORDER])
     with_prev = lines.withColumn("previous_end", prev_end)
@@ -193,7 +188,7 @@ def crm_spells(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
     The degree type is classified on every line (college level first) and the
     spell takes the greatest; the major is the greatest over the spell's lines.
     """
-    lines = by_student(dated_lines(detail)).withColumn(
+    lines = dated_lines(detail).withColumn(
         "line_degree_type", crm_degree_type("degree_title", "_2_year_4_year", "graduated"))
     isl_lines = gap_islands(detail, gap, lines=lines)
     isl = islands(isl_lines, (F.max("line_degree_type").alias("degree_type"),))
