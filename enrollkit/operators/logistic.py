@@ -12,6 +12,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +30,24 @@ class _State:
 
 
 def _sums(data: DataFrame, coefs: DataFrame, group: str) -> dict:
+    n = F.col("n")
     eta = F.col("b0") + F.col("b1") * F.col("x1") + F.col("b2") * F.col("x2")
     p = 1.0 / (1.0 + F.exp(-eta))
-    w = p * (1.0 - p)
-    r = F.col("y") - p
+    w = n * p * (1.0 - p)
+    r = n * (F.col("y") - p)
     # log-likelihood written with log1p(exp(-|eta|)) so it never overflows
-    ll = F.col("y") * eta - (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta))))
+    ll = n * (F.col("y") * eta - (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))))
+    # the coefficient table has one row per group still being fitted
     joined = data.join(F.broadcast(coefs), group)
     agg = joined.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum(n).alias("n"),
         F.sum(r).alias("g0"), F.sum(r * F.col("x1")).alias("g1"), F.sum(r * F.col("x2")).alias("g2"),
         F.sum(w).alias("h00"), F.sum(w * F.col("x1")).alias("h01"), F.sum(w * F.col("x2")).alias("h02"),
         F.sum(w * F.col("x1") * F.col("x1")).alias("h11"),
         F.sum(w * F.col("x1") * F.col("x2")).alias("h12"),
         F.sum(w * F.col("x2") * F.col("x2")).alias("h22"),
         F.sum(ll).alias("ll"),
-        F.sum(F.when((p >= 0.5) == (F.col("y") == 1.0), 1).otherwise(0)).alias("hits"))
+        F.sum(F.when((p >= 0.5) == (F.col("y") == 1.0), n).otherwise(0)).alias("hits"))
     return {r[group]: r for r in agg.collect()}
 
 
@@ -52,13 +55,18 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
                           tol: float = 1e-9, max_coef: float = 1e6) -> DataFrame:
     """Unpenalised logistic fit of ``y`` on ``x1`` and ``x2`` for every ``group``.
 
-    ``data`` holds ``group, x1, x2, y`` with no NULLs; cache it first, as it is
-    read once per iteration. Returns ``group, intercept, coef1, coef2, rows,
+    ``data`` holds ``group, x1, x2, y`` with no NULLs. Identical rows are
+    first collapsed into one weighted row (the likelihood is unchanged), so
+    each iteration reads at most one row per distinct (group, x1, x2, y); with
+    bounded feature domains that no longer grows with the number of rows. Returns ``group, intercept, coef1, coef2, rows,
     score, loss, iterations, finite``. A group whose likelihood has no finite
     maximum (separable outcomes, one outcome only, a flat feature) never
     converges or grows without bound and is reported with ``finite = false``.
     """
     spark = data.sparkSession
+    parts = spark.sparkContext.defaultParallelism
+    data = (data.groupBy(group, "x1", "x2", "y").agg(F.count(F.lit(1)).cast("double").alias("n"))
+            .coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK))
     groups = [r[0] for r in data.select(group).distinct().collect()]
     states = {g: _State(beta=np.zeros(3)) for g in groups}
     schema = f"`{group}` string, b0 double, b1 double, b2 double"
@@ -114,11 +122,12 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
         for g in final:
             r = sums[g]
             n = r["n"]
-            rows.append((g, *map(float, states[g].beta), int(n), r["hits"] / n, -r["ll"] / n,
+            rows.append((g, *map(float, states[g].beta), int(n), float(r["hits"]) / n, -r["ll"] / n,
                          states[g].iterations, True))
     for g, s in states.items():
         if not (s.done and s.finite):
             rows.append((g, None, None, None, None, None, None, s.iterations, False))
+    data.unpersist()
     out_schema = (f"`{group}` string, intercept double, coef1 double, coef2 double, rows bigint, "
                   "score double, loss double, iterations int, finite boolean")
     return spark.createDataFrame(rows, out_schema)

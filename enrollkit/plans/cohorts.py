@@ -33,12 +33,20 @@ MILESTONE_LAST = "6+"
 MILESTONE_LAST_MIN_CHECKS = 19
 
 
-def with_all_schools(rows: DataFrame, school: str = "high_school__c", cls: str = "hs_class__c") -> DataFrame:
-    """Rows once under their school and once under 'All', unless the class has one school."""
-    schools = rows.groupBy(cls).agg(F.countDistinct(F.coalesce(F.col(school), F.lit(""))).alias("_schools"))
-    all_rows = (rows.join(schools, cls).where(F.col("_schools") != 1).drop("_schools")
-                .withColumn(school, F.lit(ALL_SCHOOLS)))
-    return rows.unionByName(all_rows)
+def by_cohort(rows: DataFrame, keys: list[str], aggs: list[Column],
+              school: str = "high_school__c", cls: str = "hs_class__c") -> DataFrame:
+    """Aggregate per (class, school) and per (class, All) in one pass over ``rows``.
+
+    Each row is counted under its school and under 'All'; afterwards the All
+    rows of classes with a single school are dropped, using the small
+    aggregated result rather than another pass over the rows.
+    """
+    doubled = rows.withColumn(school, F.explode(F.array(F.col(school), F.lit(ALL_SCHOOLS))))
+    out = doubled.groupBy(cls, school, *keys).agg(*aggs)
+    schools = (out.where(F.col(school).isNull() | (F.col(school) != ALL_SCHOOLS))
+               .groupBy(cls).agg(F.countDistinct(F.coalesce(F.col(school), F.lit(""))).alias("_schools")))
+    single = schools.where(F.col("_schools") == 1).select(cls, F.lit(ALL_SCHOOLS).alias(school))
+    return out.join(single, [cls, school], "left_anti")
 
 
 def _share(cond: Column) -> Column:
@@ -48,11 +56,10 @@ def _share(cond: Column) -> Column:
 def persistence_overview(panel: DataFrame) -> DataFrame:
     """Share of each cohort in college or graduated per non-August check, in two views."""
     rows = panel.where(F.month("check_date") != 8)
-    rows = with_all_schools(rows)
-    return (rows.groupBy("hs_class__c", "high_school__c", "check_idx", "check_date", "semester")
-            .agg(F.count(F.lit(1)).alias("students"),
-                 _share(F.col("in_college")).alias("in_college_or_graduated"),
-                 _share(F.col("in_college_4yr")).alias("in_4yr_or_graduated")))
+    return by_cohort(rows, ["check_idx", "check_date", "semester"],
+                     [F.count(F.lit(1)).alias("students"),
+                      _share(F.col("in_college")).alias("in_college_or_graduated"),
+                      _share(F.col("in_college_4yr")).alias("in_4yr_or_graduated")])
 
 
 def _status_shares(rows: DataFrame, status: str, keys: list[str]) -> DataFrame:
@@ -63,30 +70,30 @@ def _status_shares(rows: DataFrame, status: str, keys: list[str]) -> DataFrame:
         else:
             cond = F.col(status).isin(labels)
         aggs.append(_share(cond).alias(name))
-    return rows.groupBy(*keys).agg(*aggs)
+    return by_cohort(rows, keys, aggs)
 
 
 def cohort_status(panel: DataFrame, grad_only: bool = False) -> DataFrame:
     """Head count and eleven status shares per cohort and check date."""
     status = "degree_status" if grad_only else "status"
-    rows = with_all_schools(panel)
-    return _status_shares(rows, status, ["hs_class__c", "high_school__c", "check_idx", "check_date"])
+    return _status_shares(panel, status, ["check_idx", "check_date"])
 
 
 def graduation_milestones(panel: DataFrame) -> DataFrame:
-    """Degree-status shares per cohort three, four, five, six and more than six years out."""
-    checks = panel.groupBy("hs_class__c").agg(F.max("check_idx").alias("_last"))
-    rows = panel.join(checks, "hs_class__c")
-    picks = [rows.where(F.col("check_idx") == idx).withColumn("years_out", F.lit(label))
-             for label, idx in MILESTONES]
-    picks.append(rows.where((F.col("check_idx") == F.col("_last"))
-                            & (F.col("_last") + 1 >= MILESTONE_LAST_MIN_CHECKS))
-                 .withColumn("years_out", F.lit(MILESTONE_LAST)))
-    out = picks[0]
-    for p in picks[1:]:
-        out = out.unionByName(p)
-    return _status_shares(with_all_schools(out.drop("_last")), "degree_status",
-                          ["hs_class__c", "high_school__c", "years_out", "check_idx"])
+    """Degree-status shares per cohort three, four, five, six and more than six years out.
+
+    Every contact of a class has the same check dates, so the class's last
+    check is the contact's last; a window per contact finds it without
+    another pass. Each row then carries the milestone labels it stands for.
+    """
+    last = F.max("check_idx").over(Window.partitionBy("contact_id"))
+    labels = [F.when(F.col("check_idx") == idx, F.lit(label)) for label, idx in MILESTONES]
+    labels.append(F.when((F.col("check_idx") == F.col("_last"))
+                         & (F.col("_last") + 1 >= MILESTONE_LAST_MIN_CHECKS), F.lit(MILESTONE_LAST)))
+    rows = (panel.withColumn("_last", last)
+            .withColumn("years_out", F.explode(F.filter(F.array(*labels), lambda x: x.isNotNull())))
+            .drop("_last"))
+    return _status_shares(rows, "degree_status", ["years_out", "check_idx"])
 
 
 def short_status(status: Column, degree_status: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +59,11 @@ def case_slices(results: DataFrame, cases: DataFrame, key: str = "application_id
              .select("case_name", "n_cond", F.explode("conditions").alias("c"))
              .select("case_name", "n_cond", F.col("c.column").alias("column"),
                      F.col("c.value").alias("value")))
+    # Only columns that some condition names are unpivoted; the names come
+    # from the case file, so at most one per column of the table.
+    named = {r[0] for r in conds.select("column").distinct().collect()}
     cells = [F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value"))
-             for c in results.columns]
+             for c in results.columns if c in named]
     cells.append(F.struct(F.lit(ALL_ROWS).alias("column"), F.lit(ALL_ROWS).alias("value")))
     long = (results.select(F.col(key), F.explode(F.array(*cells)).alias("c"))
             .select(key, F.col("c.column").alias("column"), F.col("c.value").alias("value"))
@@ -95,12 +97,8 @@ def admission_odds(results: DataFrame, case_lines: DataFrame, baseline: str = "n
     feats = odds_features(results).where(F.col("baseline") == baseline)
     usable = (slices.join(feats, "application_id")
               .where(F.col("x1").isNotNull() & F.col("x2").isNotNull() & F.col("y").isNotNull())
-              .select("case_name", "x1", "x2", "y")
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        fits = fit_logistic_by_group(usable, "case_name")
-    finally:
-        usable.unpersist()
+              .select("case_name", "x1", "x2", "y"))
+    fits = fit_logistic_by_group(usable, "case_name")
     fitted = fits.where(F.col("finite") & (F.col("rows") >= 2))
     out = counts.join(fitted, "case_name").select(
         "case_name", "n", F.col("coef1").alias("gpa_coef"), F.col("coef2").alias("act_coef"),

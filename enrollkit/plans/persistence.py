@@ -60,7 +60,7 @@ def check_dates(contacts: DataFrame, as_of: str) -> DataFrame:
     date = (F.when(r == 0, F.make_date(y + k, F.lit(10), F.lit(15)))
             .when(r == 1, F.make_date(y + k + 1, F.lit(1), F.lit(20)))
             .otherwise(F.make_date(y + k + 1, F.lit(8), F.lit(31))))
-    return (contacts.where(y.isNotNull())
+    return (contacts.where(y.isNotNull()).select("id", "hs_class__c").repartition("id")
             .select(F.col("id").alias("contact_id"), "hs_class__c", F.explode(idx).alias("check_idx"))
             .withColumn("check_date", date)
             .withColumn("semester", (F.when(r == 0, 2 * k + 1).otherwise(2 * k + 2)).cast("int"))
@@ -98,36 +98,65 @@ def graduated_by(checks: DataFrame, enrollments: DataFrame) -> DataFrame:
             .agg(*_tier_columns(j, F.col("tier"), "college__c", "enr_id")))
 
 
-def _top(slots: list[Column]) -> Column:
-    present = F.filter(F.array(*slots), lambda s: s["college"].isNotNull())
-    return F.when(F.size(present) > 0, F.array_max(present))
+def _top(candidates: list[tuple[int, str, Column]]) -> tuple[Column, Column, Column]:
+    """Highest rank whose college is present, with its label and college.
+
+    ``greatest`` skips NULLs, and the label and college follow from the rank
+    through plain ``when`` chains, so the projection stays in generated code.
+    """
+    rank = F.greatest(*[F.when(college.isNotNull(), F.lit(r)) for r, _, college in candidates])
+    label, college = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for r, name, col in candidates:
+        label = F.when(rank == r, F.lit(name)).otherwise(label)
+        college = F.when(rank == r, col).otherwise(college)
+    return rank, label, college
+
+
+def tier_sums(checks: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Enrollment and degree tiers of every check date from one range join.
+
+    A CRM enrollment of the contact joins a check date when it covers it (a
+    real status with a start on or before the date and no end before it) or
+    when it is a graduation ended on or before the date. One aggregate then
+    fills both the enrolled and the graduated tier columns.
+    """
+    e = enrollments.select(
+        F.col("student__c").alias("e_contact"), F.col("id").alias("enr_id"), "college__c",
+        "start_date__c", "end_date__c", "status__c", tier_of(F.col("degree_type__c")).alias("tier"))
+    covers = (F.col("status__c").isin(REAL_STATUSES) & F.col("start_date__c").isNotNull()
+              & (F.col("start_date__c") <= F.col("check_date"))
+              & (F.col("end_date__c").isNull() | (F.col("check_date") <= F.col("end_date__c"))))
+    holds = ((F.col("status__c") == "Graduated") & F.col("end_date__c").isNotNull()
+             & (F.col("check_date") >= F.col("end_date__c")))
+    j = (checks.join(e, (F.col("contact_id") == F.col("e_contact")) & (covers | holds), "left")
+         .withColumn("_covers", F.coalesce(covers, F.lit(False)))
+         .withColumn("_holds", F.coalesce(holds, F.lit(False))))
+    enrolled = [F.max_by(F.when(F.col("_covers") & (F.col("tier") == t), F.col("college__c")),
+                         F.when(F.col("_covers") & (F.col("tier") == t), F.col("enr_id"))).alias(t)
+                for t in TIER_NAMES]
+    held = [F.max_by(F.when(F.col("_holds") & (F.col("tier") == t), F.col("college__c")),
+                     F.when(F.col("_holds") & (F.col("tier") == t), F.col("enr_id"))).alias(f"grad_{t}")
+            for t in TIER_NAMES]
+    return (j.groupBy("contact_id", "check_idx", "check_date", "semester")
+            .agg(F.count_if(F.col("_covers")).cast("int").alias("enrolled_count"), *enrolled, *held))
 
 
 def attainment_panel(contacts: DataFrame, enrollments: DataFrame, as_of: str) -> DataFrame:
     """Per contact and check date: top status and degree with their colleges, flags."""
     people = contacts.select(F.col("id").alias("contact_id"), "hs_class__c", "high_school__c",
                              is_aah("ethnicity__c").alias("is_aah"))
-    checks = check_dates(contacts, as_of).repartition("contact_id")
-    enr = enrolled_on(checks, enrollments)
-    grd = graduated_by(checks, enrollments)
-    g = grd.select("contact_id", "check_idx", *[F.col(t).alias(f"grad_{t}") for t in TIER_NAMES])
-    both = (checks.join(enr.drop("check_date"), ["contact_id", "check_idx"])
-            .join(g, ["contact_id", "check_idx"]))
-    slots = []
-    for rank, label, tier, kind in RANKS:
-        college = F.col(tier) if kind == "enrolled" else F.col(f"grad_{tier}")
-        slots.append(F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"),
-                              college.alias("college")))
-    degree_slots = [s for (rank, *_), s in zip(RANKS, slots) if rank % 2 == 0]
-    top, top_degree = _top(slots), _top(degree_slots)
+    both = tier_sums(check_dates(contacts, as_of), enrollments)
+    candidates = [(rank, label, F.col(tier) if kind == "enrolled" else F.col(f"grad_{tier}"))
+                  for rank, label, tier, kind in RANKS]
+    s_rank, s_label, s_college = _top(candidates)
+    d_rank, d_label, d_college = _top([c for c in candidates if c[0] % 2 == 0])
     last = Window.partitionBy("contact_id").orderBy("check_idx").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
     panel = both.select(
         "contact_id", "check_idx", "check_date", "semester", "enrolled_count",
         *TIER_NAMES, *[f"grad_{t}" for t in TIER_NAMES],
-        top["rank"].alias("status_rank"), top["label"].alias("status"), top["college"].alias("college"),
-        top_degree["rank"].alias("degree_rank"), top_degree["label"].alias("degree_status"),
-        top_degree["college"].alias("degree_college"))
+        s_rank.alias("status_rank"), s_label.alias("status"), s_college.alias("college"),
+        d_rank.alias("degree_rank"), d_label.alias("degree_status"), d_college.alias("degree_college"))
     panel = (panel.withColumn("in_college", F.coalesce(F.col("status_rank") >= 3, F.lit(False)))
              .withColumn("in_college_4yr", F.coalesce(F.col("status_rank") >= 5, F.lit(False)))
              .withColumn("has_grad_4yr", F.last("grad_four_year").over(last).isNotNull())
