@@ -26,9 +26,10 @@ def simple_college_types(accounts: DataFrame) -> DataFrame:
                            simple_college_type("college_type__c").alias("simple_type"))
 
 
-def account_rates(accounts: DataFrame) -> DataFrame:
+def account_rates(accounts: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Percentage rates as fractions; NULL stays NULL and 0 stays 0."""
-    return accounts.select("id", *[(F.col(src) / 100.0).alias(dst) for dst, src in RATE_COLUMNS.items()])
+    return accounts.select("id", *keep,
+                           *[(F.col(src) / 100.0).alias(dst) for dst, src in RATE_COLUMNS.items()])
 
 
 def subgroup_codes(contacts: DataFrame, history: DataFrame) -> DataFrame:

@@ -216,11 +216,11 @@ def projected_rates(panel: DataFrame, accounts: DataFrame) -> DataFrame:
     minority completion rate and a retention rate reduced by half the
     completion gap; at two-year colleges half the transfer rate is added.
     """
-    rates = account_rates(accounts)
-    acc = (accounts.select(F.col("id").alias("college"), F.col("name").alias("college_name"),
-                           F.col("ncesid__c").alias("college_nces"),
-                           simple_college_type("college_type__c").alias("college_type"))
-           .join(rates.withColumnRenamed("id", "college"), "college"))
+    acc = account_rates(accounts, keep=["name", "ncesid__c", "college_type__c"]).select(
+        F.col("id").alias("college"), F.col("name").alias("college_name"),
+        F.col("ncesid__c").alias("college_nces"),
+        simple_college_type("college_type__c").alias("college_type"),
+        "retention", "completion", "minority_completion", "transfer", "minority_transfer")
     j = panel.join(acc, "college", "left")
     known = lambda c: F.when(F.col(c) != 0, F.col(c))
     two_yr = F.col("college_type") == "2 yr"

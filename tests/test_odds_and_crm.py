@@ -105,3 +105,48 @@ def test_reconciliation_is_one_to_one(spark, small_dir):
     assert m.count() == m.select("in_row").distinct().count() == m.select("db_id").distinct().count()
     rules = jobs.rule_frequency(spark, small_dir).collect()
     assert all(1 <= r["rule"] <= 21 for r in rules)
+
+
+def test_admission_odds_match_independent_fit(spark, small_dir):
+    import csv
+
+    res = pd.read_parquet(f"{small_dir}/admission_results.parquet")
+    lines = pd.read_parquet(f"{small_dir}/odds_cases.parquet").sort_values("line_no")
+    cases = {}
+    for line in lines["line"]:
+        if not line or not line.strip(" ") or line.startswith("#"):
+            continue
+        fields = next(csv.reader([line]))
+        cases[fields[0]] = list(zip(fields[1::2], fields[2::2]))
+    got = {r["case_name"]: r for r in jobs.admission_odds(spark, small_dir).collect()}
+
+    def text(v):
+        if v is None or (isinstance(v, float) and np.isnan(v)):
+            return None
+        return str(float(v)) if isinstance(v, float) else str(v)
+
+    for name, conds in cases.items():
+        mask = np.ones(len(res), bool)
+        for col, val in conds:
+            mask &= (res[col].map(text) == val).values if col in res else False
+        s = res[mask].dropna(subset=["gpa", "act", "y"])
+        if len(s) < 2 or s.y.nunique() < 2:
+            assert name not in got
+            continue
+        X = np.c_[np.ones(len(s)), s.gpa, s.act]
+        y = s.y.values
+        b = np.zeros(3)
+        for _ in range(100):
+            p = 1 / (1 + np.exp(-X @ b))
+            step = np.linalg.solve((X * (p * (1 - p))[:, None]).T @ X, X.T @ (y - p))
+            b += step
+            if np.abs(step).max() < 1e-12:
+                break
+        if np.abs(b).max() > 50:
+            continue  # no finite optimum in practice; the job may leave it out
+        r = got[name]
+        assert r["n"] == int(mask.sum())
+        assert np.allclose([r["intercept"], r["gpa_coef"], r["act_coef"]], b, atol=1e-6)
+        p = 1 / (1 + np.exp(-X @ b))
+        assert r["score"] == pytest.approx(((p >= 0.5) == (y == 1)).mean())
+        assert r["loss"] == pytest.approx(-(y * np.log(p) + (1 - y) * np.log(1 - p)).mean(), rel=1e-6)
