@@ -1,0 +1,39 @@
+"""Small relational helpers used at the edges of the jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Project, reorder and rename: ``{source: target}`` in output order."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
+def map_columns(df: DataFrame, columns: Sequence[str], fn: Callable[[Column], Column]) -> DataFrame:
+    """Replace (or add) each named column with ``fn`` of it."""
+    return df.withColumns({c: fn(F.col(f"`{c}`")) for c in columns})
+
+
+def filter_rows(df: DataFrame, equals: Mapping[str, object] | None = None,
+                within: Mapping[str, Sequence[object]] | None = None,
+                at_least: Mapping[str, object] | None = None) -> DataFrame:
+    """Keep rows matching equality, membership and lower-bound conditions (all must hold)."""
+    cond = F.lit(True)
+    for c, v in (equals or {}).items():
+        cond = cond & (F.col(c) == F.lit(v))
+    for c, vs in (within or {}).items():
+        cond = cond & F.col(c).isin(list(vs))
+    for c, v in (at_least or {}).items():
+        cond = cond & (F.col(c) >= F.lit(v))
+    return df.where(cond)
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order`` per key (planned as a per-key top-1)."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

@@ -182,12 +182,30 @@ CRM_SPELL_COLUMNS = [
 ]
 
 
-def crm_spells(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
+# Colleges whose graduated spells without a degree type get a fixed one
+# (college name as reported, degree type).
+CRM_DEGREE_OVERRIDES = {
+    "POST UNIVERSITY - ACCELERATED DEGREE": "Bachelors",
+    "GRAND CANYON UNIVERSITY-TRADITIONAL": "Bachelors",
+    "MARIST COLLEGE": "Bachelors",
+    "WESLEYAN UNIVERSITY": "Bachelors",
+    "UNIVERSITY OF CALIFORNIA-LOS ANGELES": "Bachelors",
+    "SOKA UNIVERSITY OF AMERICA": "Bachelors",
+    "CARRINGTON COLLEGE OF CALIFORNIA-SAN JOS": "Associates",
+    "FOOTHILL COLLEGE": "Associates",
+}
+
+
+def crm_spells(detail: DataFrame, gap: int = GAP_DAYS,
+               degree_overrides: dict[str, str] | None = None) -> DataFrame:
     """CRM-shaped variant of the spells: a CRM degree type and its own departure statuses.
 
     The degree type is classified on every line (college level first) and the
-    spell takes the greatest; the major is the greatest over the spell's lines.
+    spell takes the greatest; a graduated spell still without one takes the
+    override listed for its college name. The major is the greatest over the
+    spell's lines.
     """
+    overrides = CRM_DEGREE_OVERRIDES if degree_overrides is None else degree_overrides
     lines = dated_lines(detail).withColumn(
         "line_degree_type", crm_degree_type("degree_title", "_2_year_4_year", "graduated"))
     isl_lines = gap_islands(detail, gap, lines=lines)
@@ -208,9 +226,18 @@ def crm_spells(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
         F.col("end_date").alias("end_date__c"),
         F.col("as_of").alias("date_last_verified__c"),
         status.alias("status__c"),
-        F.col("degree_type").alias("degree_type__c"),
+        _with_override(F.col("degree_type"), F.col("graduated"), F.col("college_name"),
+                       overrides).alias("degree_type__c"),
         F.lit("National Student Clearinghouse").alias("data_source__c"),
         F.col("degree_title").alias("degree_text__c"),
         F.col("max_major").alias("major_text__c"),
         F.col("days_to_next").alias("daysgap"),
         F.col("next_start").alias("next_start_date__c"))
+
+
+def _with_override(degree, graduated, college, overrides: dict[str, str]):
+    if not overrides:
+        return degree
+    listed = F.create_map(*[F.lit(x) for kv in overrides.items() for x in kv])
+    return F.when((degree == "") & graduated, F.coalesce(F.try_element_at(listed, college), degree)
+                  ).otherwise(degree)

@@ -45,6 +45,11 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     return target
 
 
+def write_sorted_csv(df: DataFrame, path: str, order_by: list[str]) -> None:
+    """Final ordered output: a global sort (range-partitioned) written as header CSV parts."""
+    df.orderBy(*order_by).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+
+
 def write_split(df: DataFrame, path: str, by: str, sort_by: list[str], fmt: str = "csv") -> None:
     """One folder per value of ``by`` with rows sorted inside each folder."""
     (df.repartition(by).sortWithinPartitions(by, *sort_by)

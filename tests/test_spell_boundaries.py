@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from enrollkit.plans import importer, spells
 from enrollkit.sources.tables import EXTRACT_FIELDS
 
@@ -89,3 +91,11 @@ def test_last_code_drives_status_but_output_keeps_max(spark):
     empty_d = spark.createDataFrame([], "update_degree string, degree_type string, line_no int")
     r = importer.import_status(d, empty_c, empty_d).first()
     assert (r["status"], r["status_code"]) == ("Attending", "W")
+
+
+def test_crm_degree_override(spark):
+    # an award without a title at a college of unknown level, at a listed college
+    d = lines(spark, [(2, "000100-00", None, None, "Y", None, "20190520")])
+    d = d.withColumn("_2_year_4_year", F.lit("L")).withColumn("college_name", F.lit("MARIST COLLEGE"))
+    assert spells.crm_spells(d).first()["degree_type__c"] == "Bachelors"
+    assert spells.crm_spells(d, degree_overrides={}).first()["degree_type__c"] == ""
