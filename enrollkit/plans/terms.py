@@ -62,10 +62,13 @@ def distinct_spells(detail: DataFrame) -> DataFrame:
     """Clean spells of every extract, deduplicated across extracts (a snapshot union)."""
     from .spells import merged_spells, with_neighbors, with_status
     s = with_status(with_neighbors(merged_spells(detail)))
+    # One shuffle on the term's student key serves the dedupe, the rollup,
+    # the final-status window and the demographics join.
     return (s.select(drop_trailing_underscore("your_unique_identifier").alias("student_id"),
                      "college_code_branch", F.col("college_name"), "_2_year_4_year", "public_private",
                      F.col("start_date").alias("begin"), F.col("end_date").alias("end"),
                      "status", F.col("last_island_latest.major").alias("major"))
+            .repartition("student_id")
             .distinct())
 
 
@@ -77,8 +80,7 @@ def term_rollup(pieces: DataFrame) -> DataFrame:
                  F.max("college_name").alias("college_name"),
                  F.max("_2_year_4_year").alias("_2_year_4_year"),
                  F.max("public_private").alias("public_private"),
-                 F.max("status").alias("status"), F.max("major").alias("major"),
-                 F.countDistinct("college_code_branch").alias("colleges")))
+                 F.max("status").alias("status"), F.max("major").alias("major")))
 
 
 def final_term_status(terms: DataFrame) -> DataFrame:
@@ -95,13 +97,17 @@ def term_enrollments(detail: DataFrame, graduates: DataFrame, history: DataFrame
     """Student-by-term table: spells split into semesters, rolled up, statuses fixed, demographics added.
 
     The fact's own student id is kept; graduate attributes join on the left so
-    students missing from the graduate list keep their terms.
+    students missing from the graduate list keep their terms (a student listed
+    twice takes the record of the latest graduation).
     """
     from .graduates import graduates_with_info
     pieces = split_records(distinct_spells(detail))
     terms = final_term_status(term_rollup(pieces))
+    latest = F.max(F.struct("graduation_date", "graduation_year", "site_short_name", "gender",
+                            "federal_race"))
     info = (graduates_with_info(graduates, history)
-            .select(F.col("student_id").cast("string").alias("student_id"), "graduation_year",
-                    "site_short_name", "gender", "federal_race")
-            .dropDuplicates(["student_id"]))
+            .groupBy(F.col("student_id").cast("string").alias("student_id")).agg(latest.alias("g"))
+            .select("student_id", F.col("g.graduation_year").alias("graduation_year"),
+                    F.col("g.site_short_name").alias("site_short_name"),
+                    F.col("g.gender").alias("gender"), F.col("g.federal_race").alias("federal_race")))
     return terms.join(info, "student_id", "left")
