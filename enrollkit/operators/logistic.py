@@ -52,14 +52,16 @@ def _sums(data: DataFrame, coefs: DataFrame, group: str) -> dict:
 
 
 def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
-                          tol: float = 1e-9, max_coef: float = 1e6) -> DataFrame:
+                          tol: float = 1e-6, max_coef: float = 1e6) -> DataFrame:
     """Unpenalised logistic fit of ``y`` on ``x1`` and ``x2`` for every ``group``.
 
     ``data`` holds ``group, x1, x2, y`` with no NULLs. Identical rows are
     first collapsed into one weighted row (the likelihood is unchanged), so
     each iteration reads at most one row per distinct (group, x1, x2, y); with
     bounded feature domains that no longer grows with the number of rows. Returns ``group, intercept, coef1, coef2, rows,
-    score, loss, iterations, finite``. A group whose likelihood has no finite
+    score, loss, iterations, finite``. Newton steps converge quadratically, so
+    once a step is below ``tol`` (relative) the coefficients after it are
+    accurate to about ``tol`` squared. A group whose likelihood has no finite
     maximum (separable outcomes, one outcome only, a flat feature) never
     converges or grows without bound and is reported with ``finite = false``.
     """
@@ -67,8 +69,13 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
     parts = spark.sparkContext.defaultParallelism
     data = (data.groupBy(group, "x1", "x2", "y").agg(F.count(F.lit(1)).cast("double").alias("n"))
             .coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK))
-    groups = [r[0] for r in data.select(group).distinct().collect()]
-    states = {g: _State(beta=np.zeros(3)) for g in groups}
+    # Start each group at the log-odds of its mean outcome (the best
+    # intercept-only model); that saves about one Newton step.
+    starts = data.groupBy(group).agg((F.sum(F.col("n") * F.col("y")) / F.sum("n")).alias("m")).collect()
+    states = {}
+    for r in starts:
+        m = min(max(r["m"], 1e-6), 1 - 1e-6)
+        states[r[group]] = _State(beta=np.array([math.log(m / (1 - m)), 0.0, 0.0]))
     schema = f"`{group}` string, b0 double, b1 double, b2 double"
     last = {}
     for _ in range(max_iter):
