@@ -302,7 +302,9 @@ def classify_crm_only(existing: DataFrame, matches: DataFrame, accounts: DataFra
 def reconcile(imported: DataFrame, enrollments: DataFrame, accounts: DataFrame,
               as_of: str) -> dict[str, DataFrame]:
     """All outputs of one reconciliation run, derived from one checkpointed match table."""
-    incoming = incoming_rows(imported)
+    # The imported spells feed the pairs, the inserts, the flags and the
+    # intensity codes; cut their lineage once instead of rebuilding the import.
+    incoming = incoming_rows(imported).checkpoint(eager=True)
     existing = existing_rows(enrollments)
     pairs = candidate_pairs(incoming, existing)
     matches = greedy_match(pairs).checkpoint(eager=True)
