@@ -58,11 +58,14 @@ INCOMING_FIELDS = ["student_id", "student__c", "college__c", "college_name", "st
 
 
 def incoming_rows(imported: DataFrame) -> DataFrame:
-    """Imported spells with a row id and their rank within the (contact, college) block."""
-    keyed = imported.withColumn(
-        "in_row", F.concat_ws("|", "student_id", "college_nces_id", F.col("start_date__c").cast("string")))
-    w = Window.partitionBy("student_id", "college_nces_id").orderBy("start_date__c")
-    return keyed.withColumn("in_rank", F.row_number().over(w))
+    """Imported spells with their rank in input order within the (student, college) block
+    and a unique row id built from it."""
+    order = ["start_date__c", F.col("end_date__c").asc_nulls_first(), "status__c", "degree_type__c",
+             "degree_text__c", "major_text__c"]
+    w = Window.partitionBy("student_id", "college_nces_id").orderBy(*order)
+    ranked = imported.withColumn("in_rank", F.row_number().over(w))
+    return ranked.withColumn("in_row", F.concat_ws("|", "student_id", "college_nces_id",
+                                                    F.col("in_rank").cast("string")))
 
 
 def existing_rows(enrollments: DataFrame) -> DataFrame:
