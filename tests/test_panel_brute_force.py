@@ -17,7 +17,7 @@ def panel(request, spark, small_dir, data_root):
         pytest.skip("no odd-rows copy of the tables")
     t = Tables(spark, d)
     p = persistence.attainment_panel(t.crm_contacts, t.crm_enrollments, AS_OF)
-    return p, p.toPandas()
+    return p, p.toPandas(), d
 
 
 def _cohorts(df):
@@ -32,7 +32,7 @@ def _cohorts(df):
 
 
 def test_top_status_and_degree(panel):
-    _, p = panel
+    _, p, _ = panel
     for _, r in p.iterrows():
         present = [(rank, label, r[tier] if kind == "enrolled" else r[f"grad_{tier}"])
                    for rank, label, tier, kind in persistence.RANKS]
@@ -46,7 +46,7 @@ def test_top_status_and_degree(panel):
 
 
 def test_cohort_status_shares(panel):
-    spark_panel, p = panel
+    spark_panel, p, _ = panel
     expected = {}
     for cls, school, g in _cohorts(p):
         for idx, gg in g.groupby("check_idx"):
@@ -59,7 +59,7 @@ def test_cohort_status_shares(panel):
 
 
 def test_graduation_milestones(panel):
-    spark_panel, p = panel
+    spark_panel, p, _ = panel
     expected = {}
     for cls, school, g in _cohorts(p):
         last = g.check_idx.max()
@@ -71,3 +71,91 @@ def test_graduation_milestones(panel):
     got = {(r.hs_class__c, r.high_school__c, r.years_out): (r.students, round(r.grad_4yr, 9))
            for r in cohorts.graduation_milestones(spark_panel).collect()}
     assert got == expected
+
+
+def _through(idx):
+    return 0 if idx < 0 else (idx // 3) * 2 + (1 if idx % 3 == 0 else 2)
+
+
+def test_persistence_streak(panel):
+    spark_panel, p, _ = panel
+    got = {r["contact_id"]: (r["first_college"], r["persist_semesters"], r["ba_semester"])
+           for r in persistence.persistence_streak(spark_panel).collect()}
+    for cid, g in p.sort_values("check_idx").groupby("contact_id"):
+        rows = list(g.itertuples())
+        col = None
+        through, streaking, first_ba = -1, True, -1
+        for r in rows:
+            i = r.check_idx
+            if r.grad_four_year is not None:
+                if streaking:
+                    streaking = False
+                    if r.grad_four_year == col:
+                        through = i
+                if first_ba == -1:
+                    first_ba = i
+            if i == 0:
+                if r.college is not None:
+                    col, through = r.college, 0
+                else:
+                    streaking = False
+            elif streaking:
+                if r.college == col:
+                    through = i
+                else:
+                    streaking = False
+        assert got[cid] == (col, _through(through), _through(first_ba)), cid
+
+
+def _rates(college, degree_college, aah, acc):
+    if college is None:
+        return None, None
+    if degree_college == college:
+        return 1.0, 1.0
+    a = acc.get(college)
+    kind = a["type"] if a else None
+    if kind not in ("4 yr", "2 yr"):
+        return 0.0, 0.0
+    comp, mcomp, tr, mtr, ret = a["completion"], a["minority_completion"], a["transfer"], \
+        a["minority_transfer"], a["retention"]
+    if not aah:
+        pgr = comp
+        if kind == "2 yr" and tr:
+            pgr = (pgr + tr / 2.0) if pgr else tr / 2.0
+        return pgr, ret
+    pgr = mcomp
+    if comp and mcomp and ret and (comp - mcomp) / 2 < ret and comp - mcomp > 0:
+        irr = ret - (comp - mcomp) / 2
+    else:
+        irr = ret
+    if kind == "2 yr" and mtr:
+        pgr = (pgr or 0.0) + mtr / 2.0
+    return pgr, irr
+
+
+def test_projected_rates(panel):
+    import os
+
+    from enrollkit.functions.labels import SIMPLE_COLLEGE_TYPES
+    spark_panel, p, d = panel
+    accounts = spark_panel.sparkSession.read.parquet(os.path.join(d, "crm_accounts.parquet"))
+    acc = {}
+    for r in accounts.collect():
+        acc[r["id"]] = {"type": SIMPLE_COLLEGE_TYPES.get(r["college_type__c"], "Unknown"),
+                        "retention": _pct(r["x1st_year_retention_rate__c"]),
+                        "completion": _pct(r["x6_yr_completion_rate__c"]),
+                        "minority_completion": _pct(r["x6_yr_minority_completion_rate__c"]),
+                        "transfer": _pct(r["x6_yr_transfer_rate__c"]),
+                        "minority_transfer": _pct(r["x6_yr_minority_transfer_rate__c"])}
+    got = {(r["contact_id"], r["check_idx"]): (r["pgr"], r["irr"])
+           for r in persistence.projected_rates(spark_panel, accounts).collect()}
+    for r in p.itertuples():
+        want = _rates(r.college, r.degree_college, r.is_aah, acc)
+        have = got[(r.contact_id, r.check_idx)]
+        for w, h in zip(want, have):
+            assert (w is None and h is None) or (w is not None and h is not None and abs(w - h) < 1e-12), \
+                (r.contact_id, r.check_idx, want, have)
+
+
+def _pct(v):
+    return None if v is None else v / 100.0
