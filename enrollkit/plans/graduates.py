@@ -108,3 +108,10 @@ def refresh_warehouse(detail: DataFrame, graduates: DataFrame, history: DataFram
     counts = [(name, spark.read.parquet(os.path.join(path, name)).count())
               for name in ("spells", "terms", "degrees")]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+def write_submission_file(graduates: DataFrame, history: DataFrame, sites: DataFrame,
+                          max_year: int, folder: str, file_name: str) -> str:
+    """Write the request file as one header CSV."""
+    from ..sources.sinks import write_single_csv
+    return write_single_csv(submission_file(graduates, history, sites, max_year), folder, file_name)

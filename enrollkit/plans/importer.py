@@ -315,3 +315,30 @@ def import_extract(detail: DataFrame, colleges: DataFrame, degrees: DataFrame,
         F.col("degree_title").alias("degree_text__c"),
         F.col("major").alias("major_text__c"),
         F.col("status_code").alias("enrollment_status__c"))
+
+
+def write_lookup_gaps(detail: DataFrame, colleges: DataFrame, degrees: DataFrame, folder: str) -> tuple[int, int]:
+    """Write the missing degree titles and colleges as CSV files for the lookup owners.
+
+    Returns the number of rows in each; both are zero when the import may run.
+    """
+    from ..sources.sinks import write_single_csv
+    titles = missing_degree_titles(detail, degrees).orderBy("degree_title")
+    codes = missing_colleges(detail, colleges).orderBy("college_code_branch")
+    write_single_csv(titles, folder, "missing_degree_titles.csv")
+    write_single_csv(codes, folder, "missing_colleges.csv")
+    return titles.count(), codes.count()
+
+
+def write_import(detail: DataFrame, colleges: DataFrame, degrees: DataFrame, contacts: DataFrame,
+                 accounts: DataFrame, folder: str, run_date: str, gap: int = GAP_DAYS) -> str:
+    """Validate the lookups, then write the import as one CSV file named with the run date.
+
+    Raises ``IncompleteLookup`` before writing anything when the newest
+    extract needs degree titles or colleges the lookups lack.
+    """
+    from ..sources.sinks import write_single_csv
+    check_lookups(detail, colleges, degrees)
+    spells = import_extract(detail, colleges, degrees, contacts, accounts, gap)
+    return write_single_csv(spells.orderBy("student_id", "college_nces_id", "start_date__c"),
+                            folder, f"import_{run_date}.csv")

@@ -241,3 +241,9 @@ def _with_override(degree, graduated, college, overrides: dict[str, str]):
     listed = F.create_map(*[F.lit(x) for kv in overrides.items() for x in kv])
     return F.when((degree == "") & graduated, F.coalesce(F.try_element_at(listed, college), degree)
                   ).otherwise(degree)
+
+
+def write_clean_spells(detail: DataFrame, path: str, gap: int = GAP_DAYS) -> None:
+    """Write the spells of the extracts in ``detail``, replacing only those as_of partitions."""
+    from ..sources.sinks import replace_partitions
+    replace_partitions(clean_spells(detail, gap), path, "as_of")
