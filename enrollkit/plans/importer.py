@@ -214,9 +214,47 @@ def import_status(detail: DataFrame, colleges: DataFrame, degrees: DataFrame,
 ANCHOR_START = "1901-01-01"
 
 
-def resolve_departures_of(spells: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
+FOLD_LIMIT = 10_000
+
+
+def resolve_departures_of(spells: DataFrame, gap: int = GAP_DAYS, fold_limit: int = FOLD_LIMIT) -> DataFrame:
     """Split T/W spells into Withdrew or Transferred out; every other column is kept.
 
+    Students with up to ``fold_limit`` spells (everyone, in practice) are
+    walked by an in-row fold; any larger group, such as a placeholder
+    identifier shared by many lines, takes the distributed chain path, which
+    gives the same answer without gathering the group.
+    """
+    sizes = spells.groupBy("student_id").agg(F.count(F.lit(1)).alias("_spells"))
+    sized = spells.join(sizes, "student_id")
+    small = _fold_departures(sized.where(F.col("_spells") <= fold_limit).drop("_spells"), gap)
+    large = sized.where(F.col("_spells") > fold_limit).drop("_spells")
+    if large.isEmpty():
+        return small
+    return small.unionByName(_chain_departures(large, gap))
+
+
+def _chain_departures(spells: DataFrame, gap: int) -> DataFrame:
+    """The departure rule for large groups: kept chain, then running anchor and next start."""
+    from ..operators.chains import kept_chain
+    order = ["start_date", "college", "spell_no"]
+    chained = kept_chain(spells, "student_id", order, "start_date", "end_date",
+                         F.lit(ANCHOR_START).cast("date"))
+    by_rank = Window.partitionBy("student_id").orderBy("_rank")
+    running = by_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    anchor = F.coalesce(F.last(F.when(F.col("_kept"), F.col("end_date")), ignorenulls=True).over(running),
+                        F.lit(ANCHOR_START).cast("date"))
+    nxt = F.lead("start_date").over(by_rank)
+    end = F.col("end_date")
+    withdrew = (nxt.isNull() | (F.datediff(nxt, end) > gap)) & (end >= anchor)
+    status = F.when(F.col("status") == "T/W",
+                    F.when(withdrew, "Withdrew").otherwise("Transferred out")).otherwise(F.col("status"))
+    return chained.withColumn("status", status).drop("_rank", "_kept").select(*spells.columns)
+
+
+def _fold_departures(spells: DataFrame, gap: int) -> DataFrame:
+    """The departure rule as one fold per student.
+
     Walking a student's spells by (start, college, spell_no), an anchor end is
     replaced by a spell's end whenever that spell starts after it. A T/W spell
     is Withdrew when it is last or the next spell starts more than ``gap`` days

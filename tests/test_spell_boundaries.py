@@ -99,3 +99,42 @@ def test_crm_degree_override(spark):
     d = d.withColumn("_2_year_4_year", F.lit("L")).withColumn("college_name", F.lit("MARIST COLLEGE"))
     assert spells.crm_spells(d).first()["degree_type__c"] == "Bachelors"
     assert spells.crm_spells(d, degree_overrides={}).first()["degree_type__c"] == ""
+
+
+def test_departure_chain_path_equals_fold(spark, small_dir, odd_dir):
+    from enrollkit.sources.tables import Tables
+    for d in (small_dir, odd_dir):
+        t = Tables(spark, d)
+        spells = importer.newest_spells(t.enrollment_detail, t.college_list, t.degree_list)
+        cols = ["student_id", "college", "spell_no", "status"]
+        fold = importer.resolve_departures_of(spells).select(*cols)
+        chain = importer.resolve_departures_of(spells, fold_limit=0).select(*cols)
+        assert fold.exceptAll(chain).count() == 0 and chain.exceptAll(fold).count() == 0
+        assert chain.count() == spells.count()
+
+
+def test_departure_chain_on_one_large_group(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for k in range(300):
+        start = dt.date(2010, 1, 1) + dt.timedelta(days=rng.randrange(0, 4000))
+        end = start + dt.timedelta(days=rng.randrange(-20, 400))
+        rows.append(("one", f"c{rng.randrange(3)}", k + 1, start, end, rng.choice(["T/W", "Attending", "T/W"])))
+    df = spark.createDataFrame(rows, "student_id string, college string, spell_no int, start_date date, "
+                                     "end_date date, status string")
+    walk = sorted(rows, key=lambda r: (r[3], r[1], r[2]))
+    anchor, want = dt.date(1901, 1, 1), {}
+    for i, (_, college, no, start, end, status) in enumerate(walk):
+        if start > anchor:
+            anchor = end
+        nxt = walk[i + 1][3] if i + 1 < len(walk) else None
+        if status == "T/W":
+            left = (nxt is None or (nxt - end).days > 131) and end >= anchor
+            status = "Withdrew" if left else "Transferred out"
+        want[(college, no)] = status
+    got = {(r["college"], r["spell_no"]): r["status"]
+           for r in importer.resolve_departures_of(df, fold_limit=0).collect()}
+    assert got == want
+    folded = {(r["college"], r["spell_no"]): r["status"] for r in importer.resolve_departures_of(df).collect()}
+    assert folded == want
