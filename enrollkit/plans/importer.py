@@ -226,7 +226,8 @@ def resolve_departures_of(spells: DataFrame, gap: int = GAP_DAYS, fold_limit: in
     gives the same answer without gathering the group.
     """
     sizes = spells.groupBy("student_id").agg(F.count(F.lit(1)).alias("_spells"))
-    sized = spells.join(sizes, "student_id")
+    # Both paths and the size check read these rows; store them once.
+    sized = spells.join(sizes, "student_id").checkpoint(eager=True)
     small = _fold_departures(sized.where(F.col("_spells") <= fold_limit).drop("_spells"), gap)
     large = sized.where(F.col("_spells") > fold_limit).drop("_spells")
     if large.isEmpty():
