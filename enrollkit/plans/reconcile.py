@@ -117,8 +117,48 @@ def candidate_pairs(incoming: DataFrame, existing: DataFrame) -> DataFrame:
                     F.col("d.id").alias("db_id"), _rule().alias("rule"))
 
 
-def greedy_match(pairs: DataFrame) -> DataFrame:
-    """One-to-one assignment per (contact, college) block in rule order, later rows first."""
+BLOCK_LIMIT = 10_000
+
+
+def greedy_match(pairs: DataFrame, block_limit: int = BLOCK_LIMIT) -> DataFrame:
+    """One-to-one assignment per (contact, college) block in rule order, later rows first.
+
+    Blocks of up to ``block_limit`` candidate pairs (all real ones) are folded
+    in one array each; larger blocks take the distributed rounds, which give
+    the same assignment without gathering the block.
+    """
+    block = ["student__c", "college__c"]
+    sizes = pairs.groupBy(*block).agg(F.count(F.lit(1)).alias("_pairs"))
+    sized = pairs.join(sizes, block).checkpoint(eager=True)
+    small = _fold_match(sized.where(F.col("_pairs") <= block_limit).drop("_pairs"))
+    large = sized.where(F.col("_pairs") > block_limit).drop("_pairs")
+    if large.isEmpty():
+        return small
+    return small.unionByName(_dominance_rounds(large))
+
+
+def _dominance_rounds(pairs: DataFrame) -> DataFrame:
+    """Greedy assignment by rounds: accept every pair that comes first both among the
+    remaining pairs of its incoming row and among those of its CRM row, drop the rows
+    it uses, repeat. With a strict order on pairs this is exactly the greedy result.
+    """
+    order = [F.col("rule").asc(), F.col("in_rank").desc(), F.col("db_id").desc()]
+    remaining = pairs.select("student__c", "college__c", "rule", "in_rank", "in_row", "db_id")
+    taken = None
+    while not remaining.isEmpty():
+        ranked = (remaining
+                  .withColumn("_by_in", F.row_number().over(Window.partitionBy("in_row").orderBy(*order)))
+                  .withColumn("_by_db", F.row_number().over(Window.partitionBy("db_id").orderBy(*order))))
+        won = (ranked.where((F.col("_by_in") == 1) & (F.col("_by_db") == 1))
+               .select("student__c", "college__c", "rule", "in_row", "db_id").checkpoint(eager=True))
+        taken = won if taken is None else taken.unionByName(won)
+        remaining = (remaining.join(won.select("in_row"), "in_row", "left_anti")
+                     .join(won.select("db_id"), "db_id", "left_anti").checkpoint(eager=True))
+    return taken
+
+
+def _fold_match(pairs: DataFrame) -> DataFrame:
+    """The greedy assignment as one fold per (contact, college) block."""
     cand = F.struct(F.col("rule"), (-F.col("in_rank")).alias("neg_in"),
                      F.col("db_id").alias("db_id"), F.col("in_row").alias("in_row"))
     blocks = (pairs.groupBy("student__c", "college__c")

@@ -128,3 +128,26 @@ def test_rules_match_model(spark, small_dir, odd_dir):
             spark.read.parquet(f"{d}/crm_enrollments.parquet")).collect()}
         for p in r["pairs"].collect():
             assert p["rule"] == _rule_model(inc[p["in_row"]], db[p["db_id"]]), p
+
+
+def test_distributed_rounds_equal_fold(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        pairs = jobs._reconcile(spark, d)["pairs"]
+        fold = reconcile.greedy_match(pairs)
+        rounds = reconcile.greedy_match(pairs, block_limit=0)
+        cols = ["rule", "in_row", "db_id"]
+        assert sorted(tuple(r) for r in fold.select(*cols).collect()) == \
+            sorted(tuple(r) for r in rounds.select(*cols).collect())
+
+
+def test_rounds_on_one_large_block(spark):
+    import random
+    rng = random.Random(5)
+    pairs = [{"student__c": "c1", "college__c": "a1", "in_row": f"i{i}", "in_rank": i,
+              "db_id": f"d{j:03d}", "rule": rng.randrange(1, 18)}
+             for i in range(1, 41) for j in range(30) if rng.random() < 0.5]
+    df = spark.createDataFrame(pairs, "student__c string, college__c string, in_row string, in_rank int, "
+                                      "db_id string, rule int")
+    got = sorted(tuple(r) for r in reconcile.greedy_match(df, block_limit=0)
+                 .select("rule", "in_row", "db_id").collect())
+    assert got == sorted(_greedy_model(pairs))
