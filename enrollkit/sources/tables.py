@@ -42,3 +42,16 @@ class Tables:
         if name not in TABLES:
             raise AttributeError(name)
         return load(self.spark, self.data_dir, name)
+
+
+def scan(spark: SparkSession, data_dir: str, name: str, fields: list[str] | None = None,
+         where=None) -> DataFrame:
+    """Chosen (or all) fields of a table with an optional restriction.
+
+    Written as a filter and a projection on the Parquet read, so both reach
+    the scan (pushed filters, pruned columns).
+    """
+    df = load(spark, data_dir, name)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*fields) if fields else df

@@ -72,3 +72,12 @@ def test_numbers_and_helpers(spark):
     assert sorted(tuple(r) for r in latest_per_key(t, ["k"], ["v"]).collect()) == [("s1", 2019, 2), ("s2", 2015, 5)]
     stacked = stack_snapshots({"2020-01-01": t, "2021-01-01": t.drop("y")})
     assert stacked.count() == 6 and stacked.where(F.col("y").isNull()).count() == 3
+
+
+def test_scan_pushes_filter_and_prunes(spark, small_dir):
+    from enrollkit.sources.tables import scan
+    df = scan(spark, small_dir, "crm_contacts", ["id", "hs_class__c"], F.col("hs_class__c") >= 2020)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(hs_class__c), GreaterThanOrEqual(hs_class__c,2020)]" in plan
+    assert "ReadSchema: struct<id:string,hs_class__c:int>" in plan
+    assert df.where(F.col("hs_class__c") < 2020).count() == 0
