@@ -11,7 +11,7 @@ from ..functions.text import drop_last_char, not_blank
 GAP_DAYS = 131
 
 
-def event_begin(graduated: Column, begin: Column, end: Column, award: Column) -> tuple[Column, Column]:
+def event_interval(graduated: Column, begin: Column, end: Column, award: Column) -> tuple[Column, Column]:
     """A term spans [begin, end]; an award is the point [award, award]; anything else has no dates."""
     b = F.when(graduated == "Y", award).when(graduated == "N", begin)
     e = F.when(graduated == "Y", award).when(graduated == "N", end)
@@ -19,13 +19,16 @@ def event_begin(graduated: Column, begin: Column, end: Column, award: Column) ->
 
 
 def dated_lines(detail: DataFrame) -> DataFrame:
-    """Found lines with a college code, each with a begin and end date, hash-partitioned by student.
+    """Found lines with a college code, each with a begin and end date, hash-partitioned by
+    (as_of, student).
 
     Award lines become a point at the graduation date; lines without both
-    dates are dropped. The rows are shuffled on the student key before the
+    dates are dropped. The rows are shuffled on (as_of, student) before the
     dates are parsed, so parsing runs spread over the shuffle partitions even
-    when the input file cannot be split; every later step keyed by student
-    reuses this partitioning.
+    when the input file cannot be split. Every later step of the spell chain
+    groups on a superset of that key and reuses the partitioning; keying on
+    the extract date as well spreads a much-repeated student over the
+    extracts that report them.
     """
     kept = (detail
             .where((F.col("record_found_y_n") == "Y") & not_blank("college_code_branch"))
@@ -36,8 +39,8 @@ def dated_lines(detail: DataFrame) -> DataFrame:
                     "enrollment_status", "graduated", "first_name", "last_name",
                     "high_school_grad_date", "enrollment_begin", "enrollment_end",
                     "graduation_date")
-            .repartition("student_id"))
-    b, e = event_begin(F.col("graduated"), parse_ymd("enrollment_begin"),
+            .repartition("as_of", "student_id"))
+    b, e = event_interval(F.col("graduated"), parse_ymd("enrollment_begin"),
                        parse_ymd("enrollment_end"), parse_ymd("graduation_date"))
     return (kept.withColumn("begin", b).withColumn("end", e)
             .drop("enrollment_begin", "enrollment_end", "graduation_date")

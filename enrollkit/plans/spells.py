@@ -1,8 +1,8 @@
 """Warehouse spells: extract lines → islands → merged spells → neighbours → status.
 
 Everything is keyed by (as_of, student_id, ...). The lines are hash-partitioned
-by student once; every later window and aggregate groups on a superset of that
-key, so the planner reuses the partitioning instead of shuffling again.
+by (as_of, student) once; every later window and aggregate groups on a superset
+of that key, so the planner reuses the partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
