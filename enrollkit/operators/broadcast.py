@@ -1,0 +1,19 @@
+"""Broadcast a join side only when its measured size is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, rows: int | None = None, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``limit`` rows, else unchanged.
+
+    ``rows`` may be passed when the count is already known; otherwise the
+    side is counted (it is expected to be small, such as a parsed case file).
+    Above the limit the optimizer plans an ordinary shuffle join.
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= limit else df

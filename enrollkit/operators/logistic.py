@@ -16,6 +16,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .broadcast import small_side
+
 
 @dataclass
 class _State:
@@ -29,7 +31,7 @@ class _State:
     history: list = field(default_factory=list)
 
 
-def _sums(data: DataFrame, coefs: DataFrame, group: str) -> dict:
+def _sums(data: DataFrame, coefs: DataFrame, group: str, n_groups: int) -> dict:
     n = F.col("n")
     eta = F.col("b0") + F.col("b1") * F.col("x1") + F.col("b2") * F.col("x2")
     p = 1.0 / (1.0 + F.exp(-eta))
@@ -38,7 +40,8 @@ def _sums(data: DataFrame, coefs: DataFrame, group: str) -> dict:
     # log-likelihood written with log1p(exp(-|eta|)) so it never overflows
     ll = n * (F.col("y") * eta - (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))))
     # the coefficient table has one row per group still being fitted
-    joined = data.join(F.broadcast(coefs), group)
+    # one coefficient row per group still being fitted
+    joined = data.join(small_side(coefs, n_groups), group)
     agg = joined.groupBy(group).agg(
         F.sum(n).alias("n"),
         F.sum(r).alias("g0"), F.sum(r * F.col("x1")).alias("g1"), F.sum(r * F.col("x2")).alias("g2"),
@@ -83,7 +86,7 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
         if not active:
             break
         coefs = spark.createDataFrame([(g, *map(float, states[g].beta)) for g in active], schema)
-        sums = _sums(data, coefs, group)
+        sums = _sums(data, coefs, group, len(active))
         for g in active:
             s = states[g]
             s.iterations += 1
@@ -125,7 +128,7 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
     rows = []
     if final:
         coefs = spark.createDataFrame([(g, *map(float, states[g].beta)) for g in final], schema)
-        sums = _sums(data, coefs, group)
+        sums = _sums(data, coefs, group, len(final))
         for g in final:
             r = sums[g]
             n = r["n"]

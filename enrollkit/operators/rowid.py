@@ -43,6 +43,8 @@ def dense_row_index(df: DataFrame, order_by: Sequence[str], group_by: Sequence[s
               .rowsBetween(Window.unboundedPreceding, -1)) if group_by else \
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # at most (partitions + groups) rows: each range partition holds a
+    # contiguous key range, so it meets few groups
     joined = tagged.join(F.broadcast(stats), on=["_pid", *group_by], how="inner")
     return (joined.withColumn(out, (F.col("_off") + F.col("_local") - F.col("_lo") + 1).cast("bigint"))
             .drop("_mid", "_pid", "_local", "_lo", "_off"))

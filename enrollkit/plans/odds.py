@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.broadcast import small_side
 from ..operators.logistic import fit_logistic_by_group
 
 ALL_ROWS = "*"
@@ -48,8 +49,8 @@ def case_slices(results: DataFrame, cases: DataFrame, key: str = "application_id
     conditions; a row is in a case when it meets as many conditions as the
     case has. A case without conditions gets one pseudo condition that every
     row meets. The condition table comes from the hand-written case file and
-    is broadcast, so the pseudo key that every row shares causes no skewed
-    shuffle.
+    is broadcast after a size check, so the pseudo key that every row shares
+    causes no skewed shuffle.
     """
     conds = (cases.select("case_name", F.greatest(F.size("conditions"), F.lit(1)).alias("n_cond"),
                           F.when(F.size("conditions") > 0, F.col("conditions"))
@@ -68,7 +69,7 @@ def case_slices(results: DataFrame, cases: DataFrame, key: str = "application_id
     long = (results.select(F.col(key), F.explode(F.array(*cells)).alias("c"))
             .select(key, F.col("c.column").alias("column"), F.col("c.value").alias("value"))
             .where(F.col("value").isNotNull()))
-    met = long.join(F.broadcast(conds), ["column", "value"])
+    met = long.join(small_side(conds), ["column", "value"])
     return (met.groupBy("case_name", key)
             .agg(F.count(F.lit(1)).alias("met"), F.first("n_cond").alias("n_cond"))
             .where(F.col("met") == F.col("n_cond")).select("case_name", key))
