@@ -440,17 +440,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, out_path: str | None =
 
 
 def persistence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort persistence in one long table: overview shares and degree milestones."""
-    from pyspark.sql import functions as F
-    panel = _panel(spark, data_dir)
-    over = cohorts.persistence_overview(panel).select(
-        F.lit("overview").alias("section"), "hs_class__c", "high_school__c",
-        F.col("check_date").cast("string").alias("point"), "students",
-        F.col("in_college_or_graduated").alias("share"))
-    miles = cohorts.graduation_milestones(panel).select(
-        F.lit("milestone").alias("section"), "hs_class__c", "high_school__c",
-        F.col("years_out").alias("point"), "students", F.col("grad_2_or_4yr").alias("share"))
-    return over.unionByName(miles)
+    """Cohort persistence report: overviews, status shares and degree milestones, long form."""
+    return cohorts.persistence_report(_panel(spark, data_dir))
 
 
 # ---------------------------------------------------------------- streaming

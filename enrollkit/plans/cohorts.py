@@ -139,3 +139,34 @@ def cohort_detail(panel: DataFrame, rates: DataFrame) -> DataFrame:
                     F.col("first.college_name").alias("first_college"),
                     F.col("first.pgr").alias("first_pgr"), F.col("first.irr").alias("first_irr"),
                     "terms"))
+
+
+REPORT_KEYS = ["section", "hs_class__c", "high_school__c", "point", "students"]
+
+
+def _long(df: DataFrame, section: str, point: Column, measures: list[str]) -> DataFrame:
+    wide = df.select(F.lit(section).alias("section"), "hs_class__c", "high_school__c",
+                     point.alias("point"), "students", *measures)
+    return wide.unpivot(REPORT_KEYS, measures, "measure", "share")
+
+
+def persistence_report(panel: DataFrame) -> DataFrame:
+    """The cohort report as one long table: section, cohort, point, head count, measure, share.
+
+    Sections: ``overview`` (in college or graduated, any and four-year view, by
+    non-August check), ``status`` (eleven status shares by check date) and
+    ``milestone`` (eleven degree shares three to six-plus years out).
+    """
+    share_names = [name for name, _ in STATUS_SHARES]
+    over = _long(persistence_overview(panel), "overview", F.col("check_date").cast("string"),
+                 ["in_college_or_graduated", "in_4yr_or_graduated"])
+    status = _long(cohort_status(panel), "status", F.col("check_date").cast("string"), share_names)
+    miles = _long(graduation_milestones(panel), "milestone", F.col("years_out"), share_names)
+    return over.unionByName(status).unionByName(miles)
+
+
+def write_persistence_report(panel: DataFrame, path: str) -> None:
+    """Write the report with one folder per class year, rows sorted inside each."""
+    from ..sources.sinks import write_split
+    write_split(persistence_report(panel), path, "hs_class__c",
+                ["section", "high_school__c", "point", "measure"])

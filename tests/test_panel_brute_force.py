@@ -159,3 +159,21 @@ def test_projected_rates(panel):
 
 def _pct(v):
     return None if v is None else v / 100.0
+
+
+def test_report_sections_are_consistent(panel):
+    import tempfile
+
+    from pyspark.sql import functions as F
+    spark_panel, _, _ = panel
+    report = cohorts.persistence_report(spark_panel)
+    status = report.where(F.col("section") == "status")
+    # the shares of the ranked statuses and "no attainment" cover every student
+    parts = ["grad_4yr", "grad_2yr", "enrolled_4yr", "enrolled_2yr", "enrolled_trade",
+             "enrolled_masters", "grad_degree", "grad_trade", "no_attainment"]
+    sums = (status.where(F.col("measure").isin(parts))
+            .groupBy("hs_class__c", "high_school__c", "point").agg(F.sum("share").alias("s")))
+    assert sums.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
+    folder = tempfile.mkdtemp(prefix="report-")
+    cohorts.write_persistence_report(spark_panel, folder)
+    assert spark_panel.sparkSession.read.option("header", True).csv(folder).count() == report.count()
