@@ -12,25 +12,31 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import crm_degree_type, crm_spell_status, warehouse_spell_status
 from ..operators.rowid import dense_row_index
-from ..operators.runs import following, number_runs, previous
+from ..operators.scan import ordered_scan
+from ..functions.text import drop_last_char, not_blank
 from .lines import GAP_DAYS, dated_lines
 
 LINE_ORDER = ["extract_file", "line_no"]
 
 
-def gap_islands(detail: DataFrame, gap: int = GAP_DAYS, lines: DataFrame | None = None) -> DataFrame:
+def island_lines(lines: DataFrame, gap: int = GAP_DAYS, large: bool = False) -> DataFrame:
     """Number islands per (as_of, student, college name).
 
     The previous end is taken in (end, begin, file, line) order; a line starts
     an island when its begin is at least ``gap`` days after it. The island
     number is the running count of starts in (begin, end, file, line) order.
     """
-    lines = dated_lines(detail) if lines is None else lines
     part = ["as_of", "student_id", "college_name"]
-    prev_end = previous("end", part, ["end", "begin", *LINE_ORDER])
-    with_prev = lines.withColumn("previous_end", prev_end)
+    with_prev = ordered_scan(lines, part, ["end", "begin", *LINE_ORDER],
+                             lags=[("end", "previous_end")], large=large)
     starts = F.coalesce(F.datediff("begin", "previous_end") >= gap, F.lit(False))
-    return number_runs(with_prev, part, ["begin", "end", *LINE_ORDER], starts, "island_no")
+    return ordered_scan(with_prev, part, ["begin", "end", *LINE_ORDER],
+                        counts=[(starts, "island_no")], large=large)
+
+
+def gap_islands(detail: DataFrame, gap: int = GAP_DAYS, lines: DataFrame | None = None) -> DataFrame:
+    """Island number of every dated line (see ``island_lines``)."""
+    return spell_chain(detail, gap, lines=lines)[0]
 
 
 def _latest_line():
@@ -62,7 +68,7 @@ def islands(island_lines: DataFrame, extra_aggs: tuple = ()) -> DataFrame:
 
 
 def latest_row_per_island(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
-    isl = islands(gap_islands(detail, gap))
+    isl = spell_chain(detail, gap)[1]
     return isl.select(*ISLAND_KEY,
                       F.col("latest.k_file").alias("extract_file"),
                       F.col("latest.k_line").alias("line_no"),
@@ -74,7 +80,7 @@ def latest_row_per_island(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
 SPELL_GROUP = ["as_of", "student_id", "college_code_branch"]
 
 
-def merge_islands(isl: DataFrame, extra_aggs: tuple = ()) -> DataFrame:
+def merge_islands(isl: DataFrame, extra_aggs: tuple = (), large: bool = False) -> DataFrame:
     """Fold islands whose predecessor's end lies inside them into one spell.
 
     Islands are ordered by (start, end, island_no) per (as_of, student, code);
@@ -82,9 +88,10 @@ def merge_islands(isl: DataFrame, extra_aggs: tuple = ()) -> DataFrame:
     is the previous island, so a chain joins fully.
     """
     order = ["start", "end", "island_no"]
-    prev_end = previous("end", SPELL_GROUP, order)
+    with_prev = ordered_scan(isl, SPELL_GROUP, order, lags=[("end", "_prev_end")], large=large)
+    prev_end = F.col("_prev_end")
     joins = prev_end.isNotNull() & (prev_end >= F.col("start")) & (prev_end <= F.col("end"))
-    numbered = number_runs(isl, SPELL_GROUP, order, ~joins, "spell_no")
+    numbered = ordered_scan(with_prev, SPELL_GROUP, order, counts=[(~joins, "spell_no")], large=large)
     island_order = F.struct("start", "end", "island_no")
     return (numbered.groupBy(*SPELL_GROUP, "spell_no")
             .agg(F.min("start").alias("start_date"), F.max("end").alias("end_date"),
@@ -106,26 +113,27 @@ def merge_islands(isl: DataFrame, extra_aggs: tuple = ()) -> DataFrame:
 
 
 def merged_spells(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
-    return merge_islands(islands(gap_islands(detail, gap)))
+    """Spells with neighbours and status, one row per spell."""
+    return spell_chain(detail, gap)[2]
 
 
 def merge_overlapping_islands(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
     return merged_spells(detail, gap).select(*SPELL_GROUP, "start_date", "end_date", "islands", "lines")
 
 
-def with_neighbors(spells: DataFrame) -> DataFrame:
+def with_neighbors(spells: DataFrame, large: bool = False) -> DataFrame:
     """Next start, next and previous college and days to the next spell, per (as_of, student)."""
     part = ["as_of", "student_id"]
     order = ["start_date", "end_date", "college_code_branch"]
-    return (spells
-            .withColumn("next_start", following("start_date", part, order))
-            .withColumn("next_college", following("college_code_branch", part, order))
-            .withColumn("prev_college", previous("college_code_branch", part, order))
+    return (ordered_scan(spells, part, order,
+                         lags=[("college_code_branch", "prev_college")],
+                         leads=[("start_date", "next_start"), ("college_code_branch", "next_college")],
+                         large=large)
             .withColumn("days_to_next", F.datediff("next_start", "end_date")))
 
 
 def spell_neighbors(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
-    return with_neighbors(merged_spells(detail, gap)).select(
+    return merged_spells(detail, gap).select(
         *SPELL_GROUP, "start_date", "end_date", "next_start", "next_college", "prev_college",
         "days_to_next")
 
@@ -138,8 +146,7 @@ def with_status(neighbored: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
 
 
 def warehouse_spell_status_table(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
-    return with_status(with_neighbors(merged_spells(detail, gap)), gap).select(
-        *SPELL_GROUP, "start_date", "end_date", "status")
+    return merged_spells(detail, gap).select(*SPELL_GROUP, "start_date", "end_date", "status")
 
 
 CLEAN_SPELL_COLUMNS = [
@@ -152,7 +159,7 @@ CLEAN_SPELL_COLUMNS = [
 
 def clean_spells(detail: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
     """Seventeen-column warehouse spell table per extract, with a trace index per as_of."""
-    spells = with_status(with_neighbors(merged_spells(detail, gap)), gap)
+    spells = merged_spells(detail, gap)
     shaped = spells.select(
         "as_of",
         F.concat("your_unique_identifier", "college_code_branch",
@@ -208,10 +215,9 @@ def crm_spells(detail: DataFrame, gap: int = GAP_DAYS,
     overrides = CRM_DEGREE_OVERRIDES if degree_overrides is None else degree_overrides
     lines = dated_lines(detail).withColumn(
         "line_degree_type", crm_degree_type("degree_title", "_2_year_4_year", "graduated"))
-    isl_lines = gap_islands(detail, gap, lines=lines)
-    isl = islands(isl_lines, (F.max("line_degree_type").alias("degree_type"),))
-    spells = merge_islands(isl, (F.max("degree_type").alias("degree_type"),))
-    n = with_neighbors(spells)
+    n = spell_chain(detail, gap, lines=lines,
+                    island_extra=(F.max("line_degree_type").alias("degree_type"),),
+                    spell_extra=(F.max("degree_type").alias("degree_type"),))[2]
     status = crm_spell_status(F.col("graduated"), F.col("latest.enrollment_status"),
                               F.col("college_code_branch"), F.col("next_start"),
                               F.col("next_college"), F.col("days_to_next"), gap)
@@ -247,3 +253,47 @@ def write_clean_spells(detail: DataFrame, path: str, gap: int = GAP_DAYS) -> Non
     """Write the spells of the extracts in ``detail``, replacing only those as_of partitions."""
     from ..sources.sinks import replace_partitions
     replace_partitions(clean_spells(detail, gap), path, "as_of")
+
+
+LARGE_GROUP_LINES = 5_000_000
+
+
+def large_groups(detail: DataFrame, limit: int) -> DataFrame:
+    """(as_of, student_id) of groups with more than ``limit`` found lines.
+
+    Counted on the raw lines with a map-side partial aggregate, so this never
+    moves the lines themselves; the result has at most (lines / limit) rows.
+    """
+    found = detail.where((F.col("record_found_y_n") == "Y") & not_blank("college_code_branch"))
+    sizes = (found.groupBy("as_of", drop_last_char("your_unique_identifier").alias("student_id"))
+             .agg(F.count(F.lit(1)).alias("_rows")))
+    return sizes.where(F.col("_rows") > limit).select("as_of", "student_id")
+
+
+def spell_chain(detail: DataFrame, gap: int = GAP_DAYS, lines: DataFrame | None = None,
+                island_extra: tuple = (), spell_extra: tuple = (),
+                limit: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Island lines, islands and spells (with neighbours and status) of every extract.
+
+    (as_of, student) groups of up to ``limit`` lines run on windows over the
+    single (as_of, student) shuffle. Larger groups, such as one placeholder
+    identifier shared by many lines, run every ordered step as a segment scan
+    so no task holds the whole group; both give the same rows. When no group
+    is that large, only the window plan is built.
+    """
+    lines = dated_lines(detail) if lines is None else lines
+    limit = LARGE_GROUP_LINES if limit is None else limit
+
+    def chain(branch: DataFrame, large: bool):
+        il = island_lines(branch, gap, large)
+        isl = islands(il, island_extra)
+        spells = with_status(with_neighbors(merge_islands(isl, spell_extra, large), large), gap)
+        return il, isl, spells
+
+    big = large_groups(detail, limit)
+    if big.isEmpty():
+        return chain(lines, False)
+    flagged = lines.join(F.broadcast(big.withColumn("_large", F.lit(True))), ["as_of", "student_id"], "left")
+    small = chain(flagged.where(F.col("_large").isNull()).drop("_large"), False)
+    large = chain(flagged.where(F.col("_large")).drop("_large"), True)
+    return tuple(a.unionByName(b) for a, b in zip(small, large))

@@ -60,8 +60,8 @@ NO_DETAIL = "Enrolled (No Detail)"
 
 def distinct_spells(detail: DataFrame) -> DataFrame:
     """Clean spells of every extract, deduplicated across extracts (a snapshot union)."""
-    from .spells import merged_spells, with_neighbors, with_status
-    s = with_status(with_neighbors(merged_spells(detail)))
+    from .spells import merged_spells
+    s = merged_spells(detail)
     # One shuffle on the term's student key serves the dedupe, the rollup,
     # the final-status window and the demographics join.
     return (s.select(drop_trailing_underscore("your_unique_identifier").alias("student_id"),
