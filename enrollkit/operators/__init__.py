@@ -1,2 +1,2 @@
-"""Generic DataFrame operators: runs and islands, row indexes, interval splits,
+"""Generic DataFrame operators: ordered scans, row indexes, interval splits, greedy chains,
 one-to-one greedy assignment, grouped model fits."""

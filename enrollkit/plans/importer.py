@@ -14,7 +14,7 @@ from ..functions.dates import parse_ymd
 from ..functions.labels import TBD_DEGREE, guess_degree_type
 from ..functions.text import (branch_key, drop_last_char, drop_trailing_underscore, is_blank,
                               main_key, not_blank, title_case)
-from ..operators.runs import number_runs, previous
+from ..operators.scan import ordered_scan
 from .lines import GAP_DAYS, dated_lines
 from .raw import newest
 
@@ -155,19 +155,39 @@ SPELL_PART = ["as_of", "student_id", "college"]
 SPELL_ORDER = ["begin", "extract_file", "line_no"]
 
 
-def number_contiguous(lines: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
+def number_contiguous(lines: DataFrame, gap: int = GAP_DAYS, large: bool = False) -> DataFrame:
     """Spell numbers (from 1): break after more than ``gap`` days or after an award."""
-    prev_end = previous("end", SPELL_PART, SPELL_ORDER)
-    prev_grad = previous("graduated", SPELL_PART, SPELL_ORDER)
-    first = prev_end.isNull()
-    starts = (first | (F.datediff("begin", prev_end) > gap)
+    with_prev = ordered_scan(lines, SPELL_PART, SPELL_ORDER,
+                             lags=[("end", "_prev_end"), ("graduated", "_prev_grad")], large=large)
+    prev_end, prev_grad = F.col("_prev_end"), F.col("_prev_grad")
+    starts = (F.col("_prev_end").isNull() | (F.datediff("begin", prev_end) > gap)
               | ((prev_grad == "Y") & ~F.coalesce(F.col("graduated") == "Y", F.lit(False))))
-    return number_runs(lines, SPELL_PART, SPELL_ORDER, starts, "spell_no")
+    return (ordered_scan(with_prev, SPELL_PART, SPELL_ORDER, counts=[(starts, "spell_no")], large=large)
+            .drop("_prev_end", "_prev_grad"))
+
+
+def numbered_branches(detail: DataFrame, colleges: DataFrame, gap: int = GAP_DAYS,
+                      limit: int | None = None) -> list[DataFrame]:
+    """Numbered lines, split into window-sized (as_of, student) groups and oversized ones.
+
+    Oversized groups (see ``spells.large_groups``) are numbered by segment
+    scans; the list has one entry when there are none.
+    """
+    from . import spells
+    limit = spells.LARGE_GROUP_LINES if limit is None else limit
+    lines = college_lines(detail, colleges)
+    big = spells.large_groups(detail, limit)
+    if big.isEmpty():
+        return [number_contiguous(lines, gap)]
+    flagged = lines.join(F.broadcast(big.withColumn("_large", F.lit(True))), ["as_of", "student_id"], "left")
+    return [number_contiguous(flagged.where(F.col("_large").isNull()).drop("_large"), gap),
+            number_contiguous(flagged.where(F.col("_large")).drop("_large"), gap, large=True)]
 
 
 def contiguous_spells(detail: DataFrame, colleges: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
-    return number_contiguous(college_lines(detail, colleges), gap).select(
-        "extract_file", "line_no", "as_of", "student_id", "college", "begin", "end", "spell_no")
+    cols = ["extract_file", "line_no", "as_of", "student_id", "college", "begin", "end", "spell_no"]
+    parts = [b.select(*cols) for b in numbered_branches(detail, colleges, gap)]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def collapse_spells(numbered: DataFrame, degrees: DataFrame, gap: int = GAP_DAYS) -> DataFrame:
@@ -201,7 +221,8 @@ def newest_spells(detail: DataFrame, colleges: DataFrame, degrees: DataFrame,
     # Spells use found ('Y') lines only; every such line belongs to a group
     # with a found record, so the found-records filter changes nothing here.
     lines = newest(detail)
-    return collapse_spells(number_contiguous(college_lines(lines, colleges), gap), degrees, gap)
+    parts = [collapse_spells(b, degrees, gap) for b in numbered_branches(lines, colleges, gap)]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def import_status(detail: DataFrame, colleges: DataFrame, degrees: DataFrame,

@@ -6,7 +6,8 @@ from compare import diff
 from enrollkit import jobs
 from enrollkit.plans import reference_sql, spells
 
-CHAIN_QUERIES = ["gap_islands", "latest_row_per_island", "merge_overlapping_islands",
+CHAIN_QUERIES = ["gap_islands", "latest_row_per_island", "merge_overlapping_islands", "contiguous_spells",
+                 "import_status", "resolve_departures", "import_extract",
                  "spell_neighbors", "warehouse_spell_status", "clean_spells", "transfer_flows"]
 
 
