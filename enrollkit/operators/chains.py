@@ -9,33 +9,34 @@ set can still be found exactly with distributed steps:
 * the kept intervals are the successor chain of the first interval, found by
   doubling jumps (each round one equi-join keyed by (group, rank), so no
   single key lands in one task);
-* the last kept interval up to each row is a running "last non-null" window.
+* each row's anchor is the kept interval with its running kept-count, joined
+  by (group, count).
+
+Ranks and counts use segment scans, so no step holds a group in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .scan import ordered_scan
+
 
 def kept_chain(df: DataFrame, group: str, order: Sequence[str], start: str, end: str,
                floor, max_rounds: int = 64) -> DataFrame:
     """Add ``_rank`` (1-based, in ``order``) and ``_kept``: the greedy chain that starts at the
     first row starting after ``floor`` and keeps every row starting after the last kept end.
     """
-    w = Window.partitionBy(group).orderBy(*order)
-    ranked = df.withColumn("_rank", F.row_number().over(w))
+    ranked = ordered_scan(df, [group], order, counts=[(F.lit(True), "_rank")], large=True)
     n = ranked.groupBy(group).agg(F.max("_rank").alias("_n"))
     # successor: first rank j > i with start_j > end_i = max(i + 1, #{starts <= end_i} + 1)
-    events = (ranked.select(group, F.col(start).alias("_d"), F.lit(0).alias("_kind"),
-                            F.lit(None).cast("int").alias("_rank"))
+    events = (ranked.select(group, F.col(start).alias("_d"), F.lit(0).alias("_kind"), "_rank")
               .unionByName(ranked.select(group, F.col(end).alias("_d"), F.lit(1).alias("_kind"), "_rank")))
-    counted = events.withColumn(
-        "_starts", F.sum(1 - F.col("_kind")).over(
-            Window.partitionBy(group).orderBy("_d", "_kind")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    counted = ordered_scan(events, [group], ["_d", "_kind", "_rank"],
+                           counts=[(F.col("_kind") == 0, "_starts")], large=True)
     succ = (counted.where(F.col("_kind") == 1)
             .select(group, "_rank", F.greatest(F.col("_rank") + 1, F.col("_starts") + 1).alias("_to"))
             .join(n, group)

@@ -7,7 +7,7 @@ more than the gap) and after an award; the warehouse spells differ on purpose.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_ymd
@@ -115,12 +115,17 @@ def check_lookups(detail: DataFrame, colleges: DataFrame, degrees: DataFrame) ->
 # ---------------------------------------------------------------- lines
 
 def found_records(detail: DataFrame) -> DataFrame:
-    """Lines of students with any found record in the extract, without their 'not found' lines."""
-    w = Window.partitionBy("as_of", "your_unique_identifier")
-    any_found = F.max(F.col("record_found_y_n") == "Y").over(w)
-    return (detail.withColumn("_any_found", any_found)
-            .where(F.col("_any_found") & ~F.coalesce(F.col("record_found_y_n") == "N", F.lit(False)))
-            .drop("_any_found"))
+    """Lines of students with any found record in the extract, without their 'not found' lines.
+
+    The qualifying (as_of, identifier) keys come from a partial aggregate and
+    are semi-joined back, so even a much-repeated identifier is never held by
+    one task (adaptive execution splits a skewed join partition).
+    """
+    keys = ["as_of", "your_unique_identifier"]
+    qualifying = (detail.groupBy(*keys).agg(F.max(F.col("record_found_y_n") == "Y").alias("_q"))
+                  .where(F.col("_q")).select(*keys))
+    return (detail.where(~F.coalesce(F.col("record_found_y_n") == "N", F.lit(False)))
+            .join(qualifying, keys, "left_semi"))
 
 
 def normalize_detail(detail: DataFrame) -> DataFrame:
@@ -257,21 +262,21 @@ def resolve_departures_of(spells: DataFrame, gap: int = GAP_DAYS, fold_limit: in
 
 
 def _chain_departures(spells: DataFrame, gap: int) -> DataFrame:
-    """The departure rule for large groups: kept chain, then running anchor and next start."""
+    """The departure rule for large groups: kept chain, running kept-count, next start."""
     from ..operators.chains import kept_chain
     order = ["start_date", "college", "spell_no"]
     chained = kept_chain(spells, "student_id", order, "start_date", "end_date",
                          F.lit(ANCHOR_START).cast("date"))
-    by_rank = Window.partitionBy("student_id").orderBy("_rank")
-    running = by_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    anchor = F.coalesce(F.last(F.when(F.col("_kept"), F.col("end_date")), ignorenulls=True).over(running),
-                        F.lit(ANCHOR_START).cast("date"))
-    nxt = F.lead("start_date").over(by_rank)
-    end = F.col("end_date")
+    scanned = ordered_scan(chained, ["student_id"], ["_rank"], leads=[("start_date", "_next_start")],
+                           counts=[(F.col("_kept"), "_k")], large=True)
+    kept_ends = scanned.where(F.col("_kept")).select("student_id", "_k", F.col("end_date").alias("_kept_end"))
+    j = scanned.join(kept_ends, ["student_id", "_k"], "left")
+    anchor = F.coalesce(F.col("_kept_end"), F.lit(ANCHOR_START).cast("date"))
+    nxt, end = F.col("_next_start"), F.col("end_date")
     withdrew = (nxt.isNull() | (F.datediff(nxt, end) > gap)) & (end >= anchor)
     status = F.when(F.col("status") == "T/W",
                     F.when(withdrew, "Withdrew").otherwise("Transferred out")).otherwise(F.col("status"))
-    return chained.withColumn("status", status).drop("_rank", "_kept").select(*spells.columns)
+    return j.withColumn("status", status).select(*spells.columns)
 
 
 def _fold_departures(spells: DataFrame, gap: int) -> DataFrame:
