@@ -151,3 +151,27 @@ def test_rounds_on_one_large_block(spark):
     got = sorted(tuple(r) for r in reconcile.greedy_match(df, block_limit=0)
                  .select("rule", "in_row", "db_id").collect())
     assert got == sorted(_greedy_model(pairs))
+
+
+def test_apply_changes_and_intensity(spark, small_dir):
+    from pyspark.sql import functions as F
+    r = jobs._reconcile(spark, small_dir)
+    crm = spark.read.parquet(f"{small_dir}/crm_enrollments.parquet")
+    merged = reconcile.apply_changes(crm, r["updates"], r["crm_updates"], r["inserts"])
+    assert merged.count() == crm.count() + r["inserts"].count()
+    assert merged.select("id").distinct().count() == merged.count()
+    updated = {u["id"]: u for u in r["updates"].collect()}
+    crm_fixed = {u["id"]: u["degree_type__c"] for u in r["crm_updates"].collect()}
+    before = {row["id"]: row for row in crm.collect()}
+    for row in merged.where(~F.col("id").startswith("new:")).collect():
+        if row["id"] in updated:
+            u = updated[row["id"]]
+            for c in ("start_date__c", "end_date__c", "status__c", "data_source__c"):
+                assert row[c] == u[c], (row["id"], c)
+        elif row["id"] in crm_fixed:
+            assert row["degree_type__c"] == crm_fixed[row["id"]]
+        else:
+            assert row.asDict() == before[row["id"]].asDict()
+    codes = {i["in_row"]: i["enrollment_status__c"] for i in r["incoming"].collect()}
+    for a in reconcile.attach_intensity(r["updates"], r["inserts"], r["incoming"]).collect():
+        assert a["enrollment_status__c"] == codes[a["in_row"]]
