@@ -129,7 +129,7 @@ def greedy_match(pairs: DataFrame, block_limit: int = BLOCK_LIMIT) -> DataFrame:
     """
     block = ["student__c", "college__c"]
     sizes = pairs.groupBy(*block).agg(F.count(F.lit(1)).alias("_pairs"))
-    sized = pairs.join(sizes, block).checkpoint(eager=True)
+    sized = pairs.join(sizes, block)
     small = _fold_match(sized.where(F.col("_pairs") <= block_limit).drop("_pairs"))
     large = sized.where(F.col("_pairs") > block_limit).drop("_pairs")
     if large.isEmpty():
