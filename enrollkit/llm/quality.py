@@ -167,8 +167,7 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns as they were."""
+    """The documents that pass. Rows that share a doc_id stay only if all of them pass."""
     measured = stored(measure(docs.select("doc_id", "lang", "text")).drop("text"), "quality-facts")
-    cutoffs = fit_cutoffs(measured, labels)
-    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "lang", "text")
-    return judge(measure(rows), cutoffs).where("kept").select("_row.*")
+    failed = judge(measured, fit_cutoffs(measured, labels)).where("NOT kept").select(F.col("doc_id").alias("_failed"))
+    return docs.join(stored(failed, "rejected"), F.col("doc_id").eqNullSafe(F.col("_failed")), "left_anti")
