@@ -24,6 +24,8 @@ from enrollkit.llm.shared import stored_path
 MAGIC = b"IDS1"
 #: Bits of the frequency scale, ids per block, and ids after which a segment ends.
 SCALE, BLOCK, SEGMENT = 20, 1024, 2_000_000
+#: What can be encoded by itself: a run of letters that no apostrophe or mark follows, or else all up to white space.
+PIECES = r"\p{L}++(?!['\p{M}])|[^ \n\r\t]+"
 LOW, WORD = np.uint64(1 << 31), np.uint64(32)
 
 
@@ -37,10 +39,14 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
 
 
 def pack(ids: np.ndarray) -> bytes:
-    """A segment of the unsigned 32-bit ``ids``."""
+    """A segment of ``ids``, which should be those of a vocabulary: tables up to the largest id are made."""
     if not len(ids):
         return MAGIC + struct.pack("<III", 0, 0, 0)
-    symbols, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    place = np.zeros(len(counts), np.int64)
+    place[symbols] = np.arange(len(symbols))
+    place, counts = place[ids], counts[symbols]
     freq = _frequencies(counts)
     start = np.cumsum(freq) - freq
     blocks = -(-len(ids) // BLOCK)
@@ -123,8 +129,8 @@ def _tokenizer(definition: str):
 
 
 def _segments(definition: str, end_id: int, cached: int = 400_000):
-    """Encodes sorted documents and packs their ids. The tokenizer drops white space, so
-    what lies between it is encoded by itself, and repeated pieces only once."""
+    """Encodes sorted documents and packs their ids. The tokenizer never joins letters with
+    other signs or across white space, so pieces are encoded by themselves, and repeated ones only once."""
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -184,7 +190,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
-    pieces = F.array_remove(F.split("text", r"[ \n\r\t]+"), "")
+    pieces = F.regexp_extract_all("text", F.lit(PIECES), F.lit(0))
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id").select("doc_id", pieces.alias("pieces"))
      .mapInArrow(_segments(definition, end_id), "first long, n_ids long, doc_ids array<long>, sizes array<long>, segment binary")
