@@ -13,17 +13,6 @@ def parse_ymd(c: Column | str) -> Column:
     return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
 
 
-def parse_any_date(c: Column | str) -> Column:
-    """``yyyyMMdd``, ``yyyy-MM-dd`` or ``M/d/yyyy`` text to a date; anything else NULL."""
-    c = F.col(c) if isinstance(c, str) else c
-    s = F.trim(c)
-    return F.coalesce(
-        F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd")),
-        F.when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(s, "yyyy-M-d")),
-        F.when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(s, "M/d/yyyy")),
-    )
-
-
 def is_bad_ymd(c: Column | str) -> Column:
     """True for non-blank text that is not a valid ``yyyyMMdd`` date."""
     c = F.col(c) if isinstance(c, str) else c

@@ -410,13 +410,8 @@ def attach_enrollment_intensity(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reconcile_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reconciliation decision: matched pairs with their rule, and inserts."""
-    from pyspark.sql import functions as F
-    r = _reconcile(spark, data_dir)
-    names = F.create_map(*[F.lit(x) for kv in reconcile.RULE_NAMES.items() for x in kv])
-    m = r["matches"].select("in_row", "db_id", "rule")
-    i = r["inserts"].select("in_row", F.lit(None).cast("string").alias("db_id"), "rule")
-    return m.unionByName(i).withColumn("case_name", names[F.col("rule")])
+    """Every outcome of the reconciliation: updates, inserts, unmatched rows of both sides, flags and counts."""
+    return reconcile.decisions(_reconcile(spark, data_dir))
 
 
 # ---------------------------------------------------------------- warehouse terms

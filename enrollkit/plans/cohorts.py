@@ -118,21 +118,20 @@ def short_statuses(panel: DataFrame) -> DataFrame:
 
 
 def cohort_detail(panel: DataFrame, rates: DataFrame) -> DataFrame:
-    """One row per student: current status, first college and its rates, then per semester
+    """One row per student: status at the last check of all, first college and its rates, then per semester
     (non-August checks) the college, projected rate and its change since the previous one.
     """
     j = panel.join(rates.select("contact_id", "check_idx", "college_name", "pgr", "irr"),
                    ["contact_id", "check_idx"])
-    terms = j.where(F.month("check_date") != 8)
-    w = Window.partitionBy("contact_id").orderBy("check_idx")
-    terms = terms.withColumn(
-        "pgr_change", F.coalesce(F.col("pgr"), F.lit(0.0)) - F.coalesce(F.lag("pgr").over(w), F.lit(0.0)))
+    semester = F.month("check_date") != 8
+    w = Window.partitionBy("contact_id", semester).orderBy("check_idx")
+    change = F.coalesce(F.col("pgr"), F.lit(0.0)) - F.coalesce(F.lag("pgr").over(w), F.lit(0.0))
     per_term = F.struct("check_idx", "check_date", "semester", "college_name", "pgr", "pgr_change")
     first = F.struct(F.col("check_idx").alias("k"), "college_name", "pgr", "irr")
     latest = F.struct(F.col("check_idx").alias("k"), "status", "degree_status")
-    return (terms.groupBy("contact_id", "hs_class__c", "high_school__c")
-            .agg(F.max(latest).alias("now"), F.min(first).alias("first"),
-                 F.array_sort(F.collect_list(per_term)).alias("terms"))
+    return (j.withColumn("pgr_change", change).groupBy("contact_id", "hs_class__c", "high_school__c")
+            .agg(F.max(latest).alias("now"), F.min(F.when(semester, first)).alias("first"),
+                 F.array_sort(F.collect_list(F.when(semester, per_term))).alias("terms"))
             .select("contact_id", "hs_class__c", "high_school__c",
                     F.col("now.status").alias("current_status"),
                     short_status(F.col("now.status"), F.col("now.degree_status")).alias("current_short_status"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_year
 from ..functions.labels import check_degree_crm_only, is_aah, race_code, simple_college_type
 from ..functions.text import safe_name
-from ..sources.sinks import upsert, write_split
+from ..sources.sinks import CSV, upsert, write_split
 
 RATE_COLUMNS = {
     "retention": "x1st_year_retention_rate__c",
@@ -181,9 +181,9 @@ def backup_tables(tables: dict[str, DataFrame], path: str, run_date: str) -> Dat
         target = os.path.join(path, name)
         (df.withColumn("run_date", F.lit(run_date).cast("date"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("header", True).option("compression", "gzip").option("escape", '"')
+         .options(**CSV).option("compression", "gzip")
          .partitionBy("run_date").csv(target))
-        copied = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        copied = (spark.read.options(**CSV).option("multiLine", True)
                   .csv(os.path.join(target, f"run_date={run_date}")))
         rows.append((name, copied.count()))
     return (spark.createDataFrame(rows, "table_name string, rows bigint")

@@ -40,8 +40,9 @@ def degree_table(detail: DataFrame, graduates: DataFrame, history: DataFrame) ->
     kept = (awards.withColumn("_n", siblings)
             .where(~(F.col("degree_title").isNull() & F.col("major").isNull() & (F.col("_n") > 1)))
             .withColumn("degree_type", warehouse_degree_type("degree_title", "_2_year_4_year")))
-    info = graduates_with_info(graduates, history).select(
-        "student_id", "graduation_year", "site_short_name", "gender", "federal_race")
+    attributes = F.max(F.struct("graduation_year", "site_short_name", "gender", "federal_race")).alias("a")
+    info = (graduates_with_info(graduates, history).groupBy("student_id").agg(attributes)  # a student can have several rows
+            .select("student_id", "a.*"))
     return kept.join(info, "student_id").select(*DEGREE_COLUMNS)
 
 

@@ -405,5 +405,4 @@ def write_import(detail: DataFrame, colleges: DataFrame, degrees: DataFrame, con
     from ..sources.sinks import write_single_csv
     check_lookups(detail, colleges, degrees)
     spells = import_extract(detail, colleges, degrees, contacts, accounts, gap)
-    return write_single_csv(spells.orderBy("student_id", "college_nces_id", "start_date__c"),
-                            folder, f"import_{run_date}.csv")
+    return write_single_csv(spells, folder, f"import_{run_date}.csv", ["student_id", "college_nces_id", "start_date__c"])

@@ -44,6 +44,17 @@ RULE_NAMES = {
     19: "(NSC only) New graduated enrollment",
     20: "(NSC only) New transferred out enrollment",
     21: "(NSC only) New withdrew enrollment",
+    22: "(DB Only) Employment",
+    23: "(DB Only) Trade/Vocational",
+    24: "(DB Only) Certificate",
+    25: "(DB Only) Attending",
+    26: "(DB Only) Withdrew",
+    27: "(DB Only) Transferred out",
+    28: "(DB Only) Graduated",
+    29: "(DB Only) Matriculating",
+    30: "(DB Only) <empty status>",
+    31: "(DB Only) Did not matriculate",
+    32: "(DB Only) unmatched",
 }
 INSERT_RULES = {"Attending": 18, "Graduated": 19, "Transferred out": 20, "Withdrew": 21}
 CRM_SIDE_RULES = {7, 8, 9, 10, 12, 15}
@@ -302,9 +313,13 @@ CRM_ONLY_IGNORED_TYPES = ["Employment", "Trade/Vocational", "Certificate"]
 CRM_ONLY_UNCONFIRMED = ["Attending", "Withdrew", "Transferred out", "Graduated"]
 
 
-def classify_crm_only(existing: DataFrame, matches: DataFrame, accounts: DataFrame,
-                      students: DataFrame, as_of: str) -> DataFrame:
-    """CRM enrollments of the extract's students that no imported spell matched.
+def case_names() -> Column:
+    """The name of the case in column ``rule``."""
+    return F.create_map(*[F.lit(x) for kv in RULE_NAMES.items() for x in kv])[F.col("rule")]
+
+
+def classify_crm_only(existing: DataFrame, matches: DataFrame, accounts: DataFrame, as_of: str) -> DataFrame:
+    """All CRM enrollments that no imported spell matched, of students outside the extract too.
 
     Ten ordered rules: employment, trade and certificate records are ignored;
     Attending, Withdrew, Transferred out and Graduated are flagged as not
@@ -314,16 +329,16 @@ def classify_crm_only(existing: DataFrame, matches: DataFrame, accounts: DataFra
     """
     acc = accounts.select(F.col("id").alias("college__c"), F.col("name").alias("acc_name"),
                           F.col("college_type__c").alias("acc_type"))
-    left = (existing.join(students, "student__c", "left_semi")
-            .join(matches.select(F.col("db_id").alias("id")), "id", "left_anti")
+    left = (existing.join(matches.select(F.col("db_id").alias("id")), "id", "left_anti")
             .join(acc, "college__c", "left"))
     status = F.col("status__c")
-    kind = (F.when(F.col("degree_type__c").isin(CRM_ONLY_IGNORED_TYPES), "(DB Only) ignored degree type")
-            .when(status.isin(CRM_ONLY_UNCONFIRMED), F.concat(F.lit("(DB Only) "), status))
-            .when(status == "Matriculating", F.lit("(DB Only) Matriculating"))
-            .when(status.isNull(), F.lit("(DB Only) <empty status>"))
-            .when(status == "Did not matriculate", F.lit("(DB Only) Did not matriculate"))
-            .otherwise(F.lit("(DB Only) unmatched")))
+    number = {name.removeprefix("(DB Only) "): rule for rule, name in RULE_NAMES.items()}
+    rule = F.when(F.lit(False), 0)
+    for kind in CRM_ONLY_IGNORED_TYPES:
+        rule = rule.when(F.col("degree_type__c") == kind, number[kind])
+    for kind in [*CRM_ONLY_UNCONFIRMED, "Matriculating", "Did not matriculate"]:
+        rule = rule.when(status == kind, number[kind])
+    rule = rule.when(status.isNull(), number["<empty status>"]).otherwise(number["unmatched"])
     checked = check_degree_crm_only("degree_type__c", "acc_type")
     parts = F.concat_ws(", ", *warning_parts("degree_type__c", checked, as_of))
     reviewed = status.isin(CRM_ONLY_UNCONFIRMED) | (status == "Matriculating") | status.isNull()
@@ -337,9 +352,9 @@ def classify_crm_only(existing: DataFrame, matches: DataFrame, accounts: DataFra
                   F.concat(body, F.lit(": "), F.coalesce(F.col("acc_name"), F.lit("<unknown college>")),
                            F.coalesce(_fmt(F.col("start_date__c"), " (MMM yyyy 'start')"), F.lit(""))))
     return left.select("id", "student__c", "college__c", "status__c", "degree_type__c",
-                       kind.alias("case_name"),
+                       "start_date__c", "end_date__c", rule.alias("rule"),
                        F.when(active, checked).otherwise(F.col("degree_type__c")).alias("checked_degree_type"),
-                       flag.alias("flag"))
+                       flag.alias("flag")).withColumn("case_name", case_names())
 
 
 def reconcile(imported: DataFrame, enrollments: DataFrame, accounts: DataFrame,
@@ -353,32 +368,52 @@ def reconcile(imported: DataFrame, enrollments: DataFrame, accounts: DataFrame,
     matches = greedy_match(pairs).checkpoint(eager=True)
     frame = matched_frame(matches, incoming, existing, accounts)
     updates = survivorship(frame)
-    inserts = new_enrollments(incoming, matches)
-    students = incoming.where(F.col("student__c") != NO_ID).select("student__c").distinct()
-    crm_only = classify_crm_only(existing, matches, accounts, students, as_of)
+    unreported = new_enrollments(incoming, matches)
+    known = (F.col("student__c") != NO_ID) & (F.col("college__c") != NO_ID)
+    inserts = unreported.where(known)
+    crm_only = classify_crm_only(existing, matches, accounts, as_of)
     crm_updates = (crm_only.where(~F.col("checked_degree_type").eqNullSafe(F.col("degree_type__c")))
                    .select("id", F.col("checked_degree_type").alias("degree_type__c")))
     flags = (review_flags(frame).select("student_id", "student__c", "flag", "rule", "in_row")
-             .unionByName(inserts.select("student_id", "student__c", "flag", "rule", "in_row"))
+             .unionByName(unreported.select("student_id", "student__c", "flag", "rule", "in_row"))
              .unionByName(crm_only.where(F.col("flag").isNotNull())
                           .select(F.lit(None).cast("string").alias("student_id"), "student__c", "flag",
-                                  F.lit(99).alias("rule"), F.col("id").alias("in_row"))))
-    names = F.create_map(*[F.lit(x) for kv in RULE_NAMES.items() for x in kv])
-    counts = (matches.select("rule").unionByName(inserts.select("rule"))
+                                  "rule", F.col("id").alias("in_row"))))
+    counts = (matches.select("rule").unionByName(unreported.select("rule")).unionByName(crm_only.select("rule"))
               .groupBy("rule").count()
-              .select(names[F.col("rule")].alias("case_name"), "rule", F.col("count").alias("matches"))
+              .select(case_names().alias("case_name"), "rule", F.col("count").alias("matches"))
               .orderBy(F.desc("matches"), "rule"))
     return {"pairs": pairs, "matches": matches, "updates": updates, "inserts": inserts,
             "flags": flags, "crm_only": crm_only, "crm_updates": crm_updates, "rule_counts": counts,
-            "unmatched_incoming": inserts, "incoming": incoming}
+            "unmatched_incoming": unreported.where(~known), "incoming": incoming}
+
+
+def decisions(run: dict[str, DataFrame]) -> DataFrame:
+    """All outputs of a run as one long table; ``kind`` says which a row belongs to.
+
+    ``match``: a spell and the CRM enrollment it was paired with; ``update`` and ``insert``: what the CRM should hold; ``unmatched_incoming``: new
+    spells whose student or college has no CRM id; ``crm_only``: CRM enrollments
+    without a spell; ``flag``: texts for review; ``rule_count``: rows per case, in ``n``.
+    """
+    fields = ["in_row", "id", "rule", "student__c", "college__c", "status__c", "degree_type__c", "start_date__c", "end_date__c", "flag"]
+    rules = run["matches"].select("in_row", F.col("db_id").alias("id"), "rule")
+    parts = {"match": rules, "update": run["updates"], "insert": run["inserts"],
+             "unmatched_incoming": run["unmatched_incoming"], "crm_only": run["crm_only"], "flag": run["flags"],
+             "rule_count": run["rule_counts"].withColumn("n", F.col("matches"))}
+    out = None
+    for kind, df in parts.items():
+        part = df.select(F.lit(kind).alias("kind"), *[c for c in [*fields, "n"] if c in df.columns])
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.withColumn("case_name", case_names())
 
 
 def rollup_flags(flags: DataFrame) -> DataFrame:
-    """One review row per student, flag texts joined by '; ' in match order."""
+    """One review row per student, flag texts joined by '; ' in match order: by rule, later spells first."""
     key = F.when(F.col("student__c") != NO_ID, F.col("student__c")).otherwise(F.col("student_id"))
-    return (flags.withColumn("student", key)
+    rank = F.substring_index("in_row", "|", -1).try_cast("int")
+    return (flags.withColumn("student", key).withColumn("later", -rank)
             .groupBy("student")
-            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rule", "in_row", "flag"))),
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rule", "later", "in_row", "flag"))),
                                           lambda s: s["flag"]), "; ").alias("flags"),
                  F.count(F.lit(1)).alias("n_flags")))
 

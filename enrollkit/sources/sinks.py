@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-import glob
 import os
-import shutil
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Options under which a CSV file holds every value as it is, white space included.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str],
                        fmt: str = "parquet", **options) -> None:
     """Overwrite only the partitions present in ``df``; other partitions stay.
 
     Dynamic partition overwrite makes a rerun of the same dates idempotent:
-    each date is replaced whole, never appended twice.
+    each date is replaced whole, never appended twice. Rows are gathered by
+    partition, and adaptive execution spreads a large one over several tasks.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.repartition(*cols).write.mode("overwrite")
+    (df.hint("rebalance", *[F.col(c) for c in cols]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).format(fmt).options(**options).save(path))
 
@@ -28,32 +32,34 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
+def write_single_csv(df: DataFrame, folder: str, file_name: str, order_by: list[str] | None = None) -> str:
     """Write ``df`` as one header CSV file named ``file_name`` inside ``folder``.
 
-    Spark writes a folder of part files; a single named file is what the
-    people downstream of these jobs open. The rows are gathered into one
-    partition only for this final, already aggregated output.
+    Spark writes a folder of part files; a single named file is what the people
+    downstream of these jobs open. Only the final rows are gathered in one task. The
+    part file is renamed through Hadoop's file system, so ``folder`` can be on any
+    storage. A file of that name must not exist yet.
     """
-    staging = os.path.join(folder, f"_{file_name}.parts")
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
-     .option("escape", '"').csv(staging))
-    part = sorted(glob.glob(os.path.join(staging, "part-*")))[0]
-    target = os.path.join(folder, file_name)
-    shutil.move(part, target)
-    shutil.rmtree(staging)
+    spark = df.sparkSession
+    staging, target = os.path.join(folder, f"_{file_name}.{uuid.uuid4().hex}"), os.path.join(folder, file_name)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(staging).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(target)):
+        raise FileExistsError(target)
+    one = df.repartition(1)
+    (one.sortWithinPartitions(*order_by) if order_by else one).write.options(**CSV).csv(staging)
+    part = files.globStatus(path(os.path.join(staging, "part-*")))[0].getPath()
+    if not files.rename(part, path(target)):
+        raise OSError(f"could not name the written file {target}")
+    files.delete(path(staging), True)
     return target
 
 
-def write_sorted_csv(df: DataFrame, path: str, order_by: list[str]) -> None:
-    """Final ordered output: a global sort (range-partitioned) written as header CSV parts."""
-    df.orderBy(*order_by).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-
-
 def write_split(df: DataFrame, path: str, by: str, sort_by: list[str], fmt: str = "csv") -> None:
-    """One folder per value of ``by`` with rows sorted inside each folder."""
-    (df.repartition(by).sortWithinPartitions(by, *sort_by)
-     .write.mode("overwrite").option("header", True).partitionBy(by).format(fmt).save(path))
+    """One folder per value of ``by``. Its files hold consecutive ranges of ``sort_by``, each sorted,
+    so a large value is spread over several tasks."""
+    (df.repartitionByRange(by, *sort_by).sortWithinPartitions(by, *sort_by)
+     .write.mode("overwrite").options(**CSV).partitionBy(by).format(fmt).save(path))
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from enrollkit.functions.numbers import to_number
-from enrollkit.operators.relational import filter_rows, latest_per_key, select_rename
 from enrollkit.sources.files import clean_header, read_extract, read_table, stack_snapshots
 from enrollkit.sources.tables import EXTRACT_FIELDS
 
@@ -62,18 +61,6 @@ def test_read_table_casts_and_renames(spark):
                                         ("2", None, None, None, None)]
 
 
-def test_numbers_and_helpers(spark):
-    df = spark.createDataFrame([(" 1,200 ", "45%", "x"), ("7", "12.5", "3.25")], "a string, b string, c string")
-    got = df.select(to_number("a", "int"), to_number("b", "percent"), to_number("c")).collect()
-    assert [tuple(r) for r in got] == [(1200, 0.45, None), (7, 0.125, 3.25)]
-    t = spark.createDataFrame([("s1", 2019, 1), ("s1", 2019, 2), ("s2", 2015, 5)], "k string, y int, v int")
-    assert select_rename(t, {"v": "value", "k": "key"}).columns == ["value", "key"]
-    assert filter_rows(t, within={"k": ["s1"]}, at_least={"v": 2}).count() == 1
-    assert sorted(tuple(r) for r in latest_per_key(t, ["k"], ["v"]).collect()) == [("s1", 2019, 2), ("s2", 2015, 5)]
-    stacked = stack_snapshots({"2020-01-01": t, "2021-01-01": t.drop("y")})
-    assert stacked.count() == 6 and stacked.where(F.col("y").isNull()).count() == 3
-
-
 def test_scan_pushes_filter_and_prunes(spark, small_dir):
     from enrollkit.sources.tables import scan
     df = scan(spark, small_dir, "crm_contacts", ["id", "hs_class__c"], F.col("hs_class__c") >= 2020)

@@ -104,7 +104,7 @@ def test_reconciliation_is_one_to_one(spark, small_dir):
     m = jobs.greedy_match(spark, small_dir)
     assert m.count() == m.select("in_row").distinct().count() == m.select("db_id").distinct().count()
     rules = jobs.rule_frequency(spark, small_dir).collect()
-    assert all(1 <= r["rule"] <= 21 for r in rules)
+    assert all(1 <= r["rule"] <= 32 for r in rules)
 
 
 def test_admission_odds_match_independent_fit(spark, small_dir):
