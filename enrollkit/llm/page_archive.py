@@ -60,16 +60,19 @@ class PageArchive:
         (pages.select(F.col("page_id").cast("long").alias("response"), body.alias("payload"))
          .join(newest, "response").select("digest", "payload").write.parquet(f"{self.path}/payloads"))
 
-    def records(self) -> DataFrame:
-        """(page_id, header, payload) of every record, revisits with the payload they refer to.
+    def headers(self) -> DataFrame:
+        """(page_id, digest, header) of every record."""
+        return self.spark.read.parquet(f"{self.path}/headers")
 
-        A payload that doesn't have its digest stops the job.
-        """
-        payloads = self.spark.read.parquet(f"{self.path}/payloads")
+    def payloads(self) -> DataFrame:
+        """(digest, payload), each payload once. One that doesn't have its digest stops the job."""
         sound = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
             F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary"))
-        return (self.spark.read.parquet(f"{self.path}/headers").join(payloads.select("digest", sound.alias("payload")), "digest")
-                .select("page_id", "header", "payload"))
+        return self.spark.read.parquet(f"{self.path}/payloads").select("digest", sound.alias("payload"))
+
+    def records(self) -> DataFrame:
+        """(page_id, header, payload) of every record, revisits with the payload they refer to."""
+        return self.headers().join(self.payloads(), "digest").select("page_id", "header", "payload")
 
     def export(self, path: str) -> None:
         """Writes plain WARC files. The separator between rows is the one between records."""
@@ -87,7 +90,8 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     """(page_id, payload_bytes, payload_digest, record_type, refers_to) per page, from the archive written of them."""
     archive = PageArchive(pages.sparkSession, stored_path(pages.sparkSession, "page-archive"))
     archive.write(pages)
-    return archive.records().select(
-        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), base32(F.sha1("payload")).alias("payload_digest"),
-        header_field("WARC-Type").alias("record_type"),
+    measured = archive.payloads().select(  # once per payload, so that only its measures are shuffled
+        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), base32(F.sha1("payload")).alias("payload_digest"))
+    return archive.headers().join(measured, "digest").select(
+        "page_id", "payload_bytes", "payload_digest", header_field("WARC-Type").alias("record_type"),
         F.regexp_extract(header_field("WARC-Refers-To"), r"(-?\d+)>", 1).cast("long").alias("refers_to"))
