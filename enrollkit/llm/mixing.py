@@ -127,7 +127,7 @@ def pick(sized: DataFrame, plan: DataFrame) -> DataFrame:
             "ds", F.struct(F.col("missing").alias("left"), F.array().cast("array<bigint>").alias("ids")),
             lambda a, d: F.when(d["size"] <= a["left"], F.struct(
                 (a["left"] - d["size"]).alias("left"), F.array_append(a["ids"], d["doc_id"]).alias("ids"))).otherwise(a),
-            lambda a: a["ids"])).alias("doc_id"), F.lit(1).alias("more")))
+            lambda a: a["ids"])).alias("doc_id"), F.lit(1).alias("more")).distinct())
     return placed.join(fill, "doc_id", "left").select(
         "doc_id", "pattern", "size",
         (F.col("whole") + (step <= F.col("till")).cast("int") + F.coalesce("more", F.lit(0))).alias("copies"))
@@ -170,7 +170,8 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` as often as the mix takes them: dropped, once or repeated."""
-    copies = mixed(docs, F.array("source"), seed).where("copies > 0").select(F.col("doc_id").alias("_id"), F.col("copies").cast("int").alias("_copies"))
+    """``docs`` as often as the mix takes them: dropped, once or repeated. Rows that share a doc_id are taken equally often."""
+    copies = (mixed(docs, F.array("source"), seed).where("copies > 0").groupBy(F.col("doc_id").alias("_id"))
+              .agg(F.max("copies").cast("int").alias("_copies")))
     return (docs.join(copies, F.col("doc_id") == F.col("_id"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

@@ -101,9 +101,7 @@ def _shared(grams: list[np.ndarray]) -> np.ndarray:
 
 def _verify(threshold: float):
     def verify(table: pa.Table) -> pa.Table:
-        ids = table["rep"].to_numpy()
-        order = np.argsort(ids)
-        ids = ids[order]
+        ids, order = np.unique(table["rep"].to_numpy(), return_index=True)  # repeated rows are already among the copies
         copies, side = table["copies"].to_numpy()[order], table["side"].to_numpy()[order]
         lists = table["grams"].combine_chunks()
         values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
@@ -114,7 +112,7 @@ def _verify(threshold: float):
         linked &= np.arange(len(ids))[:, None] < np.arange(len(ids))
         if table["tile"][0]["i"].as_py() != table["tile"][0]["j"].as_py():
             linked &= side[:, None] != side
-        kept = table["kept"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
+        kept = table["kept"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)[order]
         for band in range(table["band"][0].as_py()):  # a pair counts in the first bucket that it shares
             linked &= kept[:, band][:, None] != kept[:, band]
         a, b = np.nonzero(linked)
@@ -131,7 +129,8 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recal
     Two documents are linked if the Jaccard similarity of their sets of ``n``-word
     runs is at least ``threshold``; a text of fewer words is one run. n_links counts
     the other documents linked directly, copies included; class_id is the smallest
-    doc_id reachable by links. A null text or one without words links with nothing
+    doc_id reachable by links. A repeated row counts as one more copy; rows that share
+    a doc_id should have the same text. A null text or one without words links with nothing
     and is its own class. A pair exactly at the threshold is found with probability
     ``recall``, a closer pair with a higher one; no pair below it is linked.
     """

@@ -34,7 +34,8 @@ class PageArchive:
         """Archives every row of ``pages`` (page_id, url, html); a null html is an empty payload.
 
         Of the records with equal payloads of at least ``least`` bytes, that with the
-        largest page_id is the response and the others are revisits of it.
+        largest page_id is the response and the others are revisits of it. A repeated
+        row gives a repeated record.
         """
         body = F.coalesce("html", F.lit("")).cast("binary")
         facts = stored(pages.select(
@@ -65,14 +66,14 @@ class PageArchive:
         return self.spark.read.parquet(f"{self.path}/headers")
 
     def payloads(self) -> DataFrame:
-        """(digest, payload), each payload once. One that doesn't have its digest stops the job."""
+        """(digest, payload), each payload once, or as often as its response's row repeats. One that doesn't have its digest stops the job."""
         sound = F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(
             F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary"))
         return self.spark.read.parquet(f"{self.path}/payloads").select("digest", sound.alias("payload"))
 
     def records(self) -> DataFrame:
         """(page_id, header, payload) of every record, revisits with the payload they refer to."""
-        return self.headers().join(self.payloads(), "digest").select("page_id", "header", "payload")
+        return self.headers().join(self.payloads().dropDuplicates(["digest"]), "digest").select("page_id", "header", "payload")
 
     def export(self, path: str) -> None:
         """Writes plain WARC files. The separator between rows is the one between records."""
@@ -91,7 +92,8 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     archive = PageArchive(pages.sparkSession, stored_path(pages.sparkSession, "page-archive"))
     archive.write(pages)
     measured = archive.payloads().select(  # once per payload, so that only its measures are shuffled
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), base32(F.sha1("payload")).alias("payload_digest"))
+        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), base32(F.sha1("payload")).alias("payload_digest")
+    ).dropDuplicates(["digest"])
     return archive.headers().join(measured, "digest").select(
         "page_id", "payload_bytes", "payload_digest", header_field("WARC-Type").alias("record_type"),
         F.regexp_extract(header_field("WARC-Refers-To"), r"(-?\d+)>", 1).cast("long").alias("refers_to"))

@@ -13,9 +13,11 @@ import os
 import struct
 import zlib
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,10 +138,11 @@ def _segments(definition: str, end_id: int, cached: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, cache = _tokenizer(definition)
         docs, sizes, parts, held = [], [], [], 0
+        part, numbers = TaskContext.get().partitionId(), count()
 
         def segment():
             ids = np.concatenate(parts)
-            return pa.RecordBatch.from_pydict({"first": [docs[0][0].as_py()], "n_ids": [len(ids)], "doc_ids": [[d.as_py() for x in docs for d in x]],
+            return pa.RecordBatch.from_pydict({"part": [part], "number": [next(numbers)], "n_ids": [len(ids)], "doc_ids": [[d.as_py() for x in docs for d in x]],
                                                "sizes": [np.concatenate(sizes)], "segment": [pack(ids)]}, schema=SCHEMA)
 
         for batch in batches:
@@ -179,7 +182,7 @@ def _segments(definition: str, end_id: int, cached: int = 400_000):
     return run
 
 
-SCHEMA = pa.schema([("first", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("segment", pa.binary())])
+SCHEMA = pa.schema([("part", pa.int64()), ("number", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("segment", pa.binary())])
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 1) -> None:
@@ -187,13 +190,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_i
 
     ``tokenizer``: path of a tokenizer file that drops white space, by default
     word_bpe_49k.json in the folder that TOKENIZER_DIR names. A null text is empty.
+    Rows without doc_id come first, repeated rows follow each other.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
     pieces = F.regexp_extract_all("text", F.lit(PIECES), F.lit(0))
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id").select("doc_id", pieces.alias("pieces"))
-     .mapInArrow(_segments(definition, end_id), "first long, n_ids long, doc_ids array<long>, sizes array<long>, segment binary")
+     .mapInArrow(_segments(definition, end_id), "part long, number long, n_ids long, doc_ids array<long>, sizes array<long>, segment binary")
      .write.parquet(path))
 
 
@@ -211,11 +215,11 @@ def read_tokens(segments: DataFrame) -> DataFrame:
                 ids, ends = unpack(row["segment"]).astype("<u4"), np.cumsum(row["sizes"])
                 begins = ends - row["sizes"]
                 sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(begins.tolist(), ends.tolist())]
-                yield pa.RecordBatch.from_pydict({"first": np.full(len(ends), row["first"]), "doc_id": row["doc_ids"], "begin": begins,
+                yield pa.RecordBatch.from_pydict({"part": np.full(len(ends), row["part"]), "number": np.full(len(ends), row["number"]), "doc_id": row["doc_ids"], "begin": begins,
                                                   "n_tokens": row["sizes"], "ids_crc32": pa.array(sums, pa.int64())})
 
-    before = segments.selectExpr("first", "sum(n_ids) OVER (ORDER BY first) - n_ids AS before")
-    return (segments.mapInArrow(run, "first long, doc_id long, begin long, n_tokens long, ids_crc32 long").join(before, "first")
+    before = segments.selectExpr("part", "number", "sum(n_ids) OVER (ORDER BY part, number) - n_ids AS before")
+    return (segments.mapInArrow(run, "part long, number long, doc_id long, begin long, n_tokens long, ids_crc32 long").join(before, ["part", "number"])
             .select("doc_id", (F.col("before") + F.col("begin")).alias("start"), "n_tokens", "ids_crc32"))
 
 

@@ -82,6 +82,19 @@ def test_similar_documents_match_all_pairs(spark, docs, odd_dir):
         assert {i: (r.class_id, r.n_links) for i, r in found.items()} == {i: (top[i], links[i]) for i in sets}
 
 
+def test_repeated_rows_and_missing_ids(spark):
+    near = [" ".join(f"word{i}" for i in range(60 + k)) for k in range(3)]
+    rows = [(None, near[0]), (1, near[0]), (1, near[0]), (2, near[1]), (3, near[2]), (3, near[2]), (4, None), (4, None)]
+    df = spark.createDataFrame([(i, t, "a", t, t) for i, t in rows], "doc_id long, text string, source string, url string, html string")
+    found = collections.Counter(map(tuple, ngram_join.similar_documents(df).collect()))
+    assert found == {(None, 1, 5): 1, (1, 1, 5): 2, (2, 1, 5): 1, (3, 1, 5): 2, (4, 4, 0): 2}
+    files = sorted(token_archive.archived_tokens(df).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in files] == [i for i, _ in rows]
+    assert all(b.start == a.start + a.n_tokens for a, b in zip(files, files[1:]))
+    assert page_archive.archived_pages(df.where("doc_id > 0").withColumnRenamed("doc_id", "page_id")).count() == 7
+    assert collections.Counter(r.doc_id for r in mixing.mixed_documents(df.where("doc_id < 4")).collect()) == {1: 2, 2: 1, 3: 2}
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)]
     random.Random(1).shuffle(edges)
