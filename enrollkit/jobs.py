@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import (audits, cohorts, crm, graduates, importer, odds, persistence, raw, reconcile,
                     spells, terms)
 from .session import scratch_path
+from .sources.sinks import replace_table, write_single_csv
 from .sources.tables import Tables
 
 
-def clean_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous enrollment spells per extract with the ten-way status."""
-    return spells.clean_spells(Tables(spark, data_dir).enrollment_detail)
+def clean_spells(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Continuous enrollment spells per extract with the ten-way status; ``out_path`` gets them by extract date."""
+    detail = Tables(spark, data_dir).enrollment_detail
+    if out_path is None:
+        return spells.clean_spells(detail)
+    spells.write_clean_spells(detail, out_path)
+    return spark.read.parquet(out_path)
 
 
 def crm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +58,13 @@ def warehouse_spell_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- raw table and audits
 
-def ingest_extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw lines of every extract, one row per line."""
-    return raw.typed_lines(Tables(spark, data_dir).enrollment_detail)
+def ingest_extract_snapshots(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Typed raw lines of every extract, one row per line; ``out_path`` gets them by extract date."""
+    detail = Tables(spark, data_dir).enrollment_detail
+    if out_path is None:
+        return raw.typed_lines(detail)
+    raw.load_snapshots(detail, out_path)
+    return spark.read.parquet(out_path)
 
 
 def latest_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +149,22 @@ def resolve_college(spark: SparkSession, data_dir: str) -> DataFrame:
     return importer.resolve_college(t.enrollment_detail, t.college_list)
 
 
-def missing_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_colleges(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """College codes of the newest extract that the lookup lacks; ``out_path`` gets the list as a CSV file."""
     t = Tables(spark, data_dir)
-    return importer.missing_colleges(t.enrollment_detail, t.college_list)
+    missing = importer.missing_colleges(t.enrollment_detail, t.college_list)
+    if out_path is not None:
+        write_single_csv(missing, out_path, "missing_colleges.csv", ["college_code_branch"])
+    return missing
 
 
-def missing_degree_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_degree_titles(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Degree titles of the newest extract that the lookup lacks; ``out_path`` gets the list as a CSV file."""
     t = Tables(spark, data_dir)
-    return importer.missing_degree_titles(t.enrollment_detail, t.degree_list)
+    missing = importer.missing_degree_titles(t.enrollment_detail, t.degree_list)
+    if out_path is not None:
+        write_single_csv(missing, out_path, "missing_degree_titles.csv", ["degree_title"])
+    return missing
 
 
 def found_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,11 +196,13 @@ def crm_id_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return importer.crm_id_lookup(t.enrollment_detail, t.crm_contacts, t.crm_accounts, t.college_list)
 
 
-def import_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CRM-shaped spells of the newest extract (the write step checks the lookups first)."""
+def import_extract(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """CRM-shaped spells of the newest extract; ``out_path`` gets the import file, once the lookups are complete."""
     t = Tables(spark, data_dir)
-    return importer.import_extract(t.enrollment_detail, t.college_list, t.degree_list,
-                                   t.crm_contacts, t.crm_accounts)
+    tables = t.enrollment_detail, t.college_list, t.degree_list, t.crm_contacts, t.crm_accounts
+    if out_path is not None:
+        importer.write_import(*tables, out_path, RUN_DATE)
+    return importer.import_extract(*tables)
 
 
 # ---------------------------------------------------------------- CRM
@@ -191,7 +210,7 @@ def import_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_AS_OF = "2024-08-20"
 COHORT_CLASSES = (2016, 2019)
 SUBMISSION_MAX_YEAR = 2022
-BACKUP_RUN_DATE = "2024-08-21"
+RUN_DATE = "2024-08-21"
 
 
 def simple_college_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,9 +245,13 @@ def quality_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.quality_warnings(t.crm_enrollments, t.crm_accounts, QUALITY_AS_OF)
 
 
-def fix_currently_enrolled_at(spark: SparkSession, data_dir: str) -> DataFrame:
+def fix_currently_enrolled_at(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Stored college texts that differ from the enrollments; ``out_path`` gets the corrected contacts."""
     t = Tables(spark, data_dir)
-    return crm.fix_currently_enrolled_at(t.crm_contacts, t.crm_enrollments, t.crm_accounts)
+    fixes = crm.fix_currently_enrolled_at(t.crm_contacts, t.crm_enrollments, t.crm_accounts)
+    if out_path is not None:
+        replace_table(crm.apply_currently_enrolled_at(t.crm_contacts, fixes), out_path)
+    return fixes
 
 
 def restrict_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,8 +259,12 @@ def restrict_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.cohort_members(t.crm_contacts, t.crm_enrollments, t.crm_accounts, *COHORT_CLASSES)
 
 
-def export_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crm.export_by_school(Tables(spark, data_dir).crm_contacts)
+def export_by_school(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Every contact with the name of its school's part; ``out_path`` gets one CSV folder per school."""
+    contacts = Tables(spark, data_dir).crm_contacts
+    if out_path is not None:
+        crm.write_by_school(contacts, out_path)
+    return crm.export_by_school(contacts)
 
 
 def crm_backup_snapshot(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -245,7 +272,7 @@ def crm_backup_snapshot(spark: SparkSession, data_dir: str, out_path: str | None
     t = Tables(spark, data_dir)
     path = out_path or scratch_path(spark, "crm_backup")
     return crm.backup_tables({"crm_contacts": t.crm_contacts, "crm_accounts": t.crm_accounts,
-                              "crm_enrollments": t.crm_enrollments}, path, BACKUP_RUN_DATE)
+                              "crm_enrollments": t.crm_enrollments}, path, RUN_DATE)
 
 
 # ---------------------------------------------------------------- graduates
@@ -255,15 +282,23 @@ def graduates_with_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return graduates.graduates_with_info(t.hs_graduates, t.student_history)
 
 
-def degree_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def degree_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One row per student, college and degree title; ``out_path`` gets the table."""
     t = Tables(spark, data_dir)
-    return graduates.degree_table(t.enrollment_detail, t.hs_graduates, t.student_history)
+    degrees = graduates.degree_table(t.enrollment_detail, t.hs_graduates, t.student_history)
+    if out_path is None:
+        return degrees
+    replace_table(degrees, out_path)
+    return spark.read.parquet(out_path)
 
 
-def graduate_submission_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def graduate_submission_file(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Rows of the clearinghouse request file; ``out_path`` gets the file."""
     t = Tables(spark, data_dir)
-    return graduates.submission_file(t.hs_graduates, t.student_history, t.site_history,
-                                     SUBMISSION_MAX_YEAR)
+    tables = t.hs_graduates, t.student_history, t.site_history
+    if out_path is not None:
+        graduates.write_submission_file(*tables, SUBMISSION_MAX_YEAR, out_path, f"graduates_{RUN_DATE}.csv")
+    return graduates.submission_file(*tables, SUBMISSION_MAX_YEAR)
 
 
 # ---------------------------------------------------------------- admission odds
@@ -312,6 +347,10 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return persistence.attainment_panel(t.crm_contacts, t.crm_enrollments, REPORT_AS_OF)
 
 
+def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return persistence.projected_rates(_panel(spark, data_dir), Tables(spark, data_dir).crm_accounts, cohorts.RATED_COLUMNS)
+
+
 def check_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return persistence.check_dates(Tables(spark, data_dir).crm_contacts, REPORT_AS_OF)
 
@@ -356,9 +395,7 @@ def graduation_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = _panel(spark, data_dir)
-    rates = persistence.projected_rates(panel, Tables(spark, data_dir).crm_accounts)
-    return cohorts.cohort_detail(panel, rates)
+    return cohorts.cohort_detail(_rated(spark, data_dir))
 
 
 def short_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,8 +472,8 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, out_path: str | None =
 
 
 def persistence_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort persistence report: overviews, status shares and degree milestones, long form."""
-    return cohorts.persistence_report(_panel(spark, data_dir))
+    """Students per check date, then cohort overviews, status shares, milestones and projected rates, long form."""
+    return cohorts.persistence_report(_panel(spark, data_dir), _rated(spark, data_dir))
 
 
 # ---------------------------------------------------------------- streaming

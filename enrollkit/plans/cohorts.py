@@ -117,29 +117,42 @@ def short_statuses(panel: DataFrame) -> DataFrame:
                         short_status(F.col("status"), F.col("degree_status")).alias("short_status"))
 
 
-def cohort_detail(panel: DataFrame, rates: DataFrame) -> DataFrame:
+# Panel columns that the student detail and the report need beside the rates.
+RATED_COLUMNS = ["hs_class__c", "high_school__c", "semester", "status", "degree_status"]
+
+
+def cohort_detail(rated: DataFrame) -> DataFrame:
     """One row per student: status at the last check of all, first college and its rates, then per semester
-    (non-August checks) the college, projected rate and its change since the previous one.
+    (non-August checks) the college, its type, the projected rate and its change since the previous one.
+
+    ``rated`` holds the projected rates per check with ``RATED_COLUMNS``.
     """
-    j = panel.join(rates.select("contact_id", "check_idx", "college_name", "pgr", "irr"),
-                   ["contact_id", "check_idx"])
     semester = F.month("check_date") != 8
     w = Window.partitionBy("contact_id", semester).orderBy("check_idx")
     change = F.coalesce(F.col("pgr"), F.lit(0.0)) - F.coalesce(F.lag("pgr").over(w), F.lit(0.0))
-    per_term = F.struct("check_idx", "check_date", "semester", "college_name", "pgr", "pgr_change")
-    first = F.struct(F.col("check_idx").alias("k"), "college_name", "pgr", "irr")
+    per_term = F.struct("check_idx", "check_date", "semester", "college_name", "college_type", "pgr", "pgr_change")
+    first = F.struct(F.col("check_idx").alias("k"), "college_name", "college_nces", "college_type", "pgr", "irr")
     latest = F.struct(F.col("check_idx").alias("k"), "status", "degree_status")
-    return (j.withColumn("pgr_change", change).groupBy("contact_id", "hs_class__c", "high_school__c")
+    return (rated.withColumn("pgr_change", change).groupBy("contact_id", "hs_class__c", "high_school__c")
             .agg(F.max(latest).alias("now"), F.min(F.when(semester, first)).alias("first"),
                  F.array_sort(F.collect_list(F.when(semester, per_term))).alias("terms"))
             .select("contact_id", "hs_class__c", "high_school__c",
                     F.col("now.status").alias("current_status"),
                     short_status(F.col("now.status"), F.col("now.degree_status")).alias("current_short_status"),
                     F.col("first.college_name").alias("first_college"),
+                    F.col("first.college_nces").alias("first_college_nces"),
+                    F.col("first.college_type").alias("first_college_type"),
                     F.col("first.pgr").alias("first_pgr"), F.col("first.irr").alias("first_irr"),
                     "terms"))
 
 
+def cohort_rates(rated: DataFrame) -> DataFrame:
+    """Mean projected rates per cohort and non-August check; a student without a rate counts as 0."""
+    mean = lambda c: F.avg(F.coalesce(F.col(c), F.lit(0.0)))
+    return by_cohort(rated.where(F.month("check_date") != 8), ["check_idx", "check_date"],
+                     [F.count(F.lit(1)).alias("students"), mean("pgr").alias("mean_pgr"), mean("irr").alias("mean_irr")])
+
+
 REPORT_KEYS = ["section", "hs_class__c", "high_school__c", "point", "students"]
 
 
@@ -149,10 +162,12 @@ def _long(df: DataFrame, section: str, point: Column, measures: list[str]) -> Da
     return wide.unpivot(REPORT_KEYS, measures, "measure", "share")
 
 
-def persistence_report(panel: DataFrame) -> DataFrame:
+def persistence_report(panel: DataFrame, rated: DataFrame) -> DataFrame:
     """The cohort report as one long table: section, cohort, point, head count, measure, share.
 
-    Sections: ``overview`` (in college or graduated, any and four-year view, by
+    Sections: ``student`` (one row per student and check date, with contact_id, status and
+    degree_status, which other sections leave null, and the projected graduation rate),
+    ``projected`` (mean projected rates by non-August check), ``overview`` (in college or graduated, any and four-year view, by
     non-August check), ``status`` (eleven status shares by check date) and
     ``milestone`` (eleven degree shares three to six-plus years out).
     """
@@ -161,11 +176,17 @@ def persistence_report(panel: DataFrame) -> DataFrame:
                  ["in_college_or_graduated", "in_4yr_or_graduated"])
     status = _long(cohort_status(panel), "status", F.col("check_date").cast("string"), share_names)
     miles = _long(graduation_milestones(panel), "milestone", F.col("years_out"), share_names)
-    return over.unionByName(status).unionByName(miles)
+    rates = _long(cohort_rates(rated), "projected", F.col("check_date").cast("string"), ["mean_pgr", "mean_irr"])
+    students = rated.select(
+        F.lit("student").alias("section"), "hs_class__c", "high_school__c", F.col("check_date").cast("string").alias("point"),
+        F.lit(1).cast("long").alias("students"), F.lit("pgr").alias("measure"), F.col("pgr").alias("share"),
+        "contact_id", "status", "degree_status")
+    cohorts = over.unionByName(status).unionByName(miles).unionByName(rates)
+    return students.unionByName(cohorts, allowMissingColumns=True)
 
 
-def write_persistence_report(panel: DataFrame, path: str) -> None:
+def write_persistence_report(panel: DataFrame, rated: DataFrame, path: str) -> None:
     """Write the report with one folder per class year, rows sorted inside each."""
     from ..sources.sinks import write_split
-    write_split(persistence_report(panel), path, "hs_class__c",
-                ["section", "high_school__c", "point", "measure"])
+    write_split(persistence_report(panel, rated), path, "hs_class__c",
+                ["section", "high_school__c", "point", "measure", "contact_id"])

@@ -208,8 +208,8 @@ def persistence_streak(panel: DataFrame) -> DataFrame:
                          _semester_through(F.coalesce(F.col("first_ba"), F.lit(-1))).alias("ba_semester"))
 
 
-def projected_rates(panel: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Projected graduation (PGR) and first-year retention (IRR) rates per check.
+def projected_rates(panel: DataFrame, accounts: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Projected graduation (PGR) and first-year retention (IRR) rates per check, with the panel columns ``keep``.
 
     A rate of 0 counts as unknown, as in the CRM. At a college that already
     granted the top degree both rates are 1. Subgroup students use the
@@ -245,7 +245,7 @@ def projected_rates(panel: DataFrame, accounts: DataFrame) -> DataFrame:
            .when(~F.coalesce(counted, F.lit(False)), F.lit(0.0))
            .when(F.col("is_aah"), sub_irr).otherwise(F.col("retention")))
     return j.select(
-        "contact_id", "check_idx", "check_date", "college",
+        "contact_id", "check_idx", "check_date", *(keep or []), "college",
         F.when(~graduated_here, F.col("college_name")).alias("college_name"),
         F.when(~graduated_here, F.col("college_nces")).alias("college_nces"),
         F.when(graduated_here, F.lit("Grad")).when(F.col("college").isNotNull(), F.col("college_type"))

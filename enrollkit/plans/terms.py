@@ -59,7 +59,7 @@ NO_DETAIL = "Enrolled (No Detail)"
 
 
 def distinct_spells(detail: DataFrame) -> DataFrame:
-    """Clean spells of every extract, deduplicated across extracts (a snapshot union)."""
+    """Clean spells of every extract, deduplicated across extracts (as_of: the last that has it)."""
     from .spells import merged_spells
     s = merged_spells(detail)
     # One shuffle on the term's student key serves the dedupe, the rollup,
@@ -67,9 +67,11 @@ def distinct_spells(detail: DataFrame) -> DataFrame:
     return (s.select(drop_trailing_underscore("your_unique_identifier").alias("student_id"),
                      "college_code_branch", F.col("college_name"), "_2_year_4_year", "public_private",
                      F.col("start_date").alias("begin"), F.col("end_date").alias("end"),
-                     "status", F.col("last_island_latest.major").alias("major"))
+                     "status", F.col("last_island_latest.major").alias("major"), "as_of")
             .repartition("student_id")
-            .distinct())
+            .groupBy("student_id", "college_code_branch", "college_name", "_2_year_4_year", "public_private",
+                     "begin", "end", "status", "major")
+            .agg(F.max("as_of").alias("as_of")))
 
 
 def term_rollup(pieces: DataFrame) -> DataFrame:
@@ -80,7 +82,8 @@ def term_rollup(pieces: DataFrame) -> DataFrame:
                  F.max("college_name").alias("college_name"),
                  F.max("_2_year_4_year").alias("_2_year_4_year"),
                  F.max("public_private").alias("public_private"),
-                 F.max("status").alias("status"), F.max("major").alias("major")))
+                 F.max("status").alias("status"), F.max("major").alias("major"),
+                 F.max("as_of").alias("as_of")))
 
 
 def final_term_status(terms: DataFrame) -> DataFrame:
@@ -103,11 +106,14 @@ def term_enrollments(detail: DataFrame, graduates: DataFrame, history: DataFrame
     from .graduates import graduates_with_info
     pieces = split_records(distinct_spells(detail))
     terms = final_term_status(term_rollup(pieces))
-    latest = F.max(F.struct("graduation_date", "graduation_year", "site_short_name", "gender",
-                            "federal_race"))
+    latest = F.max(F.struct("graduation_date", "graduation_year", "site_short_name", "gender", "federal_race",
+                            "site_id", "first_name", "last_name", "is_sed", "is_ell", "has_iep"))
     info = (graduates_with_info(graduates, history)
             .groupBy(F.col("student_id").cast("string").alias("student_id")).agg(latest.alias("g"))
             .select("student_id", F.col("g.graduation_year").alias("graduation_year"),
                     F.col("g.site_short_name").alias("site_short_name"),
-                    F.col("g.gender").alias("gender"), F.col("g.federal_race").alias("federal_race")))
+                    F.col("g.gender").alias("gender"), F.col("g.federal_race").alias("federal_race"),
+                    F.col("g.site_id").alias("site_id"), F.col("g.first_name").alias("first_name"),
+                    F.col("g.last_name").alias("last_name"), F.col("g.is_sed").alias("was_sed"),
+                    F.col("g.is_ell").alias("was_ell"), F.col("g.has_iep").alias("had_iep")))
     return terms.join(info, "student_id", "left")

@@ -78,7 +78,8 @@ def test_current_status_is_that_of_the_last_check_even_in_august(spark):
     panel = spark.createDataFrame([("c", 2019, "H", i, d, "F19", s, None) for i, d, s in checks],
                                   "contact_id string, hs_class__c int, high_school__c string, check_idx int, check_date date, "
                                   "semester string, status string, degree_status string")
-    rates = spark.createDataFrame([("c", 0, "X", 0.5, 0.6), ("c", 1, None, None, None)],
-                                  "contact_id string, check_idx int, college_name string, pgr double, irr double")
-    row = cohorts.cohort_detail(panel, rates).first()
+    rates = spark.createDataFrame([(0, "X", "12", "4 yr", 0.5, 0.6), (1, None, None, None, None, None)],
+                                  "check_idx int, college_name string, college_nces string, college_type string, pgr double, irr double")
+    row = cohorts.cohort_detail(panel.join(rates, "check_idx")).first()
+    assert row["first_college_type"] == row["terms"][0]["college_type"] == "4 yr"
     assert row["current_status"] == "Not enrolled" and len(row["terms"]) == 1 and row["first_college"] == "X"

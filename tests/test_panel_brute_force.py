@@ -166,7 +166,11 @@ def test_report_sections_are_consistent(panel):
 
     from pyspark.sql import functions as F
     spark_panel, _, _ = panel
-    report = cohorts.persistence_report(spark_panel)
+    rated = spark_panel.withColumns({"pgr": F.lit(0.5), "irr": F.lit(None).cast("double")})
+    report = cohorts.persistence_report(spark_panel, rated)
+    assert report.where("section = 'student'").select("contact_id", "point").distinct().count() == spark_panel.count()
+    means = report.where("section = 'projected'").select("measure", "share").distinct().collect()
+    assert sorted(map(tuple, means)) == [("mean_irr", 0.0), ("mean_pgr", 0.5)]
     status = report.where(F.col("section") == "status")
     # the shares of the ranked statuses and "no attainment" cover every student
     parts = ["grad_4yr", "grad_2yr", "enrolled_4yr", "enrolled_2yr", "enrolled_trade",
@@ -175,5 +179,5 @@ def test_report_sections_are_consistent(panel):
             .groupBy("hs_class__c", "high_school__c", "point").agg(F.sum("share").alias("s")))
     assert sums.where(F.abs(F.col("s") - 1.0) > 1e-9).count() == 0
     folder = tempfile.mkdtemp(prefix="report-")
-    cohorts.write_persistence_report(spark_panel, folder)
+    cohorts.write_persistence_report(spark_panel, rated, folder)
     assert spark_panel.sparkSession.read.option("header", True).csv(folder).count() == report.count()

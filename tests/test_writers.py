@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from enrollkit import jobs
 from enrollkit.plans import crm, graduates, importer, raw, spells
 from enrollkit.sources.tables import Tables
 
@@ -66,3 +67,22 @@ def test_submission_file_and_contact_fix(spark, small_dir):
     assert fixed.count() == t.crm_contacts.count()
     again = crm.fix_currently_enrolled_at(fixed, t.crm_enrollments, t.crm_accounts)
     assert again.where(F.col("change_status") == "CHANGE").count() == 0
+
+
+def test_jobs_write_where_they_are_told(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="jobs-")
+    for job in (jobs.ingest_extract_snapshots, jobs.degree_table):
+        assert job(spark, small_dir, os.path.join(base, job.__name__)).count() == job(spark, small_dir).count()
+    for job, name in ((jobs.missing_colleges, "missing_colleges.csv"), (jobs.missing_degree_titles, "missing_degree_titles.csv"),
+                      (jobs.graduate_submission_file, "graduates_2024-08-21.csv"), (jobs.export_by_school, "")):
+        rows = job(spark, small_dir, os.path.join(base, job.__name__)).count()
+        assert spark.read.option("header", True).csv(os.path.join(base, job.__name__, name)).count() == rows
+    jobs.fix_currently_enrolled_at(spark, small_dir, os.path.join(base, "contacts"))
+    assert spark.read.parquet(os.path.join(base, "contacts")).count() == Tables(spark, small_dir).crm_contacts.count()
+
+
+def test_terms_carry_extract_date_and_student_record(spark, small_dir):
+    terms = jobs.term_enrollments(spark, small_dir).cache()
+    assert terms.where("as_of IS NULL").count() == 0 and terms.groupBy("student_id", "label").count().where("count > 1").count() == 0
+    known = terms.where("graduation_year IS NOT NULL")
+    assert known.where("last_name IS NOT NULL AND was_sed IS NOT NULL AND site_id IS NOT NULL").count() > 0.9 * known.count() > 0
