@@ -9,7 +9,7 @@ is ever gathered into one task, so a group holding every row is fine.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import StorageLevel
@@ -28,7 +28,12 @@ class _State:
     done: bool = False
     finite: bool = True
     iterations: int = 0
-    history: list = field(default_factory=list)
+    flat: int = 0
+
+
+#: Steps in a row that move the coefficients but no longer raise the likelihood, after which
+#: it has no finite maximum: towards a finite one, such steps shrink at once.
+FLAT_STEPS = 4
 
 
 def _sums(data: DataFrame, coefs: DataFrame, group: str, n_groups: int) -> dict:
@@ -39,7 +44,6 @@ def _sums(data: DataFrame, coefs: DataFrame, group: str, n_groups: int) -> dict:
     r = n * (F.col("y") - p)
     # log-likelihood written with log1p(exp(-|eta|)) so it never overflows
     ll = n * (F.col("y") * eta - (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))))
-    # the coefficient table has one row per group still being fitted
     # one coefficient row per group still being fitted
     joined = data.join(small_side(coefs, n_groups), group)
     agg = joined.groupBy(group).agg(
@@ -54,7 +58,7 @@ def _sums(data: DataFrame, coefs: DataFrame, group: str, n_groups: int) -> dict:
     return {r[group]: r for r in agg.collect()}
 
 
-def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
+def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 200,
                           tol: float = 1e-6, max_coef: float = 1e6) -> DataFrame:
     """Unpenalised logistic fit of ``y`` on ``x1`` and ``x2`` for every ``group``.
 
@@ -65,8 +69,9 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
     score, loss, iterations, finite``. Newton steps converge quadratically, so
     once a step is below ``tol`` (relative) the coefficients after it are
     accurate to about ``tol`` squared. A group whose likelihood has no finite
-    maximum (separable outcomes, one outcome only, a flat feature) never
-    converges or grows without bound and is reported with ``finite = false``.
+    maximum (separable outcomes, one outcome only, a flat feature) is reported
+    with ``finite = false``. Raises ``ArithmeticError`` if any other group has
+    not converged after ``max_iter`` evaluations.
     """
     spark = data.sparkSession
     parts = spark.sparkContext.defaultParallelism
@@ -80,7 +85,6 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
         m = min(max(r["m"], 1e-6), 1 - 1e-6)
         states[r[group]] = _State(beta=np.array([math.log(m / (1 - m)), 0.0, 0.0]))
     schema = f"`{group}` string, b0 double, b1 double, b2 double"
-    last = {}
     for _ in range(max_iter):
         active = [g for g, s in states.items() if not s.done]
         if not active:
@@ -102,7 +106,8 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
                 if s.step < 1e-8:
                     s.done, s.finite = True, False
                 continue
-            last[g] = row
+            gain = ll - s.prev_ll
+            s.flat = s.flat + 1 if gain <= 1e-9 + 1e-12 * abs(ll) else 0
             grad = np.array([row["g0"], row["g1"], row["g2"]])
             hess = np.array([[row["h00"], row["h01"], row["h02"]],
                              [row["h01"], row["h11"], row["h12"]],
@@ -121,10 +126,13 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
                 s.done, s.finite = True, False
             elif np.max(np.abs(delta)) <= tol * max(1.0, float(np.max(np.abs(s.beta)))):
                 s.done = True
+            elif s.flat >= FLAT_STEPS:
+                s.done, s.finite = True, False
     final = [g for g, s in states.items() if s.done and s.finite]
     unconverged = [g for g, s in states.items() if not s.done]
-    for g in unconverged:
-        states[g].finite = False
+    if unconverged:
+        data.unpersist()
+        raise ArithmeticError(f"no convergence after {max_iter} steps: {unconverged}")
     rows = []
     if final:
         coefs = spark.createDataFrame([(g, *map(float, states[g].beta)) for g in final], schema)
@@ -135,7 +143,7 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 60,
             rows.append((g, *map(float, states[g].beta), int(n), float(r["hits"]) / n, -r["ll"] / n,
                          states[g].iterations, True))
     for g, s in states.items():
-        if not (s.done and s.finite):
+        if not s.finite:
             rows.append((g, None, None, None, None, None, None, s.iterations, False))
     data.unpersist()
     out_schema = (f"`{group}` string, intercept double, coef1 double, coef2 double, rows bigint, "

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.broadcast import small_side
 from ..operators.logistic import fit_logistic_by_group
 
-ALL_ROWS = "*"
 BASELINES = {"none": None, "act25": "act25", "act50": "act50"}
 
 # Commas outside double quotes separate the fields of a case line.
@@ -42,37 +40,25 @@ def read_cases(lines: DataFrame) -> DataFrame:
                     F.col("c.conditions").alias("conditions")))
 
 
-def case_slices(results: DataFrame, cases: DataFrame, key: str = "application_id") -> DataFrame:
-    """(case_name, key) for every row that meets all conditions of a case.
-
-    Rows are unpivoted to (column, text) pairs and equi-joined with the
-    conditions; a row is in a case when it meets as many conditions as the
-    case has. A case without conditions gets one pseudo condition that every
-    row meets. The condition table comes from the hand-written case file and
-    is broadcast after a size check, so the pseudo key that every row shares
-    causes no skewed shuffle.
+def cases_met(results: DataFrame, cases: DataFrame) -> Column:
+    """The names of all cases whose conditions a row of ``results`` meets, as an array.
+
+    The cases come from a hand-written file, so each becomes one predicate and
+    a single scan decides all of them, without a join or shuffle.
     """
-    conds = (cases.select("case_name", F.greatest(F.size("conditions"), F.lit(1)).alias("n_cond"),
-                          F.when(F.size("conditions") > 0, F.col("conditions"))
-                          .otherwise(F.array(F.struct(F.lit(ALL_ROWS).alias("column"),
-                                                      F.lit(ALL_ROWS).alias("value"))))
-                          .alias("conditions"))
-             .select("case_name", "n_cond", F.explode("conditions").alias("c"))
-             .select("case_name", "n_cond", F.col("c.column").alias("column"),
-                     F.col("c.value").alias("value")))
-    # Only columns that some condition names are unpivoted; the names come
-    # from the case file, so at most one per column of the table.
-    named = {r[0] for r in conds.select("column").distinct().collect()}
-    cells = [F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("value"))
-             for c in results.columns if c in named]
-    cells.append(F.struct(F.lit(ALL_ROWS).alias("column"), F.lit(ALL_ROWS).alias("value")))
-    long = (results.select(F.col(key), F.explode(F.array(*cells)).alias("c"))
-            .select(key, F.col("c.column").alias("column"), F.col("c.value").alias("value"))
-            .where(F.col("value").isNotNull()))
-    met = long.join(small_side(conds), ["column", "value"])
-    return (met.groupBy("case_name", key)
-            .agg(F.count(F.lit(1)).alias("met"), F.first("n_cond").alias("n_cond"))
-            .where(F.col("met") == F.col("n_cond")).select("case_name", key))
+    named = []
+    for case in cases.select("case_name", "conditions").collect():
+        met = F.lit(True)
+        for column, value in case["conditions"]:
+            known = column in results.columns
+            met &= F.col(f"`{column}`").cast("string") == F.lit(value) if known else F.lit(False)
+        named.append(F.when(met, F.lit(case["case_name"])))
+    return F.array_compact(F.array(*named).cast("array<string>"))
+
+
+def case_slices(results: DataFrame, cases: DataFrame, key: str = "application_id") -> DataFrame:
+    """(case_name, key) for every row that meets all conditions of a case."""
+    return results.select(F.explode(cases_met(results, cases)).alias("case_name"), key)
 
 
 def odds_features(results: DataFrame) -> DataFrame:
@@ -88,23 +74,23 @@ def odds_features(results: DataFrame) -> DataFrame:
     return out
 
 
-ODDS_COLUMNS = ["case_name", "n", "gpa_coef", "act_coef", "intercept", "score", "loss"]
-
-
-def admission_odds(results: DataFrame, case_lines: DataFrame, baseline: str = "none") -> DataFrame:
+def case_models(results: DataFrame, cases: DataFrame, baseline: str = "none") -> DataFrame:
     """One logistic model per case: P(admit) from GPA and (relative) ACT."""
-    slices = case_slices(results, read_cases(case_lines))
-    counts = slices.groupBy("case_name").agg(F.count(F.lit(1)).alias("n"))
-    feats = odds_features(results).where(F.col("baseline") == baseline)
-    usable = (slices.join(feats, "application_id")
-              .where(F.col("x1").isNotNull() & F.col("x2").isNotNull() & F.col("y").isNotNull())
-              .select("case_name", "x1", "x2", "y"))
-    fits = fit_logistic_by_group(usable, "case_name")
+    base = BASELINES[baseline]
+    x2 = F.col("act") if base is None else F.col("act") - F.col(base)
+    members = results.select(F.explode(cases_met(results, cases)).alias("case_name"),
+                             F.col("gpa").alias("x1"), x2.alias("x2"), "y")
+    counts = members.groupBy("case_name").agg(F.count(F.lit(1)).alias("n"))
+    fits = fit_logistic_by_group(members.dropna(), "case_name")
     fitted = fits.where(F.col("finite") & (F.col("rows") >= 2))
-    out = counts.join(fitted, "case_name").select(
+    return counts.join(fitted, "case_name").select(
         "case_name", "n", F.col("coef1").alias("gpa_coef"), F.col("coef2").alias("act_coef"),
         "intercept", "score", "loss")
-    return out
+
+
+def admission_odds(results: DataFrame, case_lines: DataFrame, baseline: str = "none") -> DataFrame:
+    """The models of all cases in a case file."""
+    return case_models(results, read_cases(case_lines), baseline)
 
 
 def predict_admission(results: DataFrame, case_lines: DataFrame,
@@ -114,12 +100,12 @@ def predict_admission(results: DataFrame, case_lines: DataFrame,
     The case without conditions is fitted; with several, ``case_name`` is
     preferred. The fitted model is three numbers, applied as literals.
     """
-    unconditioned = [r["case_name"] for r in
-                     read_cases(case_lines).where(F.size("conditions") == 0).select("case_name").collect()]
+    cases = read_cases(case_lines).where(F.size("conditions") == 0)
+    unconditioned = [r["case_name"] for r in cases.select("case_name").collect()]
     if not unconditioned:
         raise ValueError("the case file has no case without conditions")
     chosen = case_name if case_name in unconditioned else sorted(unconditioned)[0]
-    model = admission_odds(results, case_lines).where(F.col("case_name") == chosen).first()
+    model = case_models(results, cases.where(F.col("case_name") == chosen)).first()
     if model is None:
         raise ValueError(f"case {chosen!r} has no finite model")
     eta = (F.lit(model["intercept"]) + F.lit(model["gpa_coef"]) * F.col("gpa")

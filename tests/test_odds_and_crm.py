@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from enrollkit import jobs
 from enrollkit.operators.logistic import fit_logistic_by_group
 from enrollkit.operators.rowid import dense_row_index
-from enrollkit.plans import crm, persistence
+from enrollkit.plans import crm, odds, persistence
 
 
 def test_logistic_matches_numpy(spark):
@@ -33,6 +33,22 @@ def test_logistic_matches_numpy(spark):
     assert not out["sep"]["finite"]
 
 
+def test_unfinished_fit_is_an_error(spark):
+    rows = [("a", float(i % 7), float(i % 5), float(i % 3 == 0)) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, x1 double, x2 double, y double")
+    with pytest.raises(ArithmeticError):
+        fit_logistic_by_group(df, "g", max_iter=1).collect()
+    assert fit_logistic_by_group(df, "g").first()["finite"]
+
+
+def test_case_conditions(spark):
+    results = spark.createDataFrame([(1, "A", 3.0), (2, None, 3.0), (3, "B", None)], "application_id long, school string, gpa double")
+    lines = spark.createDataFrame(
+        [(1, "everyone"), (2, "a,school,A"), (3, "both,school,A,gpa,3.0"), (4, "unknown column,x,1")], "line_no int, line string")
+    got = sorted(tuple(r) for r in odds.case_slices(results, odds.read_cases(lines)).collect())
+    assert got == [("a", 1), ("both", 1), ("everyone", 1), ("everyone", 2), ("everyone", 3)]
+
+
 def test_odds_cases_and_slices(spark, small_dir):
     cases = {r["case_name"]: r for r in jobs.read_odds_cases(spark, small_dir).collect()}
     assert "Hispanic, Roselan" in cases
