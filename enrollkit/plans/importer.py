@@ -301,12 +301,14 @@ def _fold_departures(spells: DataFrame, gap: int) -> DataFrame:
             F.when(x["start_date"] > acc["a"], x["end_date"]).otherwise(acc["a"]).alias("a"),
             F.concat(acc["list"], F.array(
                 F.when(x["start_date"] > acc["a"], x["end_date"]).otherwise(acc["a"]))).alias("list")))
-    walked = per_student.select("student_id", "s", anchors["list"].alias("anchors"))
-    exploded = walked.select("student_id", F.posexplode("s").alias("i", "x"), "s", "anchors")
-    nxt = F.try_element_at("s", F.col("i") + 2)
-    anchor = F.element_at("anchors", F.col("i") + 1)
+    # Each spell carries its anchor and the next start, so that nothing but the spell is repeated.
+    walked = per_student.select(
+        "student_id", "s", anchors["list"].alias("anchor"),
+        F.slice(F.transform("s", lambda x: x["start_date"]), F.lit(2), F.size("s")).alias("next"))
+    exploded = (walked.select("student_id", F.explode(F.arrays_zip("s", "anchor", "next")).alias("z"))
+                .select("student_id", F.col("z.s").alias("x"), "z.anchor", "z.next"))
     end = F.col("x.end_date")
-    withdrew = (nxt.isNull() | (F.datediff(nxt["start_date"], end) > gap)) & (end >= anchor)
+    withdrew = (F.col("next").isNull() | (F.datediff("next", end) > gap)) & (end >= F.col("anchor"))
     status = F.when(F.col("x.status") == "T/W",
                     F.when(withdrew, "Withdrew").otherwise("Transferred out")).otherwise(F.col("x.status"))
     return exploded.select("student_id", *[F.col(f"x.{c}").alias(c) for c in key + rest

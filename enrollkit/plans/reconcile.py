@@ -149,19 +149,44 @@ def greedy_match(pairs: DataFrame, block_limit: int = BLOCK_LIMIT) -> DataFrame:
 
 
 def _dominance_rounds(pairs: DataFrame) -> DataFrame:
-    """Greedy assignment by rounds: accept every pair that comes first both among the
-    remaining pairs of its incoming row and among those of its CRM row, drop the rows
-    it uses, repeat. With a strict order on pairs this is exactly the greedy result.
+    """Greedy assignment by rounds, the rows it uses being dropped after each.
+
+    A round accepts every pair that comes first both among the remaining pairs of its
+    incoming row and among those of its CRM row. With a strict order on pairs this is
+    exactly the greedy result. Where rows on both sides all pair with each other under
+    their best rule (many alike spells of one student), greedy takes the latest with the
+    latest, the next with the next and so on: those are numbered and accepted at once.
     """
-    order = [F.col("rule").asc(), F.col("in_rank").desc(), F.col("db_id").desc()]
-    remaining = pairs.select("student__c", "college__c", "rule", "in_rank", "in_row", "db_id")
+    block = ["student__c", "college__c"]
+    latest = [F.desc("in_rank"), F.desc("in_row")]
+    remaining = pairs.select(*block, "rule", "in_rank", "in_row", "db_id")
     taken = None
     while not remaining.isEmpty():
-        ranked = (remaining
-                  .withColumn("_by_in", F.row_number().over(Window.partitionBy("in_row").orderBy(*order)))
-                  .withColumn("_by_db", F.row_number().over(Window.partitionBy("db_id").orderBy(*order))))
-        won = (ranked.where((F.col("_by_in") == 1) & (F.col("_by_db") == 1))
-               .select("student__c", "college__c", "rule", "in_row", "db_id").checkpoint(eager=True))
+        # The best rule of each incoming row, with a digest of its partners and the last of them.
+        wants = (remaining.groupBy(*block, "in_row", "in_rank", "rule")
+                 .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("db_id")).alias("partners"),
+                      F.max("db_id").alias("last"))
+                 .groupBy(*block, "in_row", "in_rank")
+                 .agg(F.min(F.struct("rule", "n", "partners", "last")).alias("want")))
+        wanted = remaining.select("rule", "in_rank", "in_row", "db_id").join(wants.select("in_row", "want"), "in_row")
+        best = (wanted.groupBy("db_id", "rule")
+                .agg(F.min("want").alias("low"), F.max("want").alias("high"),
+                     F.max(F.struct("in_rank", "in_row")).alias("first"))
+                .groupBy("db_id").agg(F.min(F.struct("rule", "low", "high", "first")).alias("b")))
+        alike = (F.col("b.low") == F.col("b.high")) & (F.col("b.low.rule") == F.col("b.rule"))
+        offers = best.select("db_id", F.when(alike, F.col("b.low")).alias("shared"), F.col("b.first.in_row").alias("first"))
+        whole = (wanted.where(F.col("rule") == F.col("want.rule")).join(offers, "db_id")
+                 .groupBy("in_row").agg(F.bool_and(F.col("want").eqNullSafe(F.col("shared"))).alias("whole")))
+        sides = wants.join(whole, "in_row")
+        spells = sides.where("whole").withColumn("k", F.row_number().over(Window.partitionBy("want").orderBy(*latest)))
+        records = offers.where(F.col("shared").isNotNull()).select(
+            "db_id", F.col("shared").alias("want"),
+            F.row_number().over(Window.partitionBy("shared").orderBy(F.desc("db_id"))).alias("k"))
+        columns = [*block, F.col("want.rule").alias("rule"), "in_row", "db_id"]
+        mutual = sides.where("not whole").join(
+            offers, (F.col("want.last") == F.col("db_id")) & (F.col("first") == F.col("in_row")))
+        won = (spells.join(records, ["want", "k"]).select(*columns)
+               .unionByName(mutual.select(*columns)).checkpoint(eager=True))
         taken = won if taken is None else taken.unionByName(won)
         remaining = (remaining.join(won.select("in_row"), "in_row", "left_anti")
                      .join(won.select("db_id"), "db_id", "left_anti").checkpoint(eager=True))

@@ -153,6 +153,20 @@ def test_rounds_on_one_large_block(spark):
     assert got == sorted(_greedy_model(pairs))
 
 
+def test_alike_rows_of_a_large_block_match_at_once(spark, monkeypatch):
+    pairs = [{"student__c": "c1", "college__c": "a1", "in_row": f"i{i}", "in_rank": i, "db_id": f"d{j:03d}",
+              "rule": 14 if i % 2 == j % 2 else 17} for i in range(1, 121) for j in range(90)]
+    df = spark.createDataFrame(pairs, "student__c string, college__c string, in_row string, in_rank int, "
+                                      "db_id string, rule int")
+    checkpoints = []
+    write = type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda self, eager=True: checkpoints.append(1) or write(self, eager))
+    got = sorted(tuple(r) for r in reconcile.greedy_match(df, block_limit=0)
+                 .select("rule", "in_row", "db_id").collect())
+    assert got == sorted(_greedy_model(pairs))
+    assert len(checkpoints) <= 4
+
+
 def test_apply_changes_and_intensity(spark, small_dir):
     from pyspark.sql import functions as F
     r = jobs._reconcile(spark, small_dir)
