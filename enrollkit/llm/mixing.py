@@ -3,7 +3,8 @@
 A document may belong to several sources. Documents with the same memberships form
 one pattern; a flow routes the patterns' words to the sources' quotas. Taking a
 pattern's words again costs more each time, so repeats are spread before they pile
-up. Documents are then picked by a seeded order until each pattern's share is met.
+up. Documents are then picked along a seeded order, without those larger than what is
+missing, until each pattern's share is met.
 """
 
 from __future__ import annotations
@@ -17,10 +18,9 @@ from pyspark.sql import functions as F
 from enrollkit.llm.shared import stored
 
 WEIGHTS = (5, 2, 1)
-#: The seeded order is cut into so many steps, of which at most one is not taken whole.
-STEPS = 1 << 16
-#: Documents of each pattern and size class that may fill what whole steps leave open.
-FILLERS = 16
+#: Places of the seeded order, and the steps in which their words are first added up.
+PLACES = 1 << 48
+STEP = "shiftright(at, 35)"
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = WEIGHTS, most: int = 3) -> dict[str | None, float]:
@@ -100,53 +100,50 @@ def route(patterns: dict[tuple, int], quotas: dict[str | None, int], most: int =
     return taken
 
 
-def pick(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """``sized`` (doc_id, pattern, size, at) with ``copies``, following ``plan`` (pattern, whole, rest).
+def cuts(sized: DataFrame, rest: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
+    """The stretches (after, until, limit) of the seeded order that give each pattern its ``rest`` of words.
 
-    Each document is taken ``whole`` times; once more if it lies before the step of
-    the seeded order in which the pattern's ``rest`` is reached. What is then
-    missing is filled with documents from behind that step, a few of each size class,
-    large ones first. A pattern so misses its share by few words.
+    ``sized`` has (pattern, size, at). A document is taken if it lies between the ends
+    of a stretch and has at most ``limit`` words. A stretch ends at the first document
+    that no longer fits. The next begins behind it, for documents no larger than what
+    is missing, until none is left: a pattern misses its rest by less than the smallest
+    document behind its last stretch. The driver gets one row per pattern and stretch.
     """
-    step = F.col("at")
-    steps = sized.groupBy("pattern", "at").agg(F.sum("size").alias("words"))
-    before = (
-        steps.selectExpr("pattern", "at", "words", "sum(words) OVER (PARTITION BY pattern ORDER BY at) AS upto")
-        .join(F.broadcast(plan), "pattern").where("upto <= rest")
-        .groupBy("pattern").agg(F.max("at").alias("till"), F.max("upto").alias("got")))
-    cut = stored(plan.join(before, "pattern", "left").select(
-        "pattern", "whole", F.coalesce("till", F.lit(-1)).alias("till"),
-        (F.col("rest") - F.coalesce("got", F.lit(0))).alias("missing")), "mixture-cuts")
-    placed = sized.join(cut, "pattern")
-    size_class = F.floor(F.log2(F.col("size"))).alias("class")
-    fill = (
-        placed.where((step > F.col("till")) & (F.col("size") > 0) & (F.col("size") <= F.col("missing")))
-        .groupBy("pattern", "missing", size_class, F.pmod("at", F.lit(FILLERS))).agg(F.min(F.struct("at", "doc_id", "size")).alias("d"))
-        .groupBy("pattern", "missing").agg(F.reverse(F.array_sort(F.collect_list(F.struct("d.size", "d.doc_id")))).alias("ds"))
-        .select(F.explode(F.aggregate(
-            "ds", F.struct(F.col("missing").alias("left"), F.array().cast("array<bigint>").alias("ids")),
-            lambda a, d: F.when(d["size"] <= a["left"], F.struct(
-                (a["left"] - d["size"]).alias("left"), F.array_append(a["ids"], d["doc_id"]).alias("ids"))).otherwise(a),
-            lambda a: a["ids"])).alias("doc_id"), F.lit(1).alias("more")).distinct())
-    return placed.join(fill, "doc_id", "left").select(
-        "doc_id", "pattern", "size",
-        (F.col("whole") + (step <= F.col("till")).cast("int") + F.coalesce("more", F.lit(0))).alias("copies"))
+    spark, out = sized.sparkSession, {p: [] for p in rest}
+    unmet = {p: (-1, n) for p, n in rest.items() if n}
+    while unmet:
+        state = spark.createDataFrame([(p, *x) for p, x in unmet.items()], "pattern string, after long, missing long")
+        fits = sized.join(F.broadcast(state), "pattern").where("at > after AND size > 0 AND size <= missing").withColumn("step", F.expr(STEP))
+        ends = (fits.groupBy("pattern", "missing", "step").agg(F.sum("size").alias("words"))
+                .selectExpr("*", "sum(words) OVER (PARTITION BY pattern ORDER BY step) AS upto")
+                .groupBy("pattern").agg(F.max("upto").alias("all"), F.min(F.when(
+                    F.col("upto") > F.col("missing"), F.struct("step", (F.col("upto") - F.col("words")).alias("before")))).alias("end"))).collect()
+        over = [(r["pattern"], *r["end"]) for r in ends if r["end"]]
+        exact = {} if not over else {r["pattern"]: r["end"] for r in (
+            fits.join(F.broadcast(spark.createDataFrame(over, "pattern string, step long, before long")), ["pattern", "step"])
+            .groupBy("pattern", "missing", "before", "at").agg(F.sum("size").alias("words"))
+            .selectExpr("*", "before + sum(words) OVER (PARTITION BY pattern ORDER BY at) AS upto").where("upto > missing")
+            .groupBy("pattern").agg(F.min(F.struct("at", (F.col("upto") - F.col("words")).alias("got"))).alias("end"))).collect()}
+        for r in ends:
+            after, missing = unmet[r["pattern"]]
+            until, got = exact.get(r["pattern"], (PLACES, r["all"]))
+            out[r["pattern"]].append((after, until, missing))
+            unmet[r["pattern"]] = (until, missing - got)
+        found = {r["pattern"] for r in ends}
+        unmet = {p: x for p, x in unmet.items() if p in found and x[0] < PLACES and x[1]}
+    return out
 
 
-def mixed(docs: DataFrame, sources: Column, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, most: int = 3) -> DataFrame:
-    """(doc_id, size, source_size, target, copies) for every row of ``docs`` (doc_id, text).
+def placed(sources: Column, seed: int) -> dict[str, Column]:
+    """Pattern, words and place in the seeded order of a document; one without doc_id is placed by its text."""
+    return {
+        "pattern": F.to_json(F.array_sort(F.array_distinct(sources))),
+        "size": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long"),
+        "at": F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text"), F.lit(seed)), 16)}
 
-    ``sources`` is the array of sources that a document belongs to (null is a source
-    of its own). size: words of the text, 0 if null. source_size and target: words
-    that its sources hold and should give, added up. copies: how often the mix takes
-    the document, 0 to ``most``. The same rows and seed give the same mix. The driver
-    gets one row per pattern of memberships, never documents.
-    """
-    spark = docs.sparkSession
-    sized = stored(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.to_json(F.array_sort(F.array_distinct(sources))).alias("pattern"),
-        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(STEPS)).alias("at")), "sizes")
+
+def plan_mix(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """(pattern, source_size, target, whole, blank, stretches) for ``sized`` (pattern, size, at)."""
     found = {r["pattern"]: r["words"] for r in sized.groupBy("pattern").agg(F.sum("size").alias("words")).collect()}
     members = {p: tuple(json.loads(p)) for p in found}
     sizes: dict[str | None, int] = defaultdict(int)
@@ -155,12 +152,33 @@ def mixed(docs: DataFrame, sources: Column, seed: int = 0, weights: tuple[int, .
             sizes[s] += n
     targets = source_targets(sizes, weights, most)
     taken = route({members[p]: n for p, n in found.items()}, {s: round(t) for s, t in targets.items()}, most)
-    rows = [(p, taken[members[p]] // max(n, 1), taken[members[p]] % max(n, 1),
-             sum(sizes[s] for s in members[p]), float(sum(targets[s] for s in members[p]))) for p, n in found.items()]
-    plan = spark.createDataFrame(rows, "pattern string, whole long, rest long, source_size long, target double")
-    return pick(sized, plan.select("pattern", "whole", "rest")).join(
-        F.broadcast(plan.select("pattern", "source_size", "target")), "pattern").select(
-        "doc_id", "size", "source_size", "target", "copies")
+    whole, rest = ({p: f(taken[members[p]], max(n, 1)) for p, n in found.items()} for f in (int.__floordiv__, int.__mod__))
+    stretches = cuts(sized, rest)
+    rows = [(p, sum(sizes[s] for s in members[p]), float(sum(targets[s] for s in members[p])), whole[p],
+             PLACES * rest[p] // max(n, 1), stretches[p]) for p, n in found.items()]
+    return sized.sparkSession.createDataFrame(
+        rows, "pattern string, source_size long, target double, whole long, blank long, "
+              "stretches array<struct<after: long, until: long, limit: long>>")
+
+
+def copies(size: str = "size", at: str = "at") -> Column:
+    """How often the mix takes a document joined with its plan. Of those without words, the same share as of the words."""
+    more = F.exists("stretches", lambda s: (F.col(at) > s["after"]) & (F.col(at) < s["until"]) & (F.col(size) <= s["limit"]))
+    return F.col("whole") + F.when(F.col(size) == 0, F.col(at) < F.col("blank")).otherwise(more).cast("int")
+
+
+def mixed(docs: DataFrame, sources: Column, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, most: int = 3) -> DataFrame:
+    """(doc_id, size, source_size, target, copies) for every row of ``docs`` (doc_id, text).
+
+    ``sources`` is the array of sources that a document belongs to (null is a source
+    of its own). size: words of the text, 0 if null. source_size and target: words
+    that its sources hold and should give, added up. copies: how often the mix takes
+    the document, 0 to ``most``. The same rows and seed give the same mix. The driver
+    gets rows per pattern of memberships, never documents.
+    """
+    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *[c.alias(n) for n, c in placed(sources, seed).items()]), "sizes")
+    return sized.join(F.broadcast(plan_mix(sized, weights, most)), "pattern").select(
+        "doc_id", "size", "source_size", "target", copies().alias("copies"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:

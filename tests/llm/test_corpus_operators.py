@@ -134,6 +134,16 @@ def test_mix_is_near_its_targets_and_repeatable(spark, docs, data_root):
     assert mixing.mixed_documents(docs).columns == docs.columns and mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_passes_over_a_very_long_document(spark):
+    rows = [(i, "w " * (20 + i % 90), "a") for i in range(600)] + [(600, "w " * 60_000, "a")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sized = df.select(*[c.alias(n) for n, c in mixing.placed(mixing.F.array("source"), 0).items()])
+    sized = sized.withColumn("at", mixing.F.when(mixing.F.col("size") == 60_000, 1 << 40).otherwise(mixing.F.col("at"))).cache()
+    (pattern, stretches), = mixing.cuts(sized, {'["a"]': 30_000}).items()
+    taken = [r.size for r in sized.collect() if any(a < r.at < b and r.size <= n for a, b, n in stretches)]
+    assert 30_000 - 20 < sum(taken) <= 30_000
+
+
 def test_byte_bpe_equals_the_library(spark, docs):
     import tiktoken
 
