@@ -188,8 +188,10 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` as often as the mix takes them: dropped, once or repeated. Rows that share a doc_id are taken equally often."""
-    copies = (mixed(docs, F.array("source"), seed).where("copies > 0").groupBy(F.col("doc_id").alias("_id"))
-              .agg(F.max("copies").cast("int").alias("_copies")))
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    """``docs`` as often as the mix takes them: dropped, once or repeated. Rows alike in doc_id and text are taken equally often."""
+    facts = placed(F.array("source"), seed)
+    plan = plan_mix(stored(docs.select(*[c.alias(n) for n, c in facts.items()]), "sizes"), WEIGHTS, 3)
+    return (docs.withColumns({f"_{n}": c for n, c in facts.items()})
+            .join(F.broadcast(plan.select(F.col("pattern").alias("_pattern"), "whole", "blank", "stretches")), "_pattern")
+            .withColumn("_copies", copies("_size", "_at").cast("int")).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns]))

@@ -144,6 +144,12 @@ def test_mix_passes_over_a_very_long_document(spark):
     assert 30_000 - 20 < sum(taken) <= 30_000
 
 
+def test_mix_keeps_documents_without_id(spark):
+    rows = [(None, f"{PLAIN} {i}", "a") for i in range(5)] + [(1, PLAIN, "a")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(str, mixing.mixed_documents(df).collect())) == sorted(map(str, df.collect()))
+
+
 def test_byte_bpe_equals_the_library(spark, docs):
     import tiktoken
 
