@@ -3,7 +3,8 @@
 Markup is stripped so that every block element becomes a line; elements that never
 hold an article leave a gap. Text lengths are summed over windows of lines. Where
 the sum surges from nothing the text begins, where it dives to nothing it ends, and
-what lies between is kept, short paragraphs included.
+what lies between is kept, short paragraphs included. Article and main elements
+settle the edges of the text in them, unless a larger block lies outside them.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-#: Characters outside links that a window needs for a surge on pages that don't mark their article.
+#: Characters outside links that a window needs for a surge.
 SURGE = 80
+#: An article element with this part of the largest block's characters is no teaser of another text.
+TEASER = 0.25
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
@@ -43,15 +46,15 @@ def _no_article(tag: str, attributes: str, inside: int) -> bool:
     return bool(HIDDEN.search(attributes)) or any(NAMES.search(m[1].strip("\"'")) for m in LABELS.finditer(attributes))
 
 
-def lines(page: str) -> tuple[list[str], list[int], list[bool]]:
-    """Lines of text, their characters outside links, and whether an article or main element holds them."""
-    text, weight, marked = [""], [0], [False]
-    skip, depth, inside, link, at = "", 0, 0, 0, 0
+def lines(page: str) -> tuple[list[str], list[int], list[int]]:
+    """Lines of text, their characters outside links, and the number of the outermost article or main element that holds them, or 0."""
+    text, weight, marked = [""], [0], [0]
+    skip, depth, inside, link, at, elements = "", 0, 0, 0, 0, 0
 
     def line() -> None:
         text.append("")
         weight.append(0)
-        marked.append(inside > 0)
+        marked.append(elements if inside else 0)
 
     def add(raw: str) -> None:
         text[-1] += raw
@@ -85,31 +88,44 @@ def lines(page: str) -> tuple[list[str], list[int], list[bool]]:
                     line()
         elif tag in BLOCKS:
             if tag in ("article", "main"):
+                elements += not closing and not inside
                 inside = max(0, inside + (-1 if closing else 1))
-            if text[-1].strip() or marked[-1] != (inside > 0):
+            if text[-1].strip() or marked[-1] != (elements if inside else 0):
                 line()
     if not skip and at < len(page):
         add(page[at:])
     return [" ".join(html.unescape(t).split()) for t in text], weight, marked
 
 
-def main_text(page: str | None) -> str:
-    """The blocks of the article, joined by line feeds; '' if there is none."""
-    text, weight, marked = lines(page or "")
-    has = np.array([bool(t) for t in text])
-    if (has & marked).any():  # the page says where its article is; there, any text is a surge
-        size, surge = np.where(marked, [len(t) for t in text], 0), 1
-    else:
-        size, surge = np.array(weight), SURGE
+def blocks(size: np.ndarray) -> list[tuple[int, int]]:
+    """The stretches of lines from a surge of the window sums to the next dive."""
     total = np.convolve(size, np.ones(WINDOW, int))[WINDOW - 1:]  # of each line and those after it
-    keep, start = np.zeros(len(text), bool), None
+    out, start = [], None
     for i, t in enumerate(total.tolist() + [0]):
-        if start is None and t >= surge and size[i]:
+        if start is None and t >= SURGE and size[i]:
             start = i
         elif start is not None and not t:
-            keep[start:i] = True
+            out.append((start, i))
             start = None
-    return "\n".join(t for t, k, s in zip(text, keep, size) if t and k and (s or surge > 1))
+    return out
+
+
+def main_text(page: str | None) -> str:
+    """The blocks of the article, joined by line feeds; '' if there is none."""
+    text, weight, marked = lines(page or "")
+    size, element = np.array(weight), np.array(marked)
+    found = blocks(np.where(element == 0, size, 0))
+    largest = max((int(size[a:b][element[a:b] == 0].sum()) for a, b in found), default=0)
+    held = np.bincount(element, size)
+    held[0] = 0
+    keep = np.zeros(len(text), bool)
+    if largest > held.max():  # the elements hold less than a block outside them, so they don't tell where the text is
+        for a, b in found:
+            keep[a:b] = element[a:b] == 0
+        keep |= (held >= TEASER * largest)[element] & (element > 0)
+    else:
+        keep = element > 0
+    return "\n".join(t for t, k in zip(text, keep) if t and k)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

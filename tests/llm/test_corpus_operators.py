@@ -220,6 +220,10 @@ def test_main_text():
     assert main_text.main_text(page) == "Head & more\nFirst bold text on.\nShort.\nLast."
     loose = "<div><a href=x>Home</a></div>" * 5 + "<div>" + "long text " * 20 + "</div><div>short</div>" + "<div><a>More</a></div>" * 5
     assert main_text.main_text(loose).startswith("long text") and "Home" not in main_text.main_text(loose)
+    card = '<article class="card"><h3><a href=x>Other</a></h3><p>A teaser.</p></article>'
+    post = "".join(f"<div>{'long text ' * 20}{i}</div>" for i in range(5))
+    assert main_text.main_text(f"<div>{post}</div>{card * 4}") == main_text.main_text(post) != ""
+    assert main_text.main_text(f"<div>{post}</div><article>{post * 2}</article>") == main_text.main_text(post * 2)
     assert [main_text.main_text(x) for x in (None, "", "<p", "<!-- a", "<article></article>")][:2] == ["", ""]
 
 
