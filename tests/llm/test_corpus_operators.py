@@ -213,6 +213,20 @@ def test_page_archive(spark):
                                        "revisit" if i in refers else "response", refers.get(i))
 
 
+def test_page_archive_finds_payloads_by_their_digest(spark):
+    pages = [(None, "http://a", "own"), (None, "http://b", "own"), (7, "http://c", "one"), (7, "http://d", "two"), (None, "http://e", "two"),
+             (8, "http://f", "again"), (8, "http://f", "again")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = collections.Counter((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in page_archive.archived_pages(df).collect())
+    sha1 = {x: base64.b32encode(hashlib.sha1(x.encode()).digest()).decode() for _, _, x in pages}
+    assert found == collections.Counter(
+        (i, sha1[x], "revisit" if i is None and x == "two" else "response", 7 if i is None and x == "two" else None) for i, _, x in pages)
+    archive = page_archive.PageArchive(spark, page_archive.stored_path(spark, "test-archive"))
+    archive.write(df)
+    assert sorted(bytes(r.payload).decode() for r in archive.payloads().collect()) == ["again", "one", "own", "two"]
+    assert archive.records().count() == len(pages)
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><ul><li>Menu</ul></nav>
         <div class="ad">Buy</div><article><header><h1>Head &amp; more</h1></header><p>First <b>bold</b>&nbsp;text<br>on.<p>Short.
