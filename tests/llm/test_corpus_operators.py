@@ -203,6 +203,15 @@ def test_personal_data(spark, docs):
     assert (boosting.BoostedTrees(rounds=20).fit(x[:400], y[:400]).predict(x[400:]).round() == y[400:]).mean() > 0.95
 
 
+def test_numbers_side_by_side_are_found_apart():
+    # The numbers below are made up for the test.
+    for text, want in (("Host 10.0.0.25 212-555-0100 is up.", ["10.0.0.25", "212-555-0100"]),
+                       ("Call 212-555-0100 415-555-0123 now.", ["212-555-0100", "415-555-0123"]),
+                       ("Call (212) 555-0100 now.", ["(212) 555-0100"])):
+        spans, = personal_data.find_spans([text], personal_data.judge())
+        assert [text[a:b] for _, a, b in spans] == want
+
+
 def test_page_archive(spark):
     pages = [(1, "http://a", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", "x\r\n\r\nWARC/1.1"), (5, "http://e", "")]
     found = by_id(page_archive.archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
