@@ -212,6 +212,14 @@ def test_numbers_side_by_side_are_found_apart():
         assert [text[a:b] for _, a, b in spans] == want
 
 
+def test_long_secrets_are_found():
+    pick = random.Random(4)
+    for n in (40, 200, 204, 3000):  # made up for the test
+        key = "".join(pick.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(n))
+        text = f"The token {key} is new."
+        assert personal_data.redact(text, personal_data.find_spans([text], personal_data.judge())[0]) == "The token <secret> is new."
+
+
 def test_page_archive(spark):
     pages = [(1, "http://a", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None), (4, "http://d", "x\r\n\r\nWARC/1.1"), (5, "http://e", "")]
     found = by_id(page_archive.archived_pages(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
