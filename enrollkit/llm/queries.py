@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from enrollkit.llm import (main_text as pages_text, mixing, ngram_join, page_archive, personal_data as personal, prefix_bpe, quality,
+from enrollkit.llm import (languages, main_text as pages_text, mixing, ngram_join, page_archive, personal_data as personal, prefix_bpe, quality,
                            token_archive, toxicity, vector_duplicates)
 
 
@@ -60,3 +60,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict for every document."""
     return quality.quality_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document."""
+    return languages.predict_languages(_table(spark, folder, "documents"))
