@@ -14,15 +14,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollkit.llm.shared import stored
+from enrollkit.llm.shared import cut_batches, slices, stored
 
 #: Letters that are scored together at most; longer runs are scored in stretches of this length.
 STRETCH = 20
 WORDS = rf"[\p{{L}}\p{{M}}]{{1,{STRETCH}}}"
-#: Texts of each language that the models are learned from at most, by hash order, and rounds of learning.
+#: Texts of each language, chosen by hash, that the models are learned from on average at most, and rounds of learning.
 FIT_TEXTS, ROUNDS = 500, 4
 #: Scores are kept in range by counting each byte this many times likelier.
 LIFT = 2048.0
@@ -111,16 +111,6 @@ def vocabulary(rank_file: bytes) -> Vocabulary:
     return Vocabulary([base64.b64decode(line.split()[0]) for line in rank_file.splitlines() if line])
 
 
-def _slices(sizes: np.ndarray, limit: int):
-    """Ranges of consecutive entries whose sizes add up to about ``limit`` at most, or one larger entry."""
-    ends = np.cumsum(sizes)
-    start = 0
-    while start < len(sizes):
-        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, "right")))
-        yield start, end
-        start = end
-
-
 def _marked(words: pa.Array) -> list[bytes]:
     """Words as the vocabulary has them, with a space before."""
     return [b" " + w for w in words.cast(pa.binary()).to_pylist()]
@@ -149,7 +139,7 @@ def learn(texts: DataFrame, rank_file: bytes) -> tuple[list[str], np.ndarray]:
             words = _marked(coded.dictionary)
             counts = np.zeros((len(words), len(languages)))
             np.add.at(counts, (coded.indices.to_numpy(), batch.column("lang").to_numpy()), batch.column("count").to_numpy())
-            for a, b in _slices(np.array([len(w) for w in words]), SLICE_BYTES):
+            for a, b in slices(np.array([len(w) for w in words]), SLICE_BYTES):
                 total += Lattice(known, words[a:b]).expected(lifted, counts[a:b])
         piece, lang = np.nonzero(total)
         yield pa.RecordBatch.from_pydict({"piece": piece, "lang": lang, "n": total[piece, lang]})
@@ -165,8 +155,8 @@ def learn(texts: DataFrame, rank_file: bytes) -> tuple[list[str], np.ndarray]:
 def predict_languages(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """(doc_id, held_out, lang_pred, score) for every row of ``docs`` (doc_id, text, lang).
 
-    Learns from texts with a language that aren't held out, at most FIT_TEXTS of each
-    language; a prediction sees the text alone. score is the probability of lang_pred
+    Learns from texts with a language that aren't held out, about FIT_TEXTS of each
+    language at most; a prediction sees the text alone. score is the probability of lang_pred
     among the learned languages, all equally likely beforehand; equally likely ones go
     by name. A text that is null or has no letter, or any text if nothing could be
     learned, gets ``und`` and 0. ``vocabulary_file``: path of a rank file, by default
@@ -175,32 +165,29 @@ def predict_languages(docs: DataFrame, vocabulary_file: str | None = None) -> Da
     with open(vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
         rank_file = f.read()
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORDS), F.lit(0)).alias("words")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
-              .select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIT_TEXTS)
-              .select(F.col("doc_id").alias("id"), F.col("lang").alias("language")).distinct())
-    texts = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("lang") == F.col("language"))).select("lang", words)
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~F.coalesce(held_out(F.col("doc_id")), F.lit(False)))
+    shares = known.groupBy(F.col("lang").alias("language")).agg((FIT_TEXTS / F.count("*")).alias("share"))
+    texts = (known.join(F.broadcast(shares), F.col("lang") == F.col("language"))  # one row for each language
+             .where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000 < F.col("share")).select("lang", words))
     languages, chance = learn(texts, rank_file)
 
     def predict(batches):
         known = vocabulary(rank_file)
         lifted = chance * LIFT ** known.sizes[:, None]
-        for whole in batches:
-            sizes = np.diff(whole.column("words").offsets.to_numpy())
-            for start, end in _slices(sizes, SLICE_WORDS):
-                batch, n = whole.slice(start, end - start), sizes[start:end]
-                coded = batch.column("words").flatten().dictionary_encode()
-                distinct = _marked(coded.dictionary)
-                logs = np.zeros((len(distinct), len(languages)))
-                for a, b in _slices(np.array([len(w) for w in distinct]), SLICE_BYTES):
-                    lattice = Lattice(known, distinct[a:b])
-                    logs[a:b] = np.log(np.maximum(lattice.forward(lifted)[lattice.last], 1e-300))
-                text, word = np.repeat(np.arange(len(n)), n), coded.indices.to_numpy()
-                total = np.stack([np.bincount(text, logs[word, k], len(n)) for k in range(len(languages))], axis=1)
-                best = total.argmax(1)
-                score = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
-                named = [languages[k] if m and l else "und" for k, m, l in zip(best.tolist(), n.tolist(), batch.column("letters").to_pylist())]
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": named, "score": np.where(np.array(named) == "und", 0, score)})
+        for batch in cut_batches(batches, "words", SLICE_WORDS):
+            n = np.diff(batch.column("words").offsets.to_numpy())
+            coded = batch.column("words").flatten().dictionary_encode()
+            distinct = _marked(coded.dictionary)
+            logs = np.zeros((len(distinct), len(languages)))
+            for a, b in slices(np.array([len(w) for w in distinct]), SLICE_BYTES):
+                lattice = Lattice(known, distinct[a:b])
+                logs[a:b] = np.log(np.maximum(lattice.forward(lifted)[lattice.last], 1e-300))
+            text, word = np.repeat(np.arange(len(n)), n), coded.indices.to_numpy()
+            total = np.stack([np.bincount(text, logs[word, k], len(n)) for k in range(len(languages))], axis=1)
+            best = total.argmax(1)
+            score = 1 / np.exp(total - total.max(1, keepdims=True)).sum(1)
+            named = [languages[k] if m and l else "und" for k, m, l in zip(best.tolist(), n.tolist(), batch.column("letters").to_pylist())]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": named, "score": np.where(np.array(named) == "und", 0, score)})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
     if languages:

@@ -12,10 +12,11 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollkit.llm.shared import stored
+from enrollkit.llm.shared import small_table, stored
 
 WEIGHTS = (5, 2, 1)
 #: Places of the seeded order, and the steps in which their words are first added up.
@@ -100,6 +101,14 @@ def route(patterns: dict[tuple, int], quotas: dict[str | None, int], most: int =
     return taken
 
 
+def _longs(*names: str) -> pa.Schema:
+    return pa.schema([("pattern", pa.string()), *[(n, pa.int64()) for n in names]])
+
+
+PLAN = pa.schema([("pattern", pa.string()), ("source_size", pa.int64()), ("target", pa.float64()), ("whole", pa.int64()), ("blank", pa.int64()),
+                  ("stretches", pa.list_(pa.struct([(n, pa.int64()) for n in ("after", "until", "limit")])))])
+
+
 def cuts(sized: DataFrame, rest: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
     """The stretches (after, until, limit) of the seeded order that give each pattern its ``rest`` of words.
 
@@ -112,7 +121,7 @@ def cuts(sized: DataFrame, rest: dict[str, int]) -> dict[str, list[tuple[int, in
     spark, out = sized.sparkSession, {p: [] for p in rest}
     unmet = {p: (-1, n) for p, n in rest.items() if n}
     while unmet:
-        state = spark.createDataFrame([(p, *x) for p, x in unmet.items()], "pattern string, after long, missing long")
+        state = small_table(spark, [(p, *x) for p, x in unmet.items()], _longs("after", "missing"))
         fits = sized.join(F.broadcast(state), "pattern").where("at > after AND size > 0 AND size <= missing").withColumn("step", F.expr(STEP))
         ends = (fits.groupBy("pattern", "missing", "step").agg(F.sum("size").alias("words"))
                 .selectExpr("*", "sum(words) OVER (PARTITION BY pattern ORDER BY step) AS upto")
@@ -120,7 +129,7 @@ def cuts(sized: DataFrame, rest: dict[str, int]) -> dict[str, list[tuple[int, in
                     F.col("upto") > F.col("missing"), F.struct("step", (F.col("upto") - F.col("words")).alias("before")))).alias("end"))).collect()
         over = [(r["pattern"], *r["end"]) for r in ends if r["end"]]
         exact = {} if not over else {r["pattern"]: r["end"] for r in (
-            fits.join(F.broadcast(spark.createDataFrame(over, "pattern string, step long, before long")), ["pattern", "step"])
+            fits.join(F.broadcast(small_table(spark, over, _longs("step", "before"))), ["pattern", "step"])
             .groupBy("pattern", "missing", "before", "at").agg(F.sum("size").alias("words"))
             .selectExpr("*", "before + sum(words) OVER (PARTITION BY pattern ORDER BY at) AS upto").where("upto > missing")
             .groupBy("pattern").agg(F.min(F.struct("at", (F.col("upto") - F.col("words")).alias("got"))).alias("end"))).collect()}
@@ -156,15 +165,14 @@ def plan_mix(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame
     stretches = cuts(sized, rest)
     rows = [(p, sum(sizes[s] for s in members[p]), float(sum(targets[s] for s in members[p])), whole[p],
              PLACES * rest[p] // max(n, 1), stretches[p]) for p, n in found.items()]
-    return sized.sparkSession.createDataFrame(
-        rows, "pattern string, source_size long, target double, whole long, blank long, "
-              "stretches array<struct<after: long, until: long, limit: long>>")
+    return small_table(sized.sparkSession, rows, PLAN)
 
 
 def copies(size: str = "size", at: str = "at") -> Column:
     """How often the mix takes a document joined with its plan. Of those without words, the same share as of the words."""
-    more = F.exists("stretches", lambda s: (F.col(at) > s["after"]) & (F.col(at) < s["until"]) & (F.col(size) <= s["limit"]))
-    return F.col("whole") + F.when(F.col(size) == 0, F.col(at) < F.col("blank")).otherwise(more).cast("int")
+    plan = F.col("_plan")
+    more = F.exists(plan["stretches"], lambda s: (F.col(at) > s["after"]) & (F.col(at) < s["until"]) & (F.col(size) <= s["limit"]))
+    return plan["whole"] + F.when(F.col(size) == 0, F.col(at) < plan["blank"]).otherwise(more).cast("int")
 
 
 def mixed(docs: DataFrame, sources: Column, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, most: int = 3) -> DataFrame:
@@ -177,8 +185,9 @@ def mixed(docs: DataFrame, sources: Column, seed: int = 0, weights: tuple[int, .
     gets rows per pattern of memberships, never documents.
     """
     sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), *[c.alias(n) for n, c in placed(sources, seed).items()]), "sizes")
-    return sized.join(F.broadcast(plan_mix(sized, weights, most)), "pattern").select(
-        "doc_id", "size", "source_size", "target", copies().alias("copies"))
+    plan = plan_mix(sized, weights, most).select("pattern", F.struct("*").alias("_plan"))
+    return sized.join(F.broadcast(plan), "pattern").select(
+        "doc_id", "size", "_plan.source_size", "_plan.target", copies().alias("copies"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -192,6 +201,6 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     facts = placed(F.array("source"), seed)
     plan = plan_mix(stored(docs.select(*[c.alias(n) for n, c in facts.items()]), "sizes"), WEIGHTS, 3)
     return (docs.withColumns({f"_{n}": c for n, c in facts.items()})
-            .join(F.broadcast(plan.select(F.col("pattern").alias("_pattern"), "whole", "blank", "stretches")), "_pattern")
+            .join(F.broadcast(plan.select(F.col("pattern").alias("_pattern"), F.struct("*").alias("_plan"))), "_pattern")
             .withColumn("_copies", copies("_size", "_at").cast("int")).where("_copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns]))

@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollkit.llm.components import connected_components
-from enrollkit.llm.shared import stored, words
+from enrollkit.llm.shared import cut_batches, stored, words
 from enrollkit.llm.tiles import heads, tiled
 
 #: Rows and n-grams that one side of a tile holds on average at most.
 TILE_ROWS, TILE_GRAMS = 1000, 1_000_000
+#: N-grams whose hashes are computed at a time.
+BATCH_GRAMS = 1_000_000
 
 
 def banding(threshold: float, recall: float, hashes: int = 128) -> tuple[int, int]:
@@ -52,7 +54,7 @@ def _signatures(bands: int, rows: int):
     shift, mix = np.uint64(29), np.uint64(0x9E3779B97F4A7C15)
 
     def sign(batches):
-        for batch in batches:
+        for batch in cut_batches(batches, "grams", BATCH_GRAMS):
             grams = batch.column("grams")
             sizes = np.diff(grams.offsets.to_numpy()).astype(np.int64)
             values = np.ascontiguousarray(grams.flatten().to_numpy()).view(np.uint64)

@@ -20,11 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrollkit.llm.shared import cut_batches
+
 #: Pieces that are encoded separately. Java's ``\s`` is ASCII only, hence the named property.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
           r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
-#: Encoded pieces, and checked pairs of tokens, that a worker keeps; beyond that it starts afresh.
-CACHED_PIECES = CACHED_PAIRS = 500_000
+#: Encoded pieces, and checked pairs of tokens, that are kept; beyond that it starts afresh. Pieces that are handled at a time.
+CACHED_PIECES = CACHED_PAIRS = 250_000
+BATCH_PIECES = 300_000
 
 
 NEVER = 1 << 40
@@ -182,12 +185,6 @@ def encoder(ranks_file: bytes) -> PrefixEncoder:
     return PrefixEncoder({base64.b64decode(t): int(i) for t, i in pairs})
 
 
-@lru_cache(1)
-def _cache(ranks_file: bytes) -> dict[bytes, tuple[int, bytes, bytes]]:
-    """Of pieces that this worker has met: number of ids, ids as text, decoded bytes."""
-    return {}
-
-
 def _joined(parts: pa.Array, offsets: pa.Array, by: bytes) -> list[memoryview]:
     """Per document, its parts joined."""
     whole = pc.binary_join(pa.LargeListArray.from_arrays(offsets, parts), pa.scalar(by, parts.type))
@@ -199,8 +196,9 @@ def _joined(parts: pa.Array, offsets: pa.Array, by: bytes) -> list[memoryview]:
 
 def _encoded(ranks_file: bytes):
     def run(batches):
-        bpe, cache = encoder(ranks_file), _cache(ranks_file)
-        for batch in batches:
+        bpe = encoder(ranks_file)
+        cache: dict[bytes, tuple[int, bytes, bytes]] = {}  # of pieces that the task has met: number of ids, ids as text, decoded bytes
+        for batch in cut_batches(batches, "pieces", BATCH_PIECES):
             pieces = batch.column("pieces")
             offsets = pieces.offsets.cast(pa.int64())
             offsets = pc.subtract(offsets, offsets[0])

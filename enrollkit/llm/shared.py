@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +41,28 @@ def words(text: Column) -> Column:
 def bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of consecutive entries whose sizes add up to ``limit`` at most, or one larger entry."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(sizes):
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, "right")))
+        yield start, end
+        start = end
+
+
+def cut_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts whose lists or texts in ``column`` hold about ``limit`` elements or bytes, so that work on them needs bounded memory."""
+    for batch in batches:
+        values = batch.column(column)
+        sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        for a, b in slices(sizes.fill_null(0).to_numpy(zero_copy_only=False), limit):
+            yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # Spark keeps the Python process for other tasks
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: pa.Schema) -> DataFrame:
+    """A table of a few ``rows``, made without Python processes on the executors."""
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return spark.createDataFrame(pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema))

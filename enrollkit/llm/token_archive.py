@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import struct
+import sys
+import unicodedata
 import zlib
 from functools import lru_cache
 from itertools import count
@@ -26,8 +28,11 @@ from enrollkit.llm.shared import stored_path
 MAGIC = b"IDS1"
 #: Bits of the frequency scale, ids per block, and ids after which a segment ends.
 SCALE, BLOCK, SEGMENT = 20, 1024, 2_000_000
+#: Letters that end in a mark once normalised and in lower case; the mark then belongs to the signs behind them.
+MARKED = "".join(c for c in map(chr, range(0xC0, sys.maxunicode + 1)) if unicodedata.category(c)[0] == "L"
+                 and unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] == "M")
 #: What can be encoded by itself: a run of letters that no apostrophe or mark follows, or else all up to white space.
-PIECES = r"\p{L}++(?!['\p{M}])|[^ \n\r\t]+"
+PIECES = rf"\p{{L}}++(?<![{MARKED}])(?!['\p{{M}}])|[^ \n\r\t]+"
 LOW, WORD = np.uint64(1 << 31), np.uint64(32)
 
 

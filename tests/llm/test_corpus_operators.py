@@ -150,6 +150,12 @@ def test_mix_keeps_documents_without_id(spark):
     assert sorted(map(str, mixing.mixed_documents(df).collect())) == sorted(map(str, df.collect()))
 
 
+def test_mix_with_clashing_columns(spark, docs):
+    extra = docs.withColumns({c: mixing.F.lit(c) for c in ("whole", "blank", "stretches", "pattern", "size", "at", "target")})
+    assert mixing.mixed_documents(extra).columns == extra.columns
+    assert sorted(mixing.mixed_documents(extra).select(docs.columns).collect(), key=str) == sorted(mixing.mixed_documents(docs).collect(), key=str)
+
+
 def test_byte_bpe_equals_the_library(spark, docs):
     import tiktoken
 
@@ -189,6 +195,20 @@ def test_token_files_round_trip(spark, docs):
     assert token_archive.archived_tokens(docs.limit(0)).count() == 0
 
 
+def test_token_files_of_many_scripts(spark):
+    from tokenizers import Tokenizer
+
+    pick = random.Random(7)
+    signs = [*"aÉßİıΣςﬀ", *"কয়ড়য়হ়া।", *"हिन्दीक़फ़।", *"ไทย漢字かがヷ한글", "\u0301", "\u0307", "\u093c", *",.'!-(7 \n\u00a0\u3000", "'s", "İ,", "য়।"]
+    texts = ["আমার সোনার বাংলা, আমি তোমায় ভালোবাসি। এটা হয়।", "यह ज़रूरी है, पढ़ना। फ़ौरन!", "İSTANBUL BELEDİYESİ, İYİ. KEDİ'nin"]
+    texts += ["".join(pick.choices(signs, k=pick.randint(1, 12))) for _ in range(3000)]
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    found = by_id(token_archive.archived_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        ids = [*library.encode(text, add_special_tokens=False).ids, 1]
+        assert (found[i].n_tokens, found[i].ids_crc32) == (len(ids), binascii.crc32(np.array(ids, "<u4").tobytes())), text
+
+
 def test_personal_data(spark, docs):
     # The persons' data below are made up for the test.
     text = "Mail ann@x.example.org, 10.0.0.256 10.0.0.25, 4539 1488 0343 6467, +1 (212) 555-0100 since 2020-01-02 version 3.0."
