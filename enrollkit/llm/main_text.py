@@ -1,10 +1,11 @@
 """The main text of HTML pages by line-block distribution.
 
 Markup is stripped so that every block element becomes a line; elements that never
-hold an article leave a gap. Text lengths are summed over windows of lines. Where
-the sum surges from nothing the text begins, where it dives to nothing it ends, and
-what lies between is kept, short paragraphs included. Article and main elements
-settle the edges of the text in them, unless a larger block lies outside them.
+hold an article leave a gap. Text lengths outside links are summed over windows of
+lines. Where the sum surges the text begins, where it dives to nothing it ends, and
+what lies between is kept, short paragraphs included. The sums find the text on every
+page; article and main elements only settle which side of an edge a line is on, and
+which of several texts is the page's own.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ TEASER = 0.25
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.I | re.S)
+    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*>", re.I | re.S)
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,7 +34,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 OUTSIDE = frozenset("aside button dialog footer form head menu nav select".split())
 NAMES = re.compile(r"""(?ix)(?<![\w-]) (?: ads? | advert\w* | (?:ads?|advert\w*)[-_][\w-]+ | (?:site|page)[-_]?(?:header|footer) | header | footer
     | (?:side|nav|menu)[-_]?bar | sidebar[\w-]* | nav | navigation | menu | breadcrumbs? | banner | contentinfo | complementary | search
-    | (?:cookie|consent|notice|comments?|reader-comments|related|newsletter|promo|sponsored|share|social|popup|modal|subscribe|disqus)(?:[-_][\w-]+)? ) (?![\w-])""")
+    | notices?(?:[-_](?:ba(?:r|nner)|box|text|message))? | (?:cookie|consent|comments?|reader-comments|related|newsletter|promo|sponsored|share|social|popup|modal|subscribe|disqus)(?:[-_][\w-]+)? ) (?![\w-])""")
 LABELS = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
 HIDDEN = re.compile(r"""(?i)(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
 
@@ -48,17 +49,22 @@ def _no_article(tag: str, attributes: str, inside: int) -> bool:
 
 def lines(page: str) -> tuple[list[str], list[int], list[int]]:
     """Lines of text, their characters outside links, and the number of the outermost article or main element that holds them, or 0."""
-    text, weight, marked = [""], [0], [0]
-    skip, depth, inside, link, at, elements = "", 0, 0, 0, 0, 0
+    text, weight, marked = [[]], [0], [0]
+    skip, depth, inside, link, at, elements, filled = "", 0, 0, 0, 0, 0, False
 
     def line() -> None:
-        text.append("")
+        nonlocal filled
+        text.append([])
         weight.append(0)
         marked.append(elements if inside else 0)
+        filled = False
 
     def add(raw: str) -> None:
-        text[-1] += raw
-        weight[-1] += 0 if link else len(raw.strip())
+        nonlocal filled
+        text[-1].append(raw)
+        size = len(raw.strip())
+        weight[-1] += 0 if link else size
+        filled = filled or size > 0
 
     for m in TOKEN.finditer(page):
         if not skip and m.start() > at:
@@ -90,19 +96,19 @@ def lines(page: str) -> tuple[list[str], list[int], list[int]]:
             if tag in ("article", "main"):
                 elements += not closing and not inside
                 inside = max(0, inside + (-1 if closing else 1))
-            if text[-1].strip() or marked[-1] != (elements if inside else 0):
+            if filled or marked[-1] != (elements if inside else 0):
                 line()
     if not skip and at < len(page):
         add(page[at:])
-    return [" ".join(html.unescape(t).split()) for t in text], weight, marked
+    return [" ".join(html.unescape("".join(t)).split()) for t in text], weight, marked
 
 
-def blocks(size: np.ndarray) -> list[tuple[int, int]]:
+def blocks(size: np.ndarray, surge: int) -> list[tuple[int, int]]:
     """The stretches of lines from a surge of the window sums to the next dive."""
-    total = np.convolve(size, np.ones(WINDOW, int))[WINDOW - 1:]  # of each line and those after it
+    total = np.convolve(np.r_[size, 0], np.ones(WINDOW, int))[WINDOW - 1:-1]  # of each line and those after it
     out, start = [], None
     for i, t in enumerate(total.tolist() + [0]):
-        if start is None and t >= SURGE and size[i]:
+        if start is None and t >= surge and size[i]:
             start = i
         elif start is not None and not t:
             out.append((start, i))
@@ -111,21 +117,30 @@ def blocks(size: np.ndarray) -> list[tuple[int, int]]:
 
 
 def main_text(page: str | None) -> str:
-    """The blocks of the article, joined by line feeds; '' if there is none."""
+    """The blocks of the article, joined by line feeds; '' if there is none.
+
+    Inside an article or main element any text outside links is a surge, and fewer than
+    WINDOW lines of links between a block and the element's edge belong to the block.
+    Elsewhere a surge needs SURGE characters; a page without any takes its largest sum.
+    """
     text, weight, marked = lines(page or "")
-    size, element = np.array(weight), np.array(marked)
-    found = blocks(np.where(element == 0, size, 0))
-    largest = max((int(size[a:b][element[a:b] == 0].sum()) for a, b in found), default=0)
-    held = np.bincount(element, size)
-    held[0] = 0
-    keep = np.zeros(len(text), bool)
-    if largest > held.max():  # the elements hold less than a block outside them, so they don't tell where the text is
-        for a, b in found:
-            keep[a:b] = element[a:b] == 0
-        keep |= (held >= TEASER * largest)[element] & (element > 0)
-    else:
-        keep = element > 0
-    return "\n".join(t for t, k in zip(text, keep) if t and k)
+    filled = np.array([bool(t) for t in text])
+    size, element = np.array(weight) * filled, np.array(marked)
+    found = []  # (element, lines) of each block
+    for k in range(element.max() + 1):
+        own = np.flatnonzero(element == k) if not k else np.flatnonzero((element == k) & filled)
+        near = WINDOW if k else 0
+        found += [(k, own[a if a >= near else 0:b if len(own) - b >= near else None]) for a, b in blocks(size[own], 1 if k else SURGE)]
+    if not found:
+        found = [(0, np.arange(a, b)) for a, b in blocks(size, max(1, int(np.convolve(size, np.ones(WINDOW, int)).max())))]
+    held = np.zeros(element.max() + 1, int)
+    for k, own in found:
+        held[k] = held[k] + size[own].sum() if k else max(held[0], size[own].sum())
+    inner = held[1:].max(initial=0)
+    # If the elements hold less than a block outside them, they don't tell where the text is.
+    least = TEASER * held[0] if held[0] > inner else 1
+    kept = [own for k, own in found if (held[k] >= least if k else held[0] > inner)]
+    return "\n".join(text[i] for i in np.sort(np.concatenate(kept)) if text[i]) if kept else ""
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

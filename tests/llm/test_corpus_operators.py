@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -276,6 +277,34 @@ def test_main_text():
     assert main_text.main_text(f"<div>{post}</div>{card * 4}") == main_text.main_text(post) != ""
     assert main_text.main_text(f"<div>{post}</div><article>{post * 2}</article>") == main_text.main_text(post * 2)
     assert [main_text.main_text(x) for x in (None, "", "<p", "<!-- a", "<article></article>")][:2] == ["", ""]
+    assert main_text.main_text("<h1>Closed</h1><p>We open at nine.</p>") == "Closed\nWe open at nine."
+    links = "<ul>" + "<li><a href=x>Category</a></li>" * 30 + "</ul>"
+    assert main_text.main_text(f"<main>{links}<p>One paragraph.</p>{links}<p>Another.</p></main>") == "One paragraph.\nAnother."
+    linked = '<article><h2><a href=x>Title</a></h2><p>Text.</p><div class="notice-period">A month.</div><p><a href=y>Source</a></p></article>'
+    assert main_text.main_text(linked) == "Title\nText.\nA month.\nSource"
+
+
+def test_main_text_of_pages_put_together_from_known_parts():
+    pick = random.Random(11)
+    words = lambda n: " ".join(pick.choice(["sun", "é&amp;", "rain", "<b>wind</b>", "&lt;fog&gt;", "ice"]) for _ in range(n))
+    plain = lambda t: re.sub("</?b>", "", t).replace("&amp;", "&").replace("&lt;", "<").replace("&gt;", ">")
+    noise = ['<nav><ul><li><a href="/a">Home</a></ul></nav>', '<div class="ad">Buy this now, it is cheap.</div>', "<script>var a = '<p>no</p>';</script>",
+             "<form>Your name <input></form>", "<!-- <p>old</p> -->", '<aside><p>More of this.</p></aside>', '<div class="comments"><p>Nice post, I agree.</p></div>']
+    for _ in range(300):
+        parts = [words(pick.randint(1, 40)) for _ in range(pick.randint(1, 9))]
+        tags = [pick.choice(["p", "h2", "div", "blockquote", "li"]) for _ in parts]
+        body = "".join(f"<{t}>{p}</{t}>\n" + (pick.choice(noise) if pick.random() < 0.3 else "") for t, p in zip(tags, parts))
+        around = ["".join(pick.choices(noise, k=3)) for _ in range(2)]
+        tag = pick.choice(["article", "main"])
+        page = f"<html><body>{around[0]}<{tag} id=x>{body}</{tag}>{around[1]}<footer>Imprint and more</footer></body></html>"
+        assert main_text.main_text(page) == "\n".join(map(plain, parts))
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a "', "<div><b>x</b>", "</script ", "x<b>y</b>", "<!--", "<svg>", "<p class='"])
+def test_main_text_takes_time_in_proportion(piece):
+    start = time.perf_counter()
+    main_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.perf_counter() - start < 5
 
 
 def test_toxicity_on_held_out_texts(spark, docs, data_root):
