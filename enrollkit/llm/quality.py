@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs come with a bound on false rejections.
 
-Each rule compares one measured value of a document with a cutoff. The cutoffs
-are chosen per stratum (language) on labelled documents: a cutoff is admissible
-only if an exact binomial test shows that it rejects at most ``risk`` of the good
-documents. All tests of all strata, rules and cutoffs share one error level by
-Bonferroni's correction. Everything is DataFrame expressions.
+Each rule compares one measured value of a document with a cutoff. The cutoffs of
+all rules are chosen together per stratum (language) on labelled documents: a choice
+is admissible only if an exact binomial test shows that its rules, taken together,
+reject at most ``risk`` of the good documents. All tests of all strata and choices
+share one error level by Bonferroni's correction. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -106,38 +106,46 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: str = "lang", key: str = "doc_id",
                 label: str = "quality", risk: float = 0.02, error: float = 0.05) -> DataFrame:
-    """One row (stratum, rule, cutoff, good, good_rejected, bad_rejected) per usable rule.
+    """One row (stratum, rule, cutoff, good, good_rejected, bad_rejected) per rule that is used.
 
     ``labels`` has ``label`` 1 for good and 0 for bad documents; other values and
     unmatched keys are ignored, and a repeated key counts once (its best label).
-    With probability 1 - ``error`` no returned cutoff rejects more than ``risk`` of
-    its stratum's good documents. Among admissible cutoffs that reject a bad
-    document, the one that rejects most of them wins, then the highest. A stratum
-    with too few labels gets no row, so nothing there is rejected by these rules;
-    each stratum returned has at least ln(1/error)/risk labelled documents, which
-    bounds the table. A null stratum counts as ''.
+    With probability 1 - ``error`` the returned cutoffs of a stratum together reject no
+    more than ``risk`` of its good documents. Among admissible choices that one wins
+    which rejects most bad documents beyond the good ones it costs, then the one with
+    fewest and highest cutoffs, so no rule is used that adds nothing. The counts are
+    those of the whole choice. A stratum with too few labels gets no row, so nothing
+    there is rejected by these rules; each stratum returned has at least
+    ln(1/error)/risk labelled documents, which bounds the table. A null stratum counts
+    as ''.
     """
     marks = (labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_key"))
              .agg(F.max(label).alias("_good")))
-    tries = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(float(c)).alias("cutoff"), (value > c).alias("rejected"))
-        for rule, value in _values().items() for c in RULES[rule]]))
-    seen = (
+    # How many of its cutoffs a value exceeds; a choice is the number that rejects, one more than there are for an unused rule.
+    levels = [sum((value > c).cast("int") for c in RULES[rule]).alias(rule) for rule, value in _values().items()]
+    cells = (
         measured.where(~base_failed())
-        .select(F.col(key).alias("_key"), F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), "facts")
-        .join(marks, "_key").select("stratum", "_good", tries.alias("t"))
-        .groupBy("stratum", "t.rule", "t.cutoff")
-        .agg(F.sum("_good").cast("long").alias("good"),
-             F.count_if((F.col("_good") == 1) & F.col("t.rejected")).alias("good_rejected"),
-             F.count_if((F.col("_good") == 0) & F.col("t.rejected")).alias("bad_rejected"))
-    )
-    seen = stored(seen, "rule-counts")
-    tests = seen.select("stratum").distinct().count() * sum(map(len, RULES.values()))
+        .select(F.col(key).alias("_key"), F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), *levels)
+        .join(marks, "_key").groupBy("stratum", *RULES)
+        .agg(F.sum("_good").cast("long").alias("_good"), F.count_if(F.col("_good") == 0).alias("_bad")))
+    chosen, rejected = cells, F.lit(False)
+    for rule, cuts in RULES.items():
+        chosen = chosen.withColumn(f"_{rule}", F.explode(F.sequence(F.lit(1), F.lit(len(cuts) + 1))))
+        rejected = rejected | (F.col(rule) >= F.col(f"_{rule}"))
+    picks = [f"_{rule}" for rule in RULES]
+    seen = stored(chosen.groupBy("stratum", *picks).agg(
+        F.sum("_good").alias("good"), F.sum(F.when(rejected, F.col("_good")).otherwise(0)).alias("good_rejected"),
+        F.sum(F.when(rejected, F.col("_bad")).otherwise(0)).alias("bad_rejected")), "choice-counts")
+    tests = seen.select("stratum").distinct().count() * math.prod(len(c) + 1 for c in RULES.values())
     safe = (F.col("good_rejected") < F.col("good") * risk) & (
         binomial_tail(F.col("good_rejected"), F.col("good"), risk) <= error / max(tests, 1))
-    best = F.max(F.struct("bad_rejected", "cutoff", "good", "good_rejected")).alias("b")
-    return (seen.where(safe & (F.col("bad_rejected") > 0)).groupBy("stratum", "rule").agg(best)
-            .select("stratum", "rule", "b.cutoff", "b.good", "b.good_rejected", "b.bad_rejected"))
+    gain = (F.col("bad_rejected") - F.col("good_rejected")).alias("gain")
+    unused = sum((F.col(f"_{r}") > len(c)).cast("int") for r, c in RULES.items()).alias("unused")
+    best = F.max(F.struct(gain, unused, *picks, "good", "good_rejected", "bad_rejected")).alias("b")
+    used = F.explode(F.array(*[F.struct(F.lit(rule).alias("rule"), F.get(F.array(*map(F.lit, cuts)), F.col(f"b._{rule}") - 1).alias("cutoff"))
+                               for rule, cuts in RULES.items()])).alias("u")
+    return (seen.where(safe & (gain > 0)).groupBy("stratum").agg(best).select("stratum", "b", used).where("u.cutoff IS NOT NULL")
+            .select("stratum", "u.rule", "u.cutoff", "b.good", "b.good_rejected", "b.bad_rejected"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

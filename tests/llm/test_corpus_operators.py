@@ -63,6 +63,36 @@ def test_cutoffs_need_enough_labels_and_hold_their_risk(spark):
     assert abs(tail - sum(c * 0.3**k * 0.7 ** (10 - k) for k, c in ((0, 1), (1, 10), (2, 45)))) < 1e-12
 
 
+def test_rules_together_hold_their_risk(spark, data_root):
+    """Good documents repeat words as often as bad ones; only symbols tell them apart, and every rule costs good documents."""
+    pick, rows = random.Random(3), []
+    for i in range(6000):
+        good = i % 4 > 0
+        plain = [f"w{i}x{k}" for k in range(60)]
+        if pick.random() < (0.012 if good else 0.5):
+            plain[0] += "#" * 40
+        if pick.random() < 0.012:
+            plain[30:37] = plain[20:27]
+        if pick.random() < 0.012:
+            plain = [w.upper() for w in plain]
+        rows.append((i, "en", " ".join(plain), int(good)))
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string, quality int")
+    cuts = quality.fit_cutoffs(quality.measure(df), df).collect()
+    assert {c.rule for c in cuts} == {"symbols"} and cuts[0].good_rejected < 0.02 * cuts[0].good
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    verdicts = quality.quality_verdicts(docs, labels).where("not base_failed").join(docs.select("doc_id", "lang"), "doc_id").join(labels, "doc_id")
+    for r in verdicts.where("quality = 1").groupBy("lang").agg(quality.F.avg(1 - quality.F.col("kept").cast("int")).alias("lost")).collect():
+        assert r.lost <= 0.02
+
+
+def test_quality_symbols_and_verdict(spark):
+    rows = [(i, "en", f"{'#' * (i % 2 * 40)}a{i} " + " ".join(f"w{k}" for k in range(20)), 1 - i % 2) for i in range(2000)]
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string, quality int")
+    found = by_id(quality.quality_verdicts(df, df))
+    assert all(r.n_symbols == i % 2 * 40 and r.kept == (i % 2 == 0) for i, r in found.items())
+
+
 def test_similar_documents_match_all_pairs(spark, docs, odd_dir):
     for df in (docs, table(spark, odd_dir, "documents"), docs.limit(0)):
         found, sets = by_id(ngram_join.similar_documents(df)), {}
