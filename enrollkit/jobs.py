@@ -6,10 +6,12 @@ bind tables to the plans; the plans do the work.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (audits, cohorts, crm, graduates, importer, odds, persistence, raw, reconcile,
-                    spells, terms)
+from .plans import (audits, cohorts, contacts, crm, graduates, importer, odds, outcomes, persistence, raw,
+                    reconcile, spells, terms)
 from .session import scratch_path
 from .sources.sinks import replace_table, write_single_csv
 from .sources.tables import Tables
@@ -275,6 +277,77 @@ def crm_backup_snapshot(spark: SparkSession, data_dir: str, out_path: str | None
                               "crm_enrollments": t.crm_enrollments}, path, RUN_DATE)
 
 
+def restore_crm_backup(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Back up the CRM tables, then bring them back from that copy under ``out_path``; returns the restored enrollments."""
+    t = Tables(spark, data_dir)
+    tables = {"crm_contacts": t.crm_contacts, "crm_accounts": t.crm_accounts, "crm_enrollments": t.crm_enrollments}
+    backup, target = scratch_path(spark, "crm_backup"), out_path or scratch_path(spark, "crm_restored")
+    crm.backup_tables(tables, backup, RUN_DATE)
+    crm.restore_tables(spark, backup, RUN_DATE, {name: df.schema for name, df in tables.items()}, target)
+    return Tables(spark, target).crm_enrollments
+
+
+def merge_duplicate_contacts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """CRM contacts with one row per student.
+
+    Writes the merged ``contacts``, the ``enrollments`` with their new contact ids and the
+    ``merges`` under ``out_path`` (a fresh folder under the checkpoint folder by default).
+    """
+    t = Tables(spark, data_dir)
+    path = out_path or scratch_path(spark, "merged_contacts")
+    merged, merges = contacts.merge_duplicates(t.crm_contacts)
+    replace_table(merges, os.path.join(path, "merges"))
+    merges = spark.read.parquet(os.path.join(path, "merges"))
+    replace_table(contacts.move_enrollments(t.crm_enrollments, merges), os.path.join(path, "enrollments"))
+    replace_table(merged.drop("merged_contacts"), os.path.join(path, "contacts"))
+    return contacts.with_enrollment_counts(merged, spark.read.parquet(os.path.join(path, "enrollments")))
+
+
+def link_unmatched_students(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """CRM contacts of students that the import can't link, found by name and class year.
+
+    Writes the student ids to add to the linked contacts as ``student_ids`` under
+    ``out_path`` (a fresh folder under the checkpoint folder by default).
+    """
+    t = Tables(spark, data_dir)
+    path = os.path.join(out_path or scratch_path(spark, "linked_students"), "student_ids")
+    linked = contacts.link_students(importer.unlinked_students(t.enrollment_detail, t.crm_contacts), t.crm_contacts).checkpoint()
+    replace_table(linked.where("contact_id IS NOT NULL").selectExpr("contact_id AS id", "student_id AS network_student_id__c"), path)
+    return linked
+
+
+# ---------------------------------------------------------------- outcomes
+
+def college_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return and graduation of each college's own entrants beside its published rates."""
+    t = Tables(spark, data_dir)
+    return outcomes.college_outcomes(t.enrollment_detail, t.college_list, t.crm_accounts)
+
+
+def transfer_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many entrants of each two-year college went on to graduate from a four-year one."""
+    t = Tables(spark, data_dir)
+    return outcomes.transfer_success(t.enrollment_detail, t.college_list, t.crm_accounts)
+
+
+def stopped_out_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students who left college without an award and have not come back."""
+    t = Tables(spark, data_dir)
+    return outcomes.stopped_out_students(t.enrollment_detail, t.crm_contacts)
+
+
+def college_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best college that admitted each student beside the one they attended."""
+    t = Tables(spark, data_dir)
+    return outcomes.college_choice(t.admission_results, t.crm_accounts, t.crm_contacts, t.crm_enrollments, REPORT_AS_OF)
+
+
+def second_year_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each current first-year student returns for a second year of college."""
+    t = Tables(spark, data_dir)
+    return outcomes.second_year_return(t.crm_contacts, t.crm_enrollments, REPORT_AS_OF)
+
+
 # ---------------------------------------------------------------- graduates
 
 def graduates_with_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,10 +420,6 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return persistence.attainment_panel(t.crm_contacts, t.crm_enrollments, REPORT_AS_OF)
 
 
-def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return persistence.projected_rates(_panel(spark, data_dir), Tables(spark, data_dir).crm_accounts, cohorts.RATED_COLUMNS)
-
-
 def check_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return persistence.check_dates(Tables(spark, data_dir).crm_contacts, REPORT_AS_OF)
 
@@ -395,7 +464,9 @@ def graduation_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_detail(_rated(spark, data_dir))
+    panel = _panel(spark, data_dir).checkpoint()
+    rated = persistence.projected_rates(panel, Tables(spark, data_dir).crm_accounts, cohorts.RATED_COLUMNS)
+    return cohorts.cohort_detail(rated, persistence.persistence_streak(panel))
 
 
 def short_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,27 +544,25 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, out_path: str | None =
 
 def persistence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students per check date, then cohort overviews, status shares, milestones and projected rates, long form."""
-    return cohorts.persistence_report(_panel(spark, data_dir), _rated(spark, data_dir))
+    panel = _panel(spark, data_dir).checkpoint()  # every section reads the stored panel
+    rated = persistence.projected_rates(panel, Tables(spark, data_dir).crm_accounts, cohorts.RATED_COLUMNS)
+    return cohorts.persistence_report(panel, rated.checkpoint())
 
 
 # ---------------------------------------------------------------- streaming
 
 def streaming_student_first_seen(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Per student first and last report, computed by a checkpointed streaming aggregate."""
-    import os
-
     from .streaming import extract_stream
     lines, scratch = extract_stream.streamed_table(spark, data_dir, "enrollment_detail", "first_seen")
     base = out_path or scratch
     output = os.path.join(base, "result")
     extract_stream.run_student_first_seen(lines, output, os.path.join(base, "checkpoint"))
-    return spark.read.parquet(output)
+    return extract_stream.student_first_seen(spark, output)
 
 
 def streaming_extract_validation(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Invalid extract lines with their first failing reason, from the streaming loader."""
-    import os
-
     from .streaming import extract_stream
     lines, scratch = extract_stream.streamed_table(spark, data_dir, "enrollment_detail", "validation")
     base = out_path or scratch

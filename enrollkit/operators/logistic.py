@@ -1,14 +1,15 @@
 """Many logistic regressions at once, one per group, by Newton's method on Spark.
 
 Each iteration is a single grouped aggregation: the executors sum the
-gradient, the 3 × 3 Hessian and the log-likelihood per group; only those few
-numbers per group reach the driver, which solves the 3 × 3 systems. No group
+gradient, the Hessian and the log-likelihood per group; only those few
+numbers per group reach the driver, which solves the small systems. No group
 is ever gathered into one task, so a group holding every row is fine.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,8 +17,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .broadcast import small_side
-
 
 @dataclass
 class _State:
@@ -36,37 +35,32 @@ class _State:
 FLAT_STEPS = 4
 
 
-def _sums(data: DataFrame, coefs: DataFrame, group: str, n_groups: int) -> dict:
+def _sums(data: DataFrame, coefs: DataFrame, group: str, features: Sequence[str]) -> dict:
     n = F.col("n")
-    eta = F.col("b0") + F.col("b1") * F.col("x1") + F.col("b2") * F.col("x2")
+    x = [F.lit(1.0), *[F.col(f) for f in features]]
+    eta = sum((F.col(f"b{i}") * v for i, v in enumerate(x[1:], 1)), F.col("b0"))
     p = 1.0 / (1.0 + F.exp(-eta))
     w = n * p * (1.0 - p)
     r = n * (F.col("y") - p)
     # log-likelihood written with log1p(exp(-|eta|)) so it never overflows
     ll = n * (F.col("y") * eta - (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))))
-    # one coefficient row per group still being fitted
-    joined = data.join(small_side(coefs, n_groups), group)
-    agg = joined.groupBy(group).agg(
-        F.sum(n).alias("n"),
-        F.sum(r).alias("g0"), F.sum(r * F.col("x1")).alias("g1"), F.sum(r * F.col("x2")).alias("g2"),
-        F.sum(w).alias("h00"), F.sum(w * F.col("x1")).alias("h01"), F.sum(w * F.col("x2")).alias("h02"),
-        F.sum(w * F.col("x1") * F.col("x1")).alias("h11"),
-        F.sum(w * F.col("x1") * F.col("x2")).alias("h12"),
-        F.sum(w * F.col("x2") * F.col("x2")).alias("h22"),
-        F.sum(ll).alias("ll"),
+    pairs = [(i, j) for i in range(len(x)) for j in range(i, len(x))]
+    agg = data.join(coefs, group).groupBy(group).agg(  # one coefficient row per group still being fitted
+        F.sum(n).alias("n"), *[F.sum(r * v).alias(f"g{i}") for i, v in enumerate(x)],
+        *[F.sum(w * x[i] * x[j]).alias(f"h{i}_{j}") for i, j in pairs], F.sum(ll).alias("ll"),
         F.sum(F.when((p >= 0.5) == (F.col("y") == 1.0), n).otherwise(0)).alias("hits"))
     return {r[group]: r for r in agg.collect()}
 
 
-def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 200,
+def fit_logistic_by_group(data: DataFrame, group: str, features: Sequence[str] = ("x1", "x2"), max_iter: int = 200,
                           tol: float = 1e-6, max_coef: float = 1e6) -> DataFrame:
-    """Unpenalised logistic fit of ``y`` on ``x1`` and ``x2`` for every ``group``.
+    """Unpenalised logistic fit of ``y`` on the columns ``features`` for every ``group``.
 
-    ``data`` holds ``group, x1, x2, y`` with no NULLs. Identical rows are
+    ``data`` holds the group, the features and ``y`` with no NULLs. Identical rows are
     first collapsed into one weighted row (the likelihood is unchanged), so
-    each iteration reads at most one row per distinct (group, x1, x2, y); with
-    bounded feature domains that no longer grows with the number of rows. Returns ``group, intercept, coef1, coef2, rows,
-    score, loss, iterations, finite``. Newton steps converge quadratically, so
+    each iteration reads at most one row per distinct combination; with
+    bounded feature domains that no longer grows with the number of rows. Returns the group,
+    ``intercept, coef1, coef2, …, rows, score, loss, iterations, finite``. Newton steps converge quadratically, so
     once a step is below ``tol`` (relative) the coefficients after it are
     accurate to about ``tol`` squared. A group whose likelihood has no finite
     maximum (separable outcomes, one outcome only, a flat feature) is reported
@@ -75,7 +69,7 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 200,
     """
     spark = data.sparkSession
     parts = spark.sparkContext.defaultParallelism
-    data = (data.groupBy(group, "x1", "x2", "y").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    data = (data.groupBy(group, *features, "y").agg(F.count(F.lit(1)).cast("double").alias("n"))
             .coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK))
     # Start each group at the log-odds of its mean outcome (the best
     # intercept-only model); that saves about one Newton step.
@@ -83,14 +77,15 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 200,
     states = {}
     for r in starts:
         m = min(max(r["m"], 1e-6), 1 - 1e-6)
-        states[r[group]] = _State(beta=np.array([math.log(m / (1 - m)), 0.0, 0.0]))
-    schema = f"`{group}` string, b0 double, b1 double, b2 double"
+        states[r[group]] = _State(beta=np.array([math.log(m / (1 - m)), *[0.0] * len(features)]))
+    width = len(features) + 1
+    schema = f"`{group}` string, " + ", ".join(f"b{i} double" for i in range(width))
     for _ in range(max_iter):
         active = [g for g, s in states.items() if not s.done]
         if not active:
             break
         coefs = spark.createDataFrame([(g, *map(float, states[g].beta)) for g in active], schema)
-        sums = _sums(data, coefs, group, len(active))
+        sums = _sums(data, coefs, group, features)
         for g in active:
             s = states[g]
             s.iterations += 1
@@ -108,10 +103,8 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 200,
                 continue
             gain = ll - s.prev_ll
             s.flat = s.flat + 1 if gain <= 1e-9 + 1e-12 * abs(ll) else 0
-            grad = np.array([row["g0"], row["g1"], row["g2"]])
-            hess = np.array([[row["h00"], row["h01"], row["h02"]],
-                             [row["h01"], row["h11"], row["h12"]],
-                             [row["h02"], row["h12"], row["h22"]]])
+            grad = np.array([row[f"g{i}"] for i in range(width)])
+            hess = np.array([[row[f"h{min(i, j)}_{max(i, j)}"] for j in range(width)] for i in range(width)])
             try:
                 delta = np.linalg.solve(hess, grad)
             except np.linalg.LinAlgError:
@@ -136,7 +129,7 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 200,
     rows = []
     if final:
         coefs = spark.createDataFrame([(g, *map(float, states[g].beta)) for g in final], schema)
-        sums = _sums(data, coefs, group, len(final))
+        sums = _sums(data, coefs, group, features)
         for g in final:
             r = sums[g]
             n = r["n"]
@@ -144,8 +137,8 @@ def fit_logistic_by_group(data: DataFrame, group: str, max_iter: int = 200,
                          states[g].iterations, True))
     for g, s in states.items():
         if not s.finite:
-            rows.append((g, None, None, None, None, None, None, s.iterations, False))
+            rows.append((g, *[None] * (width + 3), s.iterations, False))
     data.unpersist()
-    out_schema = (f"`{group}` string, intercept double, coef1 double, coef2 double, rows bigint, "
-                  "score double, loss double, iterations int, finite boolean")
+    coefficients = ", ".join(["intercept double", *[f"coef{i} double" for i in range(1, width)]])
+    out_schema = f"`{group}` string, {coefficients}, rows bigint, score double, loss double, iterations int, finite boolean"
     return spark.createDataFrame(rows, out_schema)

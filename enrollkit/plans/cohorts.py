@@ -121,11 +121,12 @@ def short_statuses(panel: DataFrame) -> DataFrame:
 RATED_COLUMNS = ["hs_class__c", "high_school__c", "semester", "status", "degree_status"]
 
 
-def cohort_detail(rated: DataFrame) -> DataFrame:
-    """One row per student: status at the last check of all, first college and its rates, then per semester
-    (non-August checks) the college, its type, the projected rate and its change since the previous one.
+def cohort_detail(rated: DataFrame, streaks: DataFrame) -> DataFrame:
+    """One row per student: status at the last check of all, first college and its rates, semesters of unbroken
+    stay there and until the first bachelor's degree, then per semester (non-August checks) the college, its
+    type, the projected rate and its change since the previous one.
 
-    ``rated`` holds the projected rates per check with ``RATED_COLUMNS``.
+    ``rated`` holds the projected rates per check with ``RATED_COLUMNS``, ``streaks`` the persistence streaks.
     """
     semester = F.month("check_date") != 8
     w = Window.partitionBy("contact_id", semester).orderBy("check_idx")
@@ -136,6 +137,7 @@ def cohort_detail(rated: DataFrame) -> DataFrame:
     return (rated.withColumn("pgr_change", change).groupBy("contact_id", "hs_class__c", "high_school__c")
             .agg(F.max(latest).alias("now"), F.min(F.when(semester, first)).alias("first"),
                  F.array_sort(F.collect_list(F.when(semester, per_term))).alias("terms"))
+            .join(streaks.select("contact_id", "persist_semesters", "ba_semester"), "contact_id", "left")
             .select("contact_id", "hs_class__c", "high_school__c",
                     F.col("now.status").alias("current_status"),
                     short_status(F.col("now.status"), F.col("now.degree_status")).alias("current_short_status"),
@@ -143,7 +145,7 @@ def cohort_detail(rated: DataFrame) -> DataFrame:
                     F.col("first.college_nces").alias("first_college_nces"),
                     F.col("first.college_type").alias("first_college_type"),
                     F.col("first.pgr").alias("first_pgr"), F.col("first.irr").alias("first_irr"),
-                    "terms"))
+                    "persist_semesters", "ba_semester", "terms"))
 
 
 def cohort_rates(rated: DataFrame) -> DataFrame:

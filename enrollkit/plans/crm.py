@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.dates import month_year
 from ..functions.labels import check_degree_crm_only, is_aah, race_code, simple_college_type
 from ..functions.text import safe_name
-from ..sources.sinks import CSV, upsert, write_split
+from ..sources.sinks import CSV, replace_table, upsert, write_split
 
 RATE_COLUMNS = {
     "retention": "x1st_year_retention_rate__c",
@@ -169,6 +170,10 @@ def write_by_school(contacts: DataFrame, path: str) -> None:
                 "part_name", ["lastname", "firstname", "id"])
 
 
+#: Options under which a CSV file brings back every value: text is quoted, NULL is a mark that text doesn't have.
+BACKUP = {**CSV, "quoteAll": True, "nullValue": "\x01NULL"}
+
+
 def backup_tables(tables: dict[str, DataFrame], path: str, run_date: str) -> DataFrame:
     """Write each table as gzip CSV under ``<path>/<table>/run_date=<date>``; report row counts.
 
@@ -181,10 +186,22 @@ def backup_tables(tables: dict[str, DataFrame], path: str, run_date: str) -> Dat
         target = os.path.join(path, name)
         (df.withColumn("run_date", F.lit(run_date).cast("date"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .options(**CSV).option("compression", "gzip")
+         .options(**BACKUP).option("compression", "gzip")
          .partitionBy("run_date").csv(target))
-        copied = (spark.read.options(**CSV).option("multiLine", True)
+        copied = (spark.read.options(**BACKUP).option("multiLine", True)
                   .csv(os.path.join(target, f"run_date={run_date}")))
         rows.append((name, copied.count()))
     return (spark.createDataFrame(rows, "table_name string, rows bigint")
             .select("table_name", F.lit(run_date).cast("date").alias("run_date"), "rows"))
+
+
+def read_backup(spark: SparkSession, path: str, name: str, run_date: str, schema: StructType) -> DataFrame:
+    """Table ``name`` as ``backup_tables`` copied it on ``run_date``, with the columns and types of ``schema``."""
+    return (spark.read.schema(schema).options(**BACKUP).option("multiLine", True).option("mode", "FAILFAST")
+            .csv(os.path.join(path, name, f"run_date={run_date}")))
+
+
+def restore_tables(spark: SparkSession, path: str, run_date: str, schemas: dict[str, StructType], target: str) -> None:
+    """Replace the tables under ``target`` by their copies of ``run_date``: changed, deleted and added rows are undone."""
+    for name, schema in schemas.items():
+        replace_table(read_backup(spark, path, name, run_date, schema), os.path.join(target, f"{name}.parquet"))

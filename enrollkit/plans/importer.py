@@ -22,10 +22,10 @@ from .raw import newest
 class IncompleteLookup(RuntimeError):
     """The extract names degree titles or colleges that the lookups lack."""
 
-    def __init__(self, titles: list, colleges: list):
+    def __init__(self, titles: int, colleges: int):
         self.titles = titles
         self.colleges = colleges
-        super().__init__(f"{len(titles)} unlisted degree titles, {len(colleges)} unlisted colleges")
+        super().__init__(f"{titles} unlisted degree titles, {colleges} unlisted colleges")
 
 
 # ---------------------------------------------------------------- lookups
@@ -102,12 +102,9 @@ def missing_colleges(detail: DataFrame, colleges: DataFrame) -> DataFrame:
 
 
 def check_lookups(detail: DataFrame, colleges: DataFrame, degrees: DataFrame) -> None:
-    """Raise ``IncompleteLookup`` when the newest extract needs lookup rows that are missing.
-
-    Only the (small) lists of missing keys come back to the driver.
-    """
-    titles = missing_degree_titles(detail, degrees).collect()
-    codes = missing_colleges(detail, colleges).collect()
+    """Raise ``IncompleteLookup`` when the newest extract needs lookup rows that are missing. It tells how many."""
+    titles = missing_degree_titles(detail, degrees).count()
+    codes = missing_colleges(detail, colleges).count()
     if titles or codes:
         raise IncompleteLookup(titles, codes)
 
@@ -348,6 +345,16 @@ def crm_id_lookup(detail: DataFrame, contacts: DataFrame, accounts: DataFrame,
                     F.coalesce("account_id", F.lit("N/A")).alias("account_id")))
 
 
+def unlinked_students(detail: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Students of the newest extract without a CRM contact, as their last found line names them."""
+    hs4 = F.col("r.high_school_grad_date").substr(1, 4)
+    last = (newest(detail).where(F.col("record_found_y_n") == "Y")
+            .groupBy(drop_trailing_underscore("your_unique_identifier").alias("student_id"))
+            .agg(F.max_by(F.struct("first_name", "last_name", "high_school_grad_date"), F.struct("extract_file", "line_no")).alias("r")))
+    return last.join(contact_ids(contacts), "student_id", "left_anti").select(
+        "student_id", "r.first_name", "r.last_name", F.when(hs4.rlike(r"^[0-9]{4}$"), hs4.cast("int")).alias("hs_class"))
+
+
 IMPORT_COLUMNS = [
     "student_id", "last_name", "first_name", "hs_class", "college_nces_id", "college_name",
     "student__c", "college__c", "start_date__c", "end_date__c", "status__c", "degree_type__c",

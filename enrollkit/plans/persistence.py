@@ -74,14 +74,19 @@ def _tier_columns(rows: DataFrame, tier: Column, college: str, order: str) -> li
             for t in TIER_NAMES]
 
 
-def enrolled_on(checks: DataFrame, enrollments: DataFrame) -> DataFrame:
-    """Covering enrollments per check date: count and college per tier (greatest id wins)."""
+def covering(checks: DataFrame, enrollments: DataFrame, how: str = "inner") -> DataFrame:
+    """``checks`` with the enrollments of a real status that cover each date."""
     e = (enrollments.where(F.col("status__c").isin(REAL_STATUSES) & F.col("start_date__c").isNotNull())
          .select(F.col("student__c").alias("contact_id"), F.col("id").alias("enr_id"), "college__c",
                  "start_date__c", "end_date__c", tier_of(F.col("degree_type__c")).alias("tier")))
     cover = ((F.col("start_date__c") <= F.col("check_date"))
              & (F.col("end_date__c").isNull() | (F.col("check_date") <= F.col("end_date__c"))))
-    j = checks.join(e, (checks.contact_id == e.contact_id) & cover, "left").drop(e.contact_id)
+    return checks.join(e, (checks.contact_id == e.contact_id) & cover, how).drop(e.contact_id)
+
+
+def enrolled_on(checks: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Covering enrollments per check date: count and college per tier (greatest id wins)."""
+    j = covering(checks, enrollments, "left")
     return (j.groupBy("contact_id", "check_idx", "check_date")
             .agg(F.count("enr_id").cast("int").alias("enrolled_count"),
                  *_tier_columns(j, F.col("tier"), "college__c", "enr_id")))

@@ -295,19 +295,18 @@ def review_flags(frame: DataFrame) -> DataFrame:
               )
         .when(rule == 7, F.concat(F.lit("<Not changed>NSC indicates actually enrolled (currently "),
                                   db_status, F.lit("): "), college, start_mon))
-        .when(rule == 8, F.concat(F.lit("<Not changed>Graduation not confirmed (NSC has Attending): "),
+        .when(rule == 8, F.concat(F.lit("<Not changed>Graduation not confirmed (Attending in NSC): "),
                                   college, start_mon))
         .when(rule == 9, F.concat(F.lit("<Not changed>NSC indicates still attending (currently "),
                                   db_status, F.lit("): "), college,
                                   _fmt(F.col("i.start_date__c"), " (MMM yyyy 'start'"),
                                   F.coalesce(_fmt(F.col("d.end_date__c"), " 'currently' MM/dd/yyyy 'end)'"),
                                              F.lit(")"))))
-        .when(rule == 10, F.concat(F.lit("<Not changed>Graduation not confirmed (NSC has "),
-                                   F.col("i.status__c"), F.lit("): "), college, start_mon))
-        .when(rule == 11, F.concat(F.lit("<Changed>Unreported departure (was Attending, NSC has "),
-                                   F.col("i.status__c"), F.lit("): "), college, start_mon))
-        .when(rule == 12, F.concat(F.lit("<Not changed>Enrolled then left (NSC has "), F.col("i.status__c"),
-                                   F.lit(", currently "), db_status, F.lit("): "), college, start_mon))
+        .when(rule == 10, F.concat(F.lit("<Not changed>Graduation not confirmed ("),
+                                   F.col("i.status__c"), F.lit(" in NSC): "), college, start_mon))
+        .when(rule == 11, F.concat(F.lit("<Changed>New unreported left college: "), college, start_mon))
+        .when(rule == 12, F.concat(F.lit("<Not changed>NSC indicates actually enrolled then withdrew (currently "),
+                                   db_status, F.lit("): "), college, start_mon))
         .when(rule == 14, F.when(F.col("d.start_date__c").isNotNull(),
                                  F.concat(F.lit("<Changed>Date discrepancy ("), _dates_phrase(False),
                                           F.lit("): "), college)))
@@ -343,6 +342,12 @@ def case_names() -> Column:
     return F.create_map(*[F.lit(x) for kv in RULE_NAMES.items() for x in kv])[F.col("rule")]
 
 
+UPDATED = ["start_date__c", "end_date__c", "date_last_verified__c", "status__c", "degree_type__c", "data_source__c",
+           "degree_text__c", "major_text__c"]
+CRM_ONLY_COLUMNS = ["id", "student__c", "college__c", "status__c", "degree_type__c", "start_date__c", "end_date__c", "rule",
+                    "checked_degree_type", "flag", "case_name"]
+
+
 def classify_crm_only(existing: DataFrame, matches: DataFrame, accounts: DataFrame, as_of: str) -> DataFrame:
     """All CRM enrollments that no imported spell matched, of students outside the extract too.
 
@@ -376,8 +381,7 @@ def classify_crm_only(existing: DataFrame, matches: DataFrame, accounts: DataFra
     flag = F.when(active & body.isNotNull(),
                   F.concat(body, F.lit(": "), F.coalesce(F.col("acc_name"), F.lit("<unknown college>")),
                            F.coalesce(_fmt(F.col("start_date__c"), " (MMM yyyy 'start')"), F.lit(""))))
-    return left.select("id", "student__c", "college__c", "status__c", "degree_type__c",
-                       "start_date__c", "end_date__c", rule.alias("rule"),
+    return left.select("id", "student__c", "college__c", *UPDATED, rule.alias("rule"),
                        F.when(active, checked).otherwise(F.col("degree_type__c")).alias("checked_degree_type"),
                        flag.alias("flag")).withColumn("case_name", case_names())
 
@@ -389,16 +393,16 @@ def reconcile(imported: DataFrame, enrollments: DataFrame, accounts: DataFrame,
     # intensity codes; cut their lineage once instead of rebuilding the import.
     incoming = incoming_rows(imported).checkpoint(eager=True)
     existing = existing_rows(enrollments)
-    pairs = candidate_pairs(incoming, existing)
+    pairs = candidate_pairs(incoming, existing).checkpoint(eager=True)
     matches = greedy_match(pairs).checkpoint(eager=True)
     frame = matched_frame(matches, incoming, existing, accounts)
     updates = survivorship(frame)
     unreported = new_enrollments(incoming, matches)
     known = (F.col("student__c") != NO_ID) & (F.col("college__c") != NO_ID)
     inserts = unreported.where(known)
-    crm_only = classify_crm_only(existing, matches, accounts, as_of)
+    crm_only = classify_crm_only(existing, matches, accounts, as_of).checkpoint(eager=True)
     crm_updates = (crm_only.where(~F.col("checked_degree_type").eqNullSafe(F.col("degree_type__c")))
-                   .select("id", F.col("checked_degree_type").alias("degree_type__c")))
+                   .withColumn("degree_type__c", F.col("checked_degree_type")).select("id", *UPDATED, "rule"))
     flags = (review_flags(frame).select("student_id", "student__c", "flag", "rule", "in_row")
              .unionByName(unreported.select("student_id", "student__c", "flag", "rule", "in_row"))
              .unionByName(crm_only.where(F.col("flag").isNotNull())
@@ -409,20 +413,22 @@ def reconcile(imported: DataFrame, enrollments: DataFrame, accounts: DataFrame,
               .select(case_names().alias("case_name"), "rule", F.col("count").alias("matches"))
               .orderBy(F.desc("matches"), "rule"))
     return {"pairs": pairs, "matches": matches, "updates": updates, "inserts": inserts,
-            "flags": flags, "crm_only": crm_only, "crm_updates": crm_updates, "rule_counts": counts,
+            "flags": flags, "crm_only": crm_only.select(*CRM_ONLY_COLUMNS), "crm_updates": crm_updates, "rule_counts": counts,
             "unmatched_incoming": unreported.where(~known), "incoming": incoming}
 
 
 def decisions(run: dict[str, DataFrame]) -> DataFrame:
     """All outputs of a run as one long table; ``kind`` says which a row belongs to.
 
-    ``match``: a spell and the CRM enrollment it was paired with; ``update`` and ``insert``: what the CRM should hold; ``unmatched_incoming``: new
-    spells whose student or college has no CRM id; ``crm_only``: CRM enrollments
-    without a spell; ``flag``: texts for review; ``rule_count``: rows per case, in ``n``.
+    ``match``: a spell and the CRM enrollment it was paired with; ``update`` and ``insert``:
+    what the CRM should hold, updates with the corrected degree types of enrollments
+    without a spell; ``unmatched_incoming``: new spells whose student or college has no
+    CRM id; ``crm_only``: CRM enrollments without a spell; ``flag``: texts for review;
+    ``rule_count``: rows per case, in ``n``.
     """
-    fields = ["in_row", "id", "rule", "student__c", "college__c", "status__c", "degree_type__c", "start_date__c", "end_date__c", "flag"]
+    fields = ["in_row", "id", "rule", "student__c", "college__c", *UPDATED, "flag"]
     rules = run["matches"].select("in_row", F.col("db_id").alias("id"), "rule")
-    parts = {"match": rules, "update": run["updates"], "insert": run["inserts"],
+    parts = {"match": rules, "update": run["updates"].unionByName(run["crm_updates"], allowMissingColumns=True), "insert": run["inserts"],
              "unmatched_incoming": run["unmatched_incoming"], "crm_only": run["crm_only"], "flag": run["flags"],
              "rule_count": run["rule_counts"].withColumn("n", F.col("matches"))}
     out = None
@@ -447,14 +453,9 @@ def apply_changes(enrollments: DataFrame, updates: DataFrame, crm_updates: DataF
                   inserts: DataFrame) -> DataFrame:
     """The CRM enrollment table after the reconciliation's updates and inserts."""
     from ..sources.sinks import upsert
-    cols = ["id", "start_date__c", "end_date__c", "date_last_verified__c", "status__c",
-            "degree_type__c", "data_source__c", "degree_text__c", "major_text__c"]
-    merged = upsert(enrollments, updates.select(*cols), "id")
-    merged = upsert(merged, crm_updates, "id")
-    new = inserts.select(
-        F.concat(F.lit("new:"), F.col("in_row")).alias("id"), "student__c", "college__c",
-        "start_date__c", "end_date__c", "date_last_verified__c", "status__c", "degree_type__c",
-        "data_source__c", "degree_text__c", "major_text__c")
+    changes = updates.select("id", *UPDATED).unionByName(crm_updates.select("id", *UPDATED))
+    merged = upsert(enrollments, changes, "id")
+    new = inserts.select(F.concat(F.lit("new:"), F.col("in_row")).alias("id"), "student__c", "college__c", *UPDATED)
     return merged.unionByName(new, allowMissingColumns=True)
 
 

@@ -27,9 +27,51 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str],
      .partitionBy(*cols).format(fmt).options(**options).save(path))
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Full rebuild of a table."""
-    df.write.mode("overwrite").format(fmt).save(path)
+def _file_system(df: DataFrame, path: str):
+    """(file system of ``path``, constructor of its paths), as Spark's own storage settings give them."""
+    spark = df.sparkSession
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
+    """Full rebuild of a table: written beside the old one, then put in its place.
+
+    If the job fails, the old table is still there. Afterwards the old table is kept
+    under the returned name, for its owner to remove; None if there was none.
+    """
+    files, make = _file_system(df, path)
+    run = uuid.uuid4().hex
+    staging, replaced = f"{path.rstrip('/')}.new-{run}", f"{path.rstrip('/')}.replaced-{run}"
+    df.write.format(fmt).save(staging)
+    had_one = files.exists(make(path))
+    if had_one and not files.rename(make(path), make(replaced)):
+        raise OSError(f"could not move the old table {path}")
+    if not files.rename(make(staging), make(path)):
+        raise OSError(f"could not put {staging} in place of {path}")
+    return replaced if had_one else None
+
+
+#: Column that says which part of a divided table a row is in, and the usual number of parts.
+PART, PARTS = "table_part", 64
+
+
+def upsert_parts(path: str, changes: DataFrame, key: str, parts: int = PARTS) -> None:
+    """Apply ``changes`` to the table at ``path``, rewriting only the parts that hold one of their keys.
+
+    The table is divided by the hash of ``key`` into ``parts`` folders, always the same
+    number, and starts with the first changes. Applying the same changes again leaves it
+    as it is, so a failed run can be repeated.
+    """
+    spark = changes.sparkSession
+    files, make = _file_system(changes, path)
+    placed = changes.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
+    if files.exists(make(path)):
+        touched = [r[0] for r in placed.select(PART).distinct().collect()]
+        old = spark.read.parquet(path).where(F.col(PART).isin(touched))
+        # The parts to be replaced are read here, so the new rows are stored before.
+        placed = upsert(old, placed, key).checkpoint()
+    replace_partitions(placed, path, PART)
 
 
 def write_single_csv(df: DataFrame, folder: str, file_name: str, order_by: list[str] | None = None) -> str:
@@ -40,10 +82,8 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order_by: list[
     part file is renamed through Hadoop's file system, so ``folder`` can be on any
     storage. A file of that name must not exist yet.
     """
-    spark = df.sparkSession
     staging, target = os.path.join(folder, f"_{file_name}.{uuid.uuid4().hex}"), os.path.join(folder, file_name)
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(staging).getFileSystem(spark._jsc.hadoopConfiguration())
+    files, path = _file_system(df, staging)
     if files.exists(path(target)):
         raise FileExistsError(target)
     one = df.repartition(1)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_ymd
+from ..sources.sinks import PART, upsert_parts
 
 
 def read_lines(spark: SparkSession, folder: str, file_glob: str, schema,
@@ -34,18 +35,30 @@ def first_seen_aggregate(lines: DataFrame) -> DataFrame:
 def run_student_first_seen(lines: DataFrame, output_path: str, checkpoint_path: str) -> None:
     """Maintain per-student first and last report dates; runs until the input is drained.
 
-    The aggregate's state lives in the checkpoint, and each batch rewrites the
-    complete result, so a restart neither loses nor double-counts lines.
+    The aggregate's state lives in the checkpoint. A batch brings the students it
+    reports with their totals so far, which replace those in the output; parts of the
+    output without such a student aren't touched. A restart neither loses nor
+    double-counts lines, since totals can be written again. Read the output with
+    ``student_first_seen``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        batch.persist()
+        try:
+            upsert_parts(output_path, batch, "your_unique_identifier")
+        finally:
+            batch.unpersist()
 
-    q = (first_seen_aggregate(lines).writeStream.outputMode("complete")
+    q = (first_seen_aggregate(lines).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint_path)
          .foreachBatch(write).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def student_first_seen(spark: SparkSession, output_path: str) -> DataFrame:
+    """The result that ``run_student_first_seen`` keeps."""
+    return spark.read.parquet(output_path).drop(PART)
+
+
 CODE_PATTERN = r"^[0-9]{6}-[0-9]{2}$"
 
 

@@ -80,6 +80,8 @@ def test_current_status_is_that_of_the_last_check_even_in_august(spark):
                                   "semester string, status string, degree_status string")
     rates = spark.createDataFrame([(0, "X", "12", "4 yr", 0.5, 0.6), (1, None, None, None, None, None)],
                                   "check_idx int, college_name string, college_nces string, college_type string, pgr double, irr double")
-    row = cohorts.cohort_detail(panel.join(rates, "check_idx")).first()
+    streaks = spark.createDataFrame([("c", 1, 0)], "contact_id string, persist_semesters int, ba_semester int")
+    row = cohorts.cohort_detail(panel.join(rates, "check_idx"), streaks).first()
+    assert (row["persist_semesters"], row["ba_semester"]) == (1, 0)
     assert row["first_college_type"] == row["terms"][0]["college_type"] == "4 yr"
     assert row["current_status"] == "Not enrolled" and len(row["terms"]) == 1 and row["first_college"] == "X"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from enrollkit.functions.numbers import to_number
-from enrollkit.sources.files import clean_header, read_extract, read_table, stack_snapshots
+from enrollkit.sources.files import clean_header, csv_records, read_extract, read_table, stack_snapshots
 from enrollkit.sources.tables import EXTRACT_FIELDS
 
 DELIVERED_HEADERS = [
@@ -77,3 +77,25 @@ def test_numbers_and_stacked_snapshots(spark):
     t = spark.createDataFrame([("s1", 2019, 1), ("s1", 2019, 2), ("s2", 2015, 5)], "k string, y int, v int")
     stacked = stack_snapshots({"2020-01-01": t, "2021-01-01": t.drop("y")})
     assert stacked.count() == 6 and stacked.where(F.col("y").isNull()).count() == 3
+
+
+def test_values_with_line_breaks_over_several_splits(spark, tmp_path):
+    values = ["plain", 'a "b" c', "one\ntwo", "one\r\ntwo\r\n", "\n\n", '"\n"', "x" * 900, " padded ", "é, ß", '",\n"', None]
+    rows = [(i, values[i % len(values)], values[i * 7 % len(values)]) for i in range(400)]
+    names = ["number", "first text", "second"]
+    quoted = lambda v: "" if v is None else '"' + v.replace('"', '""') + '"'
+    for k, end in enumerate(("\n", "\r\n")):
+        part = [",".join([str(i), quoted(a), quoted(b)]) for i, a, b in rows[k::2]]
+        (tmp_path / f"part{k}.csv").write_bytes((end.join([",".join(names), *part]) + end).encode())
+    schema = StructType([StructField("number", IntegerType()), StructField("text", StringType()), StructField("second", StringType()),
+                         StructField("missing", StringType())])
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in before:
+        spark.conf.set(key, "2000")
+    try:
+        table = read_table(spark, str(tmp_path), schema, {"first text": "text"})
+        assert csv_records(spark, str(tmp_path)).select("block").distinct().count() > 10
+        assert sorted(map(tuple, table.collect()), key=str) == sorted(((*r, None) for r in rows), key=str)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

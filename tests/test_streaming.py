@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer, and a rerun on the same checkpoint changes nothing."""
 
 import datetime as dt
+import glob
 import os
 import re
 import tempfile
@@ -8,6 +9,7 @@ import tempfile
 import pandas as pd
 
 from enrollkit.streaming import extract_stream
+from enrollkit.sources.sinks import PART
 from enrollkit.sources.tables import load
 
 
@@ -20,15 +22,34 @@ def test_first_seen_equals_batch_and_survives_rerun(spark, odd_dir):
     base = tempfile.mkdtemp(prefix="first-seen-")
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
     extract_stream.run_student_first_seen(_stream(spark, odd_dir), out, ckpt)
-    first = spark.read.parquet(out)
+    first = extract_stream.student_first_seen(spark, out)
     batch = extract_stream.first_seen_aggregate(load(spark, odd_dir, "enrollment_detail"))
     assert first.exceptAll(batch).count() == 0 and batch.exceptAll(first).count() == 0
     # a restart with nothing new keeps the same result
     extract_stream.run_student_first_seen(_stream(spark, odd_dir), out, ckpt)
-    again = spark.read.parquet(out)
+    again = extract_stream.student_first_seen(spark, out)
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
 
 
+def test_a_batch_rewrites_only_the_parts_of_its_students(spark, small_dir, tmp_path):
+    lines = load(spark, small_dir, "enrollment_detail")
+    source, out, progress = (str(tmp_path / name) for name in ("in", "out", "progress"))
+    known = lines.select("your_unique_identifier").distinct().orderBy("your_unique_identifier").limit(2)
+    parts = lambda: {f for f in glob.glob(f"{out}/{PART}=*/*.parquet")}
+    lines.write.parquet(source)
+    run = lambda: extract_stream.run_student_first_seen(extract_stream.read_lines(spark, source, "*.parquet", lines.schema), out, progress)
+    run()
+    before = parts()
+    again = lines.join(known, "your_unique_identifier", "left_semi").select(lines.columns)
+    again.write.mode("append").parquet(source)
+    run()
+    folders = lambda files: {os.path.dirname(f) for f in files}
+    assert len(folders(before)) > 10 and 1 <= len(folders(before - parts())) <= 2
+    want = extract_stream.first_seen_aggregate(spark.read.parquet(source))
+    found = extract_stream.student_first_seen(spark, out)
+    assert sorted(found.collect()) == sorted(want.collect())
+
+
 def _valid_date(s):
     if s is None or not re.fullmatch(r"[0-9]{8}", s.strip()):
         return None
