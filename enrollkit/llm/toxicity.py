@@ -24,6 +24,8 @@ immigrants refugees foreigners citizens migrants immigrés ausländer inmigrante
 deaf blind disabled elderly young
 """.strip().splitlines()]
 STEMS = range(4, 8)
+#: Letters beyond which a run also counts by the runs of three inside it, as text without spaces between words needs.
+LONG_RUN = 20
 #: Labelled texts that the model is fitted on at most, and words and stems that it may use.
 FIT_TEXTS, FEATURES = 12_000, 2_000
 
@@ -39,8 +41,9 @@ def text_words(text: Column) -> Column:
 
 
 def _forms(word: str) -> list[str]:
-    """The word, marked by a space, and its beginnings."""
-    return [word + " ", *(word[:n] for n in STEMS if len(word) >= n)]
+    """The word, marked by a space, its beginnings, and the runs of three letters, marked by a star, inside a long run."""
+    inner = {f"*{word[i:i + 3]}" for i in range(len(word) - 2)} if len(word) > LONG_RUN else ()
+    return [word + " ", *(word[:n] for n in STEMS if len(word) >= n), *inner]
 
 
 class Presence:
@@ -106,8 +109,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndar
     if not 0 < toxic < n:
         return [], np.zeros(0, np.float32), 30.0 if toxic else -30.0
     word = F.col("w")
-    forms = F.array_distinct(F.flatten(F.transform("words", lambda w: F.array(
-        F.concat(w, F.lit(" ")), *[F.substring(w, 1, k) for k in STEMS]))))
+    inner = lambda w: F.when(F.length(w) > LONG_RUN, F.transform(
+        F.sequence(F.lit(1), F.length(w) - 2), lambda i: F.concat(F.lit("*"), F.substring(w, i, 3)))).otherwise(F.array().cast("array<string>"))
+    forms = F.array_distinct(F.flatten(F.transform("words", lambda w: F.concat(F.array(
+        F.concat(w, F.lit(" ")), *[F.substring(w, 1, k) for k in STEMS]), inner(w)))))
     share = F.col("bad") / toxic - F.col("good") / (n - toxic)
     spread = (F.col("bad") + F.col("good") + 1) / n
     found = (texts.select("toxic", F.explode(forms).alias("w")).where(F.length(word) >= STEMS[0]).groupBy("w")

@@ -347,6 +347,24 @@ def test_toxicity_on_held_out_texts(spark, docs, data_root):
     assert len(none) == len(TEXTS) and all(r.predicted == 0 for r in none)
 
 
+def test_toxicity_in_text_without_spaces(spark):
+    pick, letters = random.Random(6), "田中山川本木村井石原小大高松野上下内外東西南北"  # texts made up for the test; one run stands for an insult
+    texts = ["".join(pick.choices(letters, k=40)) for _ in range(600)]
+    texts = [t[:20] + "馬鹿者" * (i % 3 == 0) + t[20:] for i, t in enumerate(texts)]
+    df = spark.createDataFrame([(i, t, int(i % 3 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, toxic int")
+    scored = toxicity.toxicity(df, df).where("held_out").collect()
+    assert np.mean([r.predicted == (r.doc_id % 3 == 0) for r in scored]) > 0.98
+
+
+def test_held_out_toxicity_labels_change_no_score(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    hidden = toxicity.held_out(toxicity.F.col("doc_id"))
+    other = labels.withColumn("toxic", toxicity.F.when(hidden, 1 - toxicity.F.col("toxic")).otherwise(toxicity.F.col("toxic")))
+    before, after = (by_id(toxicity.toxicity(docs, x)) for x in (labels, other))
+    assert all(abs(before[i].score - after[i].score) < 1e-9 for i in before)
+
+
 def test_swapped_terms_lose_their_weight():
     pick = np.random.default_rng(2)
     y = (pick.random(400) < 0.5).astype(np.float32)
