@@ -263,6 +263,41 @@ def test_numbers_side_by_side_are_found_apart():
         assert [text[a:b] for _, a, b in spans] == want
 
 
+def test_personal_data_planted_in_real_contexts(spark, data_root):
+    """Between words of real documents, made-up personal numbers and keys are found and other numbers stay."""
+    pick = random.Random(8)
+    digits = lambda shape: "".join(pick.choice("123456789") if c == "1" else str(pick.randrange(10)) if c == "0" else "0" if c == "Z" else c for c in shape)
+    key = lambda n: "".join(pick.choice("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789") for _ in range(n))
+    private = {"number": lambda: pick.choice([digits("(100) 100-0000"), digits("100-100-0000"), digits("Z1 00 00 00 00"), digits("Z10 00000000"),
+                                              digits("Z1000 000000"), "GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"]),
+               "secret": lambda: pick.choice([key(32), key(40), key(64), "ghp_" + key(36)])}
+    public = [lambda: " ".join(digits("10") for _ in range(6)), lambda: digits("100 000 000"), lambda: "2019-05-17", lambda: digits("1000000"),
+              lambda: "17.05.2019", lambda: digits("1.00000000"), lambda: "1990 1991 1992", lambda: "978-3-16-148410-0", lambda: "10:30:00",
+              lambda: "a-long-hyphenated-name-of-2019", lambda: "1, 4, 9, 16, 25, 36"]
+    words = [w for r in table(spark, os.path.join(data_root, "sf0.01"), "documents").limit(60).collect() for w in r.text.split() if w.isalpha()]
+    hit, all_found, kept = collections.Counter(), collections.Counter(), []
+    for i in range(1200):
+        a, b = (" ".join(words[k:k + 6]) for k in (pick.randrange(len(words) - 6), pick.randrange(len(words) - 6)))
+        kind = ["number", "secret", None][i % 3]
+        planted = private[kind]() if kind else pick.choice(public)()
+        spans, = personal_data.find_spans([f"{a} {planted} {b}."], personal_data.judge())
+        if kind:
+            all_found[kind] += 1
+            hit[kind] += [(s, e) for _, s, e in spans] == [(len(a) + 1, len(a) + 1 + len(planted))]
+        else:
+            kept.append(not spans)
+    assert hit["number"] > 0.95 * all_found["number"] and hit["secret"] > 0.95 * all_found["secret"] and np.mean(kept) > 0.97
+
+
+def test_personal_data_takes_time_in_proportion():
+    def spent(n):
+        start = time.process_time()
+        personal_data.find_spans(["212-555-0100 10.0.0.25 " * n], personal_data.judge())
+        return time.process_time() - start
+    spent(10)
+    assert spent(4000) < 8 * spent(1000) + 0.5
+
+
 def test_long_secrets_are_found():
     pick = random.Random(4)
     for n in (40, 200, 204, 3000):  # made up for the test
