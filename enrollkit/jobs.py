@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import (audits, cohorts, contacts, crm, graduates, importer, odds, outcomes, persistence, raw,
                     reconcile, spells, terms)
 from .session import scratch_path
-from .sources.sinks import replace_table, write_single_csv
+from .sources.sinks import PART, replace_table, start_parts, write_single_csv
 from .sources.tables import Tables
 
 
@@ -28,7 +28,8 @@ def clean_spells(spark: SparkSession, data_dir: str, out_path: str | None = None
 
 def crm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM-shaped spells with the CRM degree type and departure statuses."""
-    return spells.crm_spells(Tables(spark, data_dir).enrollment_detail)
+    t = Tables(spark, data_dir)
+    return spells.crm_spells(t.enrollment_detail, t.degree_overrides)
 
 
 def gap_islands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,10 +507,16 @@ def rule_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reconcile(spark, data_dir)["rule_counts"]
 
 
-def apply_reconciliation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_reconciliation_changes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The CRM enrollments after the reconciliation; a divided table at ``out_path`` is made if missing, then changed in place."""
     r = _reconcile(spark, data_dir)
-    return reconcile.apply_changes(Tables(spark, data_dir).crm_enrollments, r["updates"],
-                                   r["crm_updates"], r["inserts"])
+    enrollments = Tables(spark, data_dir).crm_enrollments
+    changes = r["updates"], r["crm_updates"], r["inserts"]
+    if out_path is None:
+        return reconcile.apply_changes(enrollments, *changes)
+    start_parts(enrollments, out_path, "id")
+    reconcile.apply_changes_to(out_path, *changes)
+    return spark.read.parquet(out_path).drop(PART)
 
 
 def attach_enrollment_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -574,3 +581,57 @@ def streaming_extract_validation(spark: SparkSession, data_dir: str, out_path: s
         return spark.read.parquet(quarantine).select("extract_file", "line_no", "reason")
     except AnalysisException:
         return spark.createDataFrame([], "extract_file string, line_no int, reason string")
+
+
+# ---------------------------------------------------------------- jobs that write to a fresh folder
+
+def _written(job, name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    return job(spark, data_dir, scratch_path(spark, name))
+
+
+def write_clean_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``clean_spells``, written by extract date."""
+    return _written(clean_spells, "clean_spells", spark, data_dir)
+
+
+def write_extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ingest_extract_snapshots``, written by extract date."""
+    return _written(ingest_extract_snapshots, "extract_snapshots", spark, data_dir)
+
+
+def write_missing_colleges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``missing_colleges``, written as a CSV file for the owners of the lookup."""
+    return _written(missing_colleges, "missing_colleges", spark, data_dir)
+
+
+def write_missing_degree_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``missing_degree_titles``, written as a CSV file for the owners of the lookup."""
+    return _written(missing_degree_titles, "missing_degree_titles", spark, data_dir)
+
+
+def write_import_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``import_extract``; the import file is written only if the lookups are complete, the spells are returned either way."""
+    try:
+        return _written(import_extract, "import", spark, data_dir)
+    except importer.IncompleteLookup:
+        return import_extract(spark, data_dir)
+
+
+def write_currently_enrolled_at(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``fix_currently_enrolled_at``, with the corrected contacts written."""
+    return _written(fix_currently_enrolled_at, "contacts", spark, data_dir)
+
+
+def write_export_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``export_by_school``, with one CSV folder written per school."""
+    return _written(export_by_school, "export_by_school", spark, data_dir)
+
+
+def write_degree_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``degree_table``, written in full."""
+    return _written(degree_table, "degree_table", spark, data_dir)
+
+
+def write_graduate_submission_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``graduate_submission_file``, written as one CSV file."""
+    return _written(graduate_submission_file, "submission", spark, data_dir)

@@ -11,10 +11,12 @@ the resulting match table.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import check_degree_matched, check_degree_crm_only
+from ..sources.sinks import PARTS, upsert, upsert_parts
 from .crm import warning_parts
 
 NEAR_LOW, NEAR_HIGH = -60, 131
@@ -128,24 +130,44 @@ def candidate_pairs(incoming: DataFrame, existing: DataFrame) -> DataFrame:
                     F.col("d.id").alias("db_id"), _rule().alias("rule"))
 
 
-BLOCK_LIMIT = 10_000
+#: Candidate pairs of a block up to which it is folded in one array, and up to which one task walks through it.
+BLOCK_LIMIT, WALK_LIMIT = 10_000, 5_000_000
 
 
-def greedy_match(pairs: DataFrame, block_limit: int = BLOCK_LIMIT) -> DataFrame:
+def greedy_match(pairs: DataFrame, block_limit: int = BLOCK_LIMIT, walk_limit: int = WALK_LIMIT) -> DataFrame:
     """One-to-one assignment per (contact, college) block in rule order, later rows first.
 
     Blocks of up to ``block_limit`` candidate pairs (all real ones) are folded
-    in one array each; larger blocks take the distributed rounds, which give
-    the same assignment without gathering the block.
+    in one array each, and blocks of up to ``walk_limit`` (some two thousand rows
+    on both sides) walked through in one pass, whatever their dates. Still larger
+    blocks take the distributed rounds, which give the same assignment without
+    gathering the block.
     """
     block = ["student__c", "college__c"]
     sizes = pairs.groupBy(*block).agg(F.count(F.lit(1)).alias("_pairs"))
     sized = pairs.join(sizes, block)
     small = _fold_match(sized.where(F.col("_pairs") <= block_limit).drop("_pairs"))
-    large = sized.where(F.col("_pairs") > block_limit).drop("_pairs")
+    large = sized.where(F.col("_pairs") > block_limit)
     if large.isEmpty():
         return small
-    return small.unionByName(_dominance_rounds(large))
+    walked = (large.where(F.col("_pairs") <= walk_limit).select(*block, "rule", "in_rank", "in_row", "db_id")
+              .groupBy(*block).applyInArrow(_walk, "student__c string, college__c string, rule int, in_row string, db_id string"))
+    matches = small.unionByName(walked)
+    huge = large.where(F.col("_pairs") > walk_limit).drop("_pairs")
+    return matches if huge.isEmpty() else matches.unionByName(_dominance_rounds(huge))
+
+
+def _walk(block: pa.Table) -> pa.Table:
+    """The greedy assignment of one block: each pair in order, if both its rows are still free."""
+    ordered = block.sort_by([("rule", "ascending"), ("in_rank", "descending"), ("in_row", "descending"), ("db_id", "descending")])
+    rows, records = (ordered[c].combine_chunks().dictionary_encode().indices.to_pylist() for c in ("in_row", "db_id"))
+    used_rows, used_records, taken = set(), set(), []
+    for place, (row, record) in enumerate(zip(rows, records)):
+        if row not in used_rows and record not in used_records:
+            used_rows.add(row)
+            used_records.add(record)
+            taken.append(place)
+    return ordered.take(taken).select(["student__c", "college__c", "rule", "in_row", "db_id"])
 
 
 def _dominance_rounds(pairs: DataFrame) -> DataFrame:
@@ -452,13 +474,18 @@ def rollup_flags(flags: DataFrame) -> DataFrame:
 def apply_changes(enrollments: DataFrame, updates: DataFrame, crm_updates: DataFrame,
                   inserts: DataFrame) -> DataFrame:
     """The CRM enrollment table after the reconciliation's updates and inserts."""
-    from ..sources.sinks import upsert
     changes = updates.select("id", *UPDATED).unionByName(crm_updates.select("id", *UPDATED))
     merged = upsert(enrollments, changes, "id")
     new = inserts.select(F.concat(F.lit("new:"), F.col("in_row")).alias("id"), "student__c", "college__c", *UPDATED)
     return merged.unionByName(new, allowMissingColumns=True)
 
 
+def apply_changes_to(path: str, updates: DataFrame, crm_updates: DataFrame, inserts: DataFrame, parts: int = PARTS) -> None:
+    """Apply the changes to the enrollments at ``path``, a table divided by id; only parts with a changed id are rewritten."""
+    upsert_parts(path, updates.select("id", *UPDATED).unionByName(crm_updates.select("id", *UPDATED)), "id", parts)
+    upsert_parts(path, inserts.select(F.concat(F.lit("new:"), F.col("in_row")).alias("id"), "student__c", "college__c", *UPDATED), "id", parts)
+
+
 def attach_intensity(updates: DataFrame, inserts: DataFrame, incoming: DataFrame) -> DataFrame:
     """The extract's enrollment status code on each update (by its incoming row) and insert."""
     codes = incoming.select("in_row", "enrollment_status__c")

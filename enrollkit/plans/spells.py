@@ -189,30 +189,15 @@ CRM_SPELL_COLUMNS = [
 ]
 
 
-# Colleges whose graduated spells without a degree type get a fixed one
-# (college name as reported, degree type).
-CRM_DEGREE_OVERRIDES = {
-    "POST UNIVERSITY - ACCELERATED DEGREE": "Bachelors",
-    "GRAND CANYON UNIVERSITY-TRADITIONAL": "Bachelors",
-    "MARIST COLLEGE": "Bachelors",
-    "WESLEYAN UNIVERSITY": "Bachelors",
-    "UNIVERSITY OF CALIFORNIA-LOS ANGELES": "Bachelors",
-    "SOKA UNIVERSITY OF AMERICA": "Bachelors",
-    "CARRINGTON COLLEGE OF CALIFORNIA-SAN JOS": "Associates",
-    "FOOTHILL COLLEGE": "Associates",
-}
-
-
-def crm_spells(detail: DataFrame, gap: int = GAP_DAYS,
-               degree_overrides: dict[str, str] | None = None) -> DataFrame:
+def crm_spells(detail: DataFrame, degree_overrides: DataFrame | None = None, gap: int = GAP_DAYS) -> DataFrame:
     """CRM-shaped variant of the spells: a CRM degree type and its own departure statuses.
 
     The degree type is classified on every line (college level first) and the
-    spell takes the greatest; a graduated spell still without one takes the
-    override listed for its college name. The major is the greatest over the
+    spell takes the greatest; a graduated spell still without one takes the type
+    that ``degree_overrides`` (college_name, degree_type) lists for its college,
+    whose name may be in another case. The major is the greatest over the
     spell's lines.
     """
-    overrides = CRM_DEGREE_OVERRIDES if degree_overrides is None else degree_overrides
     lines = dated_lines(detail).withColumn(
         "line_degree_type", crm_degree_type("degree_title", "_2_year_4_year", "graduated"))
     n = spell_chain(detail, gap, lines=lines,
@@ -221,6 +206,11 @@ def crm_spells(detail: DataFrame, gap: int = GAP_DAYS,
     status = crm_spell_status(F.col("graduated"), F.col("latest.enrollment_status"),
                               F.col("college_code_branch"), F.col("next_start"),
                               F.col("next_college"), F.col("days_to_next"), gap)
+    degree = F.col("degree_type")
+    if degree_overrides is not None:
+        listed = degree_overrides.groupBy(F.upper("college_name").alias("_college")).agg(F.max("degree_type").alias("_listed"))
+        n = n.join(listed, F.upper("college_name") == F.col("_college"), "left")
+        degree = F.when((degree == "") & F.col("graduated"), F.coalesce("_listed", degree)).otherwise(degree)
     return n.select(
         "as_of",
         F.concat("your_unique_identifier", "college_code_branch",
@@ -232,8 +222,7 @@ def crm_spells(detail: DataFrame, gap: int = GAP_DAYS,
         F.col("end_date").alias("end_date__c"),
         F.col("as_of").alias("date_last_verified__c"),
         status.alias("status__c"),
-        _with_override(F.col("degree_type"), F.col("graduated"), F.col("college_name"),
-                       overrides).alias("degree_type__c"),
+        degree.alias("degree_type__c"),
         F.lit("National Student Clearinghouse").alias("data_source__c"),
         F.col("degree_title").alias("degree_text__c"),
         F.col("max_major").alias("major_text__c"),
@@ -241,14 +230,6 @@ def crm_spells(detail: DataFrame, gap: int = GAP_DAYS,
         F.col("next_start").alias("next_start_date__c"))
 
 
-def _with_override(degree, graduated, college, overrides: dict[str, str]):
-    if not overrides:
-        return degree
-    listed = F.create_map(*[F.lit(x) for kv in overrides.items() for x in kv])
-    return F.when((degree == "") & graduated, F.coalesce(F.try_element_at(listed, college), degree)
-                  ).otherwise(degree)
-
-
 def write_clean_spells(detail: DataFrame, path: str, gap: int = GAP_DAYS) -> None:
     """Write the spells of the extracts in ``detail``, replacing only those as_of partitions."""
     from ..sources.sinks import replace_partitions

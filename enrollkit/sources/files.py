@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
+from ..functions.numbers import to_number
 from ..operators.rowid import dense_row_index
 from .tables import EXTRACT_FIELDS
 
@@ -77,13 +78,20 @@ def read_table(spark: SparkSession, path: str, schema: StructType,
                rename: Mapping[str, str] | None = None) -> DataFrame:
     """Read a header CSV table, rename its columns and cast them to ``schema``.
 
-    Values that do not parse as the declared type become NULL instead of
-    failing the job.
+    Numbers may have surrounding spaces and thousands separators. Values that do not
+    parse as the declared type become NULL instead of failing the job.
     """
     records = csv_records(spark, path)
     rename = dict(rename or {})
     found = {rename.get(c, c): F.col(f"values.`{c}`") for c in records.schema["values"].dataType.names}
-    return records.select(*[found.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def typed(field: StructField) -> Column:
+        text = found.get(field.name, F.lit(None).cast("string"))
+        if isinstance(field.dataType, NumericType):
+            text = to_number(text, "int" if isinstance(field.dataType, IntegralType) else "float")
+        return text.try_cast(field.dataType).alias(field.name)
+
+    return records.select(*map(typed, schema.fields))
 
 
 def stack_snapshots(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -56,6 +56,17 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
 PART, PARTS = "table_part", 64
 
 
+def _placed(df: DataFrame, key: str, parts: int) -> DataFrame:
+    return df.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
+
+
+def start_parts(df: DataFrame, path: str, key: str, parts: int = PARTS) -> None:
+    """Write ``df`` as a divided table for ``upsert_parts``, unless ``path`` exists."""
+    files, make = _file_system(df, path)
+    if not files.exists(make(path)):
+        replace_partitions(_placed(df, key, parts), path, PART)
+
+
 def upsert_parts(path: str, changes: DataFrame, key: str, parts: int = PARTS) -> None:
     """Apply ``changes`` to the table at ``path``, rewriting only the parts that hold one of their keys.
 
@@ -65,7 +76,7 @@ def upsert_parts(path: str, changes: DataFrame, key: str, parts: int = PARTS) ->
     """
     spark = changes.sparkSession
     files, make = _file_system(changes, path)
-    placed = changes.withColumn(PART, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
+    placed = _placed(changes, key, parts)
     if files.exists(make(path)):
         touched = [r[0] for r in placed.select(PART).distinct().collect()]
         old = spark.read.parquet(path).where(F.col(PART).isin(touched))

@@ -18,7 +18,7 @@ EXTRACT_FIELDS = [
 TABLES = (
     "enrollment_detail", "college_list", "degree_list", "crm_accounts", "crm_contacts",
     "crm_enrollments", "hs_graduates", "student_history", "site_history",
-    "admission_results", "odds_cases",
+    "admission_results", "odds_cases", "degree_overrides",
 )
 
 

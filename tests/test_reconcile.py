@@ -134,10 +134,12 @@ def test_distributed_rounds_equal_fold(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         pairs = jobs._reconcile(spark, d)["pairs"]
         fold = reconcile.greedy_match(pairs)
-        rounds = reconcile.greedy_match(pairs, block_limit=0)
+        rounds = reconcile.greedy_match(pairs, block_limit=0, walk_limit=0)
+        walk = reconcile.greedy_match(pairs, block_limit=0)
         cols = ["rule", "in_row", "db_id"]
         assert sorted(tuple(r) for r in fold.select(*cols).collect()) == \
-            sorted(tuple(r) for r in rounds.select(*cols).collect())
+            sorted(tuple(r) for r in rounds.select(*cols).collect()) == \
+            sorted(tuple(r) for r in walk.select(*cols).collect())
 
 
 def test_rounds_on_one_large_block(spark):
@@ -148,7 +150,7 @@ def test_rounds_on_one_large_block(spark):
              for i in range(1, 41) for j in range(30) if rng.random() < 0.5]
     df = spark.createDataFrame(pairs, "student__c string, college__c string, in_row string, in_rank int, "
                                       "db_id string, rule int")
-    got = sorted(tuple(r) for r in reconcile.greedy_match(df, block_limit=0)
+    got = sorted(tuple(r) for r in reconcile.greedy_match(df, block_limit=0, walk_limit=0)
                  .select("rule", "in_row", "db_id").collect())
     assert got == sorted(_greedy_model(pairs))
 
@@ -161,12 +163,47 @@ def test_alike_rows_of_a_large_block_match_at_once(spark, monkeypatch):
     checkpoints = []
     write = type(df).checkpoint
     monkeypatch.setattr(type(df), "checkpoint", lambda self, eager=True: checkpoints.append(1) or write(self, eager))
-    got = sorted(tuple(r) for r in reconcile.greedy_match(df, block_limit=0)
+    got = sorted(tuple(r) for r in reconcile.greedy_match(df, block_limit=0, walk_limit=0)
                  .select("rule", "in_row", "db_id").collect())
     assert got == sorted(_greedy_model(pairs))
     assert len(checkpoints) <= 4
 
 
+def test_a_large_block_with_shifted_starts_is_one_pass(spark):
+    """1,200 spells and records whose dates partly overlap: each spell is near about a fifth of the records."""
+    n = 1200
+    pairs = (spark.range(n).selectExpr("id AS i").crossJoin(spark.range(n).selectExpr("id AS j"))
+             .selectExpr("'c1' AS student__c", "'a1' AS college__c", "concat('i', lpad(i, 4, '0')) AS in_row", "int(i) AS in_rank",
+                         "concat('d', lpad(j * 7 % 1200, 4, '0')) AS db_id", "int(CASE WHEN abs(i - j) < 60 THEN 5 WHEN (i + j) % 3 = 0 THEN 14 ELSE 17 END) AS rule"))
+    rows = pairs.toPandas().sort_values(["rule", "in_rank", "db_id"], ascending=[True, False, False])
+    taken, used = [], set()
+    for rule, row, record in zip(rows.rule, rows.in_row, rows.db_id):
+        if row not in used and record not in used:
+            used |= {row, record}
+            taken.append((rule, row, record))
+    got = reconcile.greedy_match(pairs).select("rule", "in_row", "db_id").collect()
+    assert len(got) == n and sorted(map(tuple, got)) == sorted(taken)
+
+
+def test_one_changed_enrollment_rewrites_one_part(spark, small_dir, tmp_path):
+    import glob
+    import os
+    from enrollkit.sources.sinks import PART, start_parts, upsert, upsert_parts
+    crm = spark.read.parquet(f"{small_dir}/crm_enrollments.parquet")
+    path = str(tmp_path / "enrollments")
+    start_parts(crm, path, "id")
+    files = lambda: set(glob.glob(f"{path}/{PART}=*/*.parquet"))
+    before = files()
+    change = crm.orderBy("id").limit(1).selectExpr("id", "'Graduated' AS status__c", "CAST(NULL AS date) AS end_date__c")
+    upsert_parts(path, change, "id")
+    assert len({os.path.dirname(f) for f in before - files()}) == 1
+    changed = spark.read.parquet(path).drop(PART).select(crm.columns)
+    assert sorted(changed.collect(), key=str) == sorted(upsert(crm, change, "id").collect(), key=str)
+    first = jobs.apply_reconciliation_changes(spark, small_dir, str(tmp_path / "applied"))
+    assert sorted(first.select(crm.columns).collect(), key=str) == sorted(
+        jobs.apply_reconciliation_changes(spark, small_dir).select(crm.columns).collect(), key=str)
+
+
 def test_apply_changes_and_intensity(spark, small_dir):
     from pyspark.sql import functions as F
     r = jobs._reconcile(spark, small_dir)

@@ -96,9 +96,11 @@ def test_last_code_drives_status_but_output_keeps_max(spark):
 def test_crm_degree_override(spark):
     # an award without a title at a college of unknown level, at a listed college
     d = lines(spark, [(2, "000100-00", None, None, "Y", None, "20190520")])
-    d = d.withColumn("_2_year_4_year", F.lit("L")).withColumn("college_name", F.lit("MARIST COLLEGE"))
-    assert spells.crm_spells(d).first()["degree_type__c"] == "Bachelors"
-    assert spells.crm_spells(d, degree_overrides={}).first()["degree_type__c"] == ""
+    d = d.withColumn("_2_year_4_year", F.lit("L")).withColumn("college_name", F.lit("Pine College"))
+    listed = spark.createDataFrame([("PINE COLLEGE", "Bachelors"), ("ELM COLLEGE", "Associates")], "college_name string, degree_type string")
+    assert spells.crm_spells(d, listed).first()["degree_type__c"] == "Bachelors"
+    assert spells.crm_spells(d, listed.where("college_name != 'PINE COLLEGE'")).first()["degree_type__c"] == ""
+    assert spells.crm_spells(d).first()["degree_type__c"] == ""
 
 
 def test_departure_chain_path_equals_fold(spark, small_dir, odd_dir):
