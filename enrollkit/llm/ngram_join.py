@@ -181,4 +181,4 @@ def similar_documents(docs: DataFrame, n: int = 5, threshold: float = 0.8, recal
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents whose class has one with a smaller doc_id."""
     extra = similar_documents(docs).where("class_id < doc_id").select(F.col("doc_id").alias("_extra"))
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    return docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")

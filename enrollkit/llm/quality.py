@@ -177,5 +177,5 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass. Rows that share a doc_id stay only if all of them pass."""
     measured = stored(measure(docs.select("doc_id", "lang", "text")).drop("text"), "quality-facts")
-    failed = judge(measured, fit_cutoffs(measured, labels)).where("NOT kept").select(F.col("doc_id").alias("_failed"))
-    return docs.join(stored(failed, "rejected"), F.col("doc_id").eqNullSafe(F.col("_failed")), "left_anti")
+    failed = stored(judge(measured, fit_cutoffs(measured, labels)).where("NOT kept").select(F.col("doc_id").alias("_failed")), "rejected")
+    return docs.join(failed, docs["doc_id"].eqNullSafe(failed["_failed"]), "left_anti")
