@@ -32,7 +32,8 @@ SCALE, BLOCK, SEGMENT = 20, 1024, 2_000_000
 MARKED = "".join(c for c in map(chr, range(0xC0, sys.maxunicode + 1)) if unicodedata.category(c)[0] == "L"
                  and unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] == "M")
 #: What can be encoded by itself: a run of letters that no apostrophe or mark follows, or else all up to white space.
-PIECES = rf"\p{{L}}++(?<![{MARKED}])(?!['\p{{M}}])|[^ \n\r\t]+"
+#: Most runs end in a plain letter, which is quicker to test.
+PIECES = rf"\p{{L}}++(?:(?<=[a-zA-Z])|(?<![{MARKED}]))(?!['\p{{M}}])|[^ \n\r\t]+"
 LOW, WORD = np.uint64(1 << 31), np.uint64(32)
 
 
