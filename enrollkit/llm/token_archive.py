@@ -19,6 +19,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,10 @@ SCALE, BLOCK, SEGMENT = 20, 1024, 2_000_000
 MARKED = "".join(c for c in map(chr, range(0xC0, sys.maxunicode + 1)) if unicodedata.category(c)[0] == "L"
                  and unicodedata.category(unicodedata.normalize("NFC", c).lower()[-1])[0] == "M")
 #: What can be encoded by itself: a run of letters that no apostrophe or mark follows, or else all up to white space.
-#: Most runs end in a plain letter, which is quicker to test.
-PIECES = rf"\p{{L}}++(?:(?<=[a-zA-Z])|(?<![{MARKED}]))(?!['\p{{M}}])|[^ \n\r\t]+"
+PIECES = r"\p{L}++(?!['\p{M}])|[^ \n\r\t]+"
+#: The same for texts that may have marked letters: a run that ends in one isn't encoded by itself.
+MARKED_PIECES = rf"\p{{L}}++(?<![{MARKED}])(?!['\p{{M}}])|[^ \n\r\t]+"
+MAY_BE_MARKED = r"[\u0130\x{900}-\x{10FFFF}]"
 LOW, WORD = np.uint64(1 << 31), np.uint64(32)
 
 
@@ -136,7 +139,7 @@ def _tokenizer(definition: str):
     return tokenizer, {}
 
 
-def _segments(definition: str, end_id: int, cached: int = 400_000):
+def _segments(definition: str, end_id: int, cached: int = 600_000):
     """Encodes sorted documents and packs their ids. The tokenizer never joins letters with
     other signs or across white space, so pieces are encoded by themselves, and repeated ones only once."""
 
@@ -154,10 +157,10 @@ def _segments(definition: str, end_id: int, cached: int = 400_000):
         for batch in batches:
             pieces = batch.column("pieces")
             coded = pieces.flatten().dictionary_encode()
-            distinct = coded.dictionary.to_pylist()
+            distinct = pc.ascii_lower(coded.dictionary).to_pylist()  # the tokenizer ignores case
             if len(cache) > cached:
                 cache.clear()
-            new = [p for p in distinct if p not in cache]
+            new = [p for p in dict.fromkeys(distinct) if p not in cache]
             for i in range(0, len(new), 10_000):
                 some = new[i:i + 10_000]
                 cache.update((p, np.array(e.ids, np.uint32)) for p, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)))
@@ -194,13 +197,14 @@ SCHEMA = pa.schema([("part", pa.int64()), ("number", pa.int64()), ("n_ids", pa.i
 def write_tokens(docs: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 1) -> None:
     """Writes the ids of every row of ``docs`` (doc_id, text), in ascending doc_id order, each followed by ``end_id``.
 
-    ``tokenizer``: path of a tokenizer file that drops white space, by default
+    ``tokenizer``: path of a tokenizer file that drops white space and case, by default
     word_bpe_49k.json in the folder that TOKENIZER_DIR names. A null text is empty.
     Rows without doc_id come first, repeated rows follow each other.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
-    pieces = F.regexp_extract_all("text", F.lit(PIECES), F.lit(0))
+    pieces = F.when(F.col("text").rlike(MAY_BE_MARKED), F.regexp_extract_all("text", F.lit(MARKED_PIECES), F.lit(0))).otherwise(
+        F.regexp_extract_all("text", F.lit(PIECES), F.lit(0)))
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id").select("doc_id", pieces.alias("pieces"))
      .mapInArrow(_segments(definition, end_id), "part long, number long, n_ids long, doc_ids array<long>, sizes array<long>, segment binary")
