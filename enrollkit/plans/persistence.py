@@ -3,7 +3,8 @@
 Every step is keyed by contact id. The check dates are generated per contact
 (about three a year), enrollments are joined on the contact with a date-range
 condition, and all later windows group by contact, so one shuffle on the
-contact key serves the whole panel.
+contact key serves the whole panel. Contacts and enrollments grow with the
+CRM, so they are merged by that key, never sent whole to every executor.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import is_aah, simple_college_type
+from ..operators.spread import spread
 from .crm import account_rates
 
 REAL_STATUSES = ["Attending", "Graduated", "Withdrew", "Transferred out"]
@@ -40,6 +42,10 @@ RANKS = [
 ]
 
 
+#: Contacts in one task; each has some 25 check dates.
+TASK_CONTACTS = 20_000
+
+
 def tier_of(degree_type: Column) -> Column:
     m = F.create_map(*[F.lit(x) for kv in TIERS.items() for x in kv])
     return F.try_element_at(m, degree_type)
@@ -60,7 +66,8 @@ def check_dates(contacts: DataFrame, as_of: str) -> DataFrame:
     date = (F.when(r == 0, F.make_date(y + k, F.lit(10), F.lit(15)))
             .when(r == 1, F.make_date(y + k + 1, F.lit(1), F.lit(20)))
             .otherwise(F.make_date(y + k + 1, F.lit(8), F.lit(31))))
-    return (contacts.where(y.isNotNull()).select("id", "hs_class__c").repartition("id")
+    people = contacts.where(y.isNotNull()).select("id", "hs_class__c")
+    return (spread(people, ["id"], contacts.count(), TASK_CONTACTS)
             .select(F.col("id").alias("contact_id"), "hs_class__c", F.explode(idx).alias("check_idx"))
             .withColumn("check_date", date)
             .withColumn("semester", (F.when(r == 0, 2 * k + 1).otherwise(2 * k + 2)).cast("int"))
@@ -81,7 +88,7 @@ def covering(checks: DataFrame, enrollments: DataFrame, how: str = "inner") -> D
                  "start_date__c", "end_date__c", tier_of(F.col("degree_type__c")).alias("tier")))
     cover = ((F.col("start_date__c") <= F.col("check_date"))
              & (F.col("end_date__c").isNull() | (F.col("check_date") <= F.col("end_date__c"))))
-    return checks.join(e, (checks.contact_id == e.contact_id) & cover, how).drop(e.contact_id)
+    return checks.join(e.hint("merge"), (checks.contact_id == e.contact_id) & cover, how).drop(e.contact_id)
 
 
 def enrolled_on(checks: DataFrame, enrollments: DataFrame) -> DataFrame:
@@ -97,7 +104,7 @@ def graduated_by(checks: DataFrame, enrollments: DataFrame) -> DataFrame:
     g = (enrollments.where((F.col("status__c") == "Graduated") & F.col("end_date__c").isNotNull())
          .select(F.col("student__c").alias("contact_id"), F.col("id").alias("enr_id"), "college__c",
                  "end_date__c", tier_of(F.col("degree_type__c")).alias("tier")))
-    j = checks.join(g, (checks.contact_id == g.contact_id)
+    j = checks.join(g.hint("merge"), (checks.contact_id == g.contact_id)
                     & (F.col("check_date") >= F.col("end_date__c")), "left").drop(g.contact_id)
     return (j.groupBy("contact_id", "check_idx", "check_date")
             .agg(*_tier_columns(j, F.col("tier"), "college__c", "enr_id")))
@@ -133,7 +140,7 @@ def tier_sums(checks: DataFrame, enrollments: DataFrame) -> DataFrame:
               & (F.col("end_date__c").isNull() | (F.col("check_date") <= F.col("end_date__c"))))
     holds = ((F.col("status__c") == "Graduated") & F.col("end_date__c").isNotNull()
              & (F.col("check_date") >= F.col("end_date__c")))
-    j = (checks.join(e, (F.col("contact_id") == F.col("e_contact")) & (covers | holds), "left")
+    j = (checks.join(e.hint("merge"), (F.col("contact_id") == F.col("e_contact")) & (covers | holds), "left")
          .withColumn("_covers", F.coalesce(covers, F.lit(False)))
          .withColumn("_holds", F.coalesce(holds, F.lit(False))))
     enrolled = [F.max_by(F.when(F.col("_covers") & (F.col("tier") == t), F.col("college__c")),
@@ -167,7 +174,7 @@ def attainment_panel(contacts: DataFrame, enrollments: DataFrame, as_of: str) ->
              .withColumn("has_grad_4yr", F.last("grad_four_year").over(last).isNotNull())
              .withColumn("has_grad_2yr", F.last("grad_two_year").over(last).isNotNull())
              .withColumn("has_trade", F.last("grad_trade").over(last).isNotNull()))
-    return panel.join(people, "contact_id")
+    return panel.join(people.hint("merge"), "contact_id")
 
 
 PANEL_COLUMNS = ["contact_id", "hs_class__c", "high_school__c", "is_aah", "check_idx", "check_date",
