@@ -27,7 +27,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str | list[str],
      .partitionBy(*cols).format(fmt).options(**options).save(path))
 
 
-def _file_system(df: DataFrame, path: str):
+def file_system(df: DataFrame, path: str):
     """(file system of ``path``, constructor of its paths), as Spark's own storage settings give them."""
     spark = df.sparkSession
     make = spark._jvm.org.apache.hadoop.fs.Path
@@ -40,7 +40,7 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str | None:
     If the job fails, the old table is still there. Afterwards the old table is kept
     under the returned name, for its owner to remove; None if there was none.
     """
-    files, make = _file_system(df, path)
+    files, make = file_system(df, path)
     run = uuid.uuid4().hex
     staging, replaced = f"{path.rstrip('/')}.new-{run}", f"{path.rstrip('/')}.replaced-{run}"
     df.write.format(fmt).save(staging)
@@ -62,7 +62,7 @@ def _placed(df: DataFrame, key: str, parts: int) -> DataFrame:
 
 def start_parts(df: DataFrame, path: str, key: str, parts: int = PARTS) -> None:
     """Write ``df`` as a divided table for ``upsert_parts``, unless ``path`` exists."""
-    files, make = _file_system(df, path)
+    files, make = file_system(df, path)
     if not files.exists(make(path)):
         replace_partitions(_placed(df, key, parts), path, PART)
 
@@ -75,7 +75,7 @@ def upsert_parts(path: str, changes: DataFrame, key: str, parts: int = PARTS) ->
     as it is, so a failed run can be repeated.
     """
     spark = changes.sparkSession
-    files, make = _file_system(changes, path)
+    files, make = file_system(changes, path)
     placed = _placed(changes, key, parts)
     if files.exists(make(path)):
         touched = [r[0] for r in placed.select(PART).distinct().collect()]
@@ -94,7 +94,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str, order_by: list[
     storage. A file of that name must not exist yet.
     """
     staging, target = os.path.join(folder, f"_{file_name}.{uuid.uuid4().hex}"), os.path.join(folder, file_name)
-    files, path = _file_system(df, staging)
+    files, path = file_system(df, staging)
     if files.exists(path(target)):
         raise FileExistsError(target)
     one = df.repartition(1)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_ymd
-from ..sources.sinks import PART, upsert_parts
+from ..sources.sinks import PART, file_system, upsert_parts
+from ..sources.tables import table_path
 
 
 def read_lines(spark: SparkSession, folder: str, file_glob: str, schema,
@@ -98,7 +99,10 @@ def run_validation(lines: DataFrame, raw_path: str, quarantine_path: str, checkp
 
 
 def streamed_table(spark: SparkSession, data_dir: str, name: str, job: str) -> tuple[DataFrame, str]:
-    """Stream one input table of ``data_dir`` and return it with a fresh output folder."""
+    """Stream one input table of ``data_dir``, a file or a folder of files, and return it with a fresh output folder."""
     from ..session import scratch_path
-    schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
-    return read_lines(spark, data_dir, f"{name}.parquet", schema), scratch_path(spark, job)
+    path = table_path(data_dir, name)
+    table = spark.read.parquet(path)
+    files, make = file_system(table, path)
+    folder, names = (path, "*") if files.getFileStatus(make(path)).isDirectory() else (data_dir, f"{name}.parquet")
+    return read_lines(spark, folder, names, table.schema), scratch_path(spark, job)

@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 
+from enrollkit import jobs
 from enrollkit.streaming import extract_stream
 from enrollkit.sources.sinks import PART
 from enrollkit.sources.tables import load
@@ -96,3 +97,12 @@ def test_validation_quarantines_with_first_reason(spark, odd_dir):
     # replaying after a stop adds nothing
     extract_stream.run_validation(_stream(spark, odd_dir), raw, quarantine, ckpt)
     assert spark.read.parquet(raw).count() == valid
+
+
+def test_a_table_in_a_folder_of_files_is_streamed(spark, tmp_path):
+    rows = [("a.csv", 1, dt.date(2020, 1, 1), "7_", "Y"), ("a.csv", 2, dt.date(2020, 1, 1), "8_", "N"), ("b.csv", 1, dt.date(2021, 1, 1), "7_", "N")]
+    schema = "extract_file string, line_no int, as_of date, your_unique_identifier string, record_found_y_n string"
+    spark.createDataFrame(rows, schema).repartition(2).write.parquet(str(tmp_path / "enrollment_detail.parquet"))
+    found = jobs.streaming_student_first_seen(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [("7_", dt.date(2020, 1, 1), dt.date(2021, 1, 1), 2, True),
+                                         ("8_", dt.date(2020, 1, 1), dt.date(2020, 1, 1), 1, False)]
