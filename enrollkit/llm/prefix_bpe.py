@@ -197,7 +197,7 @@ def _joined(parts: pa.Array, offsets: pa.Array, by: bytes) -> list[memoryview]:
 def _encoded(ranks_file: bytes):
     def run(batches):
         bpe = encoder(ranks_file)
-        cache: dict[bytes, tuple[int, bytes, bytes]] = {}  # of pieces that the task has met: number of ids, ids as text, decoded bytes
+        cache: dict[bytes, tuple[bytes, bytes, bytes]] = {}  # of pieces that the task has met: ids as 32-bit integers and as text, decoded bytes
         for batch in cut_batches(batches, "pieces", BATCH_PIECES):
             pieces = batch.column("pieces")
             offsets = pieces.offsets.cast(pa.int64())
@@ -207,23 +207,26 @@ def _encoded(ranks_file: bytes):
                 cache.clear()
             distinct = coded.dictionary.cast(pa.binary()).to_pylist()
             for piece, ids in bpe.encode_all([p for p in distinct if p not in cache]):
-                cache[piece] = len(ids), ",".join(map(str, ids)).encode(), bpe.decode(ids)
+                cache[piece] = np.array(ids, np.int32).tobytes(), ",".join(map(str, ids)).encode(), bpe.decode(ids)
             known = [cache[p] for p in distinct]
-            counts, texts, decoded = zip(*known) if known else ((), (), ())
-            total = np.r_[0, np.cumsum(np.array(counts, np.int64)[coded.indices.to_numpy()])] if known else np.zeros(1, np.int64)
+            raw, texts, decoded = zip(*known) if known else ((), (), ())
+            counts = np.array([len(x) // 4 for x in raw], np.int64)
+            total = np.r_[0, np.cumsum(counts[coded.indices.to_numpy()])]
             ends = offsets.to_numpy()
+            by_piece = pa.LargeListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)]), pa.array(np.frombuffer(b"".join(raw), np.int32)))
+            ids = pa.ListArray.from_arrays(pa.array(total[ends], pa.int32()), by_piece.take(coded.indices).flatten())
             sha = [[hashlib.sha256(x).hexdigest() for x in _joined(
                 pa.array(values, pa.large_binary()).take(coded.indices), offsets, by)]
                 for values, by in ((texts, b","), (decoded, b""))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(total[ends[1:]] - total[ends[:-1]]), *map(pa.array, sha)],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                [batch.column("doc_id"), pa.array(total[ends[1:]] - total[ends[:-1]]), *map(pa.array, sha), ids],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
 
     return run
 
 
-def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) for every row of ``docs`` (doc_id, text).
+def token_ids(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256, ids) for every row of ``docs`` (doc_id, text).
 
     ``ranks``: path of a rank file, by default byte_bpe_multi_50k.tiktoken in the
     folder that TOKENIZER_DIR names. The hashes are SHA-256 in lowercase hex, of the
@@ -235,4 +238,9 @@ def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
         content = f.read()
     pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(PIECES), F.lit(0))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), pieces.alias("pieces")).mapInArrow(
-        _encoded(content), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        _encoded(content), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, ids array<int>")
+
+
+def encode_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+    """The counts and hashes of ``token_ids`` alone."""
+    return token_ids(docs, ranks).drop("ids")

@@ -22,7 +22,8 @@ def test_every_stage_keeps_the_columns_and_clean_documents(spark, odd_dir, tmp_p
         assert name == corpus_pipeline.STAGES[-1][0] or new.columns == docs.columns, name
         current = new
     assert counts[0] > counts[1] > counts[2] == counts[3] and counts[4] == counts[5] > 0
-    assert current.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    assert current.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
+    assert current.where("size(ids) = n_tokens AND sha2(array_join(ids, ','), 256) = ids_sha256").count() == counts[-1]
     assert corpus_pipeline.run(spark, folder).count() == counts[-1]
 
 
