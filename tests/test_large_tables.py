@@ -28,3 +28,10 @@ def test_cohort_status_sends_no_table_to_every_executor(crm):
     assert "Broadcast" not in _plan(panel)
     rows = {(r.high_school__c, r.check_idx): (r.students, r.enrolled_4yr) for r in cohorts.cohort_status(panel).collect()}
     assert rows == {(s, i): (n, 0.4) for i in range(3) for s, n in (("North", 5), ("South", 5), ("All", 10))}
+
+
+def test_persistence_overview_merges_the_contacts(crm):
+    panel = persistence.attainment_panel(*crm, AS_OF)
+    assert "Broadcast" not in _plan(panel.select("contact_id", "high_school__c", "in_college"))
+    rows = {(r.high_school__c, r.check_idx): (r.students, r.in_college_or_graduated) for r in cohorts.persistence_overview(panel).collect()}
+    assert rows == {(s, i): (n, 0.4) for i in range(2) for s, n in (("North", 5), ("South", 5), ("All", 10))}
