@@ -1,6 +1,7 @@
 """Plans stay within the memory of one task and of the driver as the tables grow."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -35,3 +36,10 @@ def test_persistence_overview_merges_the_contacts(crm):
     assert "Broadcast" not in _plan(panel.select("contact_id", "high_school__c", "in_college"))
     rows = {(r.high_school__c, r.check_idx): (r.students, r.in_college_or_graduated) for r in cohorts.persistence_overview(panel).collect()}
     assert rows == {(s, i): (n, 0.4) for i in range(2) for s, n in (("North", 5), ("South", 5), ("All", 10))}
+
+
+def test_streaks_use_more_tasks_for_more_contacts(crm, monkeypatch):
+    monkeypatch.setattr(persistence, "TASK_CONTACTS", 1)
+    streaks = persistence.persistence_streak(persistence.attainment_panel(*crm, AS_OF))
+    assert re.search(r"hashpartitioning\(id#\d+, 10\), REPARTITION_BY_NUM", _plan(streaks))
+    assert {r.contact_id: r.persist_semesters for r in streaks.collect()} == {f"c{i}": 2 if i < 4 else 0 for i in range(10)}
