@@ -4,8 +4,10 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from enrollkit.plans import cohorts, persistence
+from enrollkit.plans import cohorts, lines, persistence, spells
+from enrollkit.sources.tables import EXTRACT_FIELDS
 
 AS_OF = "2018-09-01"
 
@@ -43,3 +45,20 @@ def test_streaks_use_more_tasks_for_more_contacts(crm, monkeypatch):
     streaks = persistence.persistence_streak(persistence.attainment_panel(*crm, AS_OF))
     assert re.search(r"hashpartitioning\(id#\d+, 10\), REPARTITION_BY_NUM", _plan(streaks))
     assert {r.contact_id: r.persist_semesters for r in streaks.collect()} == {f"c{i}": 2 if i < 4 else 0 for i in range(10)}
+
+
+@pytest.fixture
+def detail(spark):
+    """Twenty made-up extract lines: a fall term of each of twenty students."""
+    dates = {"enrollment_begin": "20170901", "enrollment_end": "20171215", "record_found_y_n": "Y", "graduated": "N", "college_code_branch": "001234-00"}
+    return spark.range(20).select(
+        F.lit("a.csv").alias("extract_file"), F.col("id").cast("int").alias("line_no"), F.date_add(F.lit(dt.date(2018, 1, 1)), F.col("id").cast("int") % 2).alias("as_of"),
+        F.concat(F.col("id").cast("string"), F.lit("_")).alias("your_unique_identifier"),
+        *[F.lit(dates.get(c)).cast("string").alias(c) for c in EXTRACT_FIELDS if c != "your_unique_identifier"])
+
+
+def test_islands_use_more_tasks_for_more_lines(detail, monkeypatch):
+    monkeypatch.setattr(lines, "TASK_LINES", 1)
+    islands = spells.gap_islands(detail)
+    assert re.search(r"hashpartitioning\(as_of#\d+, student_id#\d+, 20\), REPARTITION_BY_NUM", _plan(islands))
+    assert sorted((int(r.student_id), r.island_no) for r in islands.collect()) == [(i, 0) for i in range(20)]
