@@ -9,6 +9,8 @@ from ..functions.dates import month_boundaries, parse_ymd
 from ..functions.labels import academic_year, term_label, term_of_month, term_of_span
 from ..functions.text import drop_trailing_underscore
 from ..operators.intervals import stepped_starts
+from ..operators.spread import spread
+from .lines import TASK_LINES
 
 STEP_MONTHS = 5
 SHORT_MONTHS = 6
@@ -64,11 +66,11 @@ def distinct_spells(detail: DataFrame) -> DataFrame:
     s = merged_spells(detail)
     # One shuffle on the term's student key serves the dedupe, the rollup,
     # the final-status window and the demographics join.
-    return (s.select(drop_trailing_underscore("your_unique_identifier").alias("student_id"),
-                     "college_code_branch", F.col("college_name"), "_2_year_4_year", "public_private",
-                     F.col("start_date").alias("begin"), F.col("end_date").alias("end"),
-                     "status", F.col("last_island_latest.major").alias("major"), "as_of")
-            .repartition("student_id")
+    shaped = s.select(drop_trailing_underscore("your_unique_identifier").alias("student_id"),
+                      "college_code_branch", F.col("college_name"), "_2_year_4_year", "public_private",
+                      F.col("start_date").alias("begin"), F.col("end_date").alias("end"),
+                      "status", F.col("last_island_latest.major").alias("major"), "as_of")
+    return (spread(shaped, ["student_id"], detail.count(), TASK_LINES)
             .groupBy("student_id", "college_code_branch", "college_name", "_2_year_4_year", "public_private",
                      "begin", "end", "status", "major")
             .agg(F.max("as_of").alias("as_of")))
