@@ -143,7 +143,7 @@ def college_choice(results: DataFrame, accounts: DataFrame, contacts: DataFrame,
     there = (persistence.covering(first, enrollments).where(F.col("tier").isin("two_year", "four_year") & F.col("college__c").isNotNull())
              .join(rated, F.col("college__c") == F.col("account"), "left"))
     people = contacts.select(F.col("id").alias("contact_id"), F.col("network_student_id__c").alias("person")).where("person IS NOT NULL")
-    attended = (there.join(people, "contact_id").groupBy("person")
+    attended = (there.join(people.hint("merge"), "contact_id").groupBy("person")
                 .agg(F.max(F.struct(F.col("rate"), F.col("college__c").alias("account"))).alias("attended")))
     return admitted.join(attended, F.col("student_id").cast("string") == F.col("person"), "left").select(
         "student_id", "admitted", F.col("best.account").alias("best_college"), F.col("best.rate").alias("best_rate"),

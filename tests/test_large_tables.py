@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from enrollkit.plans import cohorts, lines, persistence, spells
+from enrollkit.plans import cohorts, lines, outcomes, persistence, spells
 from enrollkit.sources.tables import EXTRACT_FIELDS
 
 AS_OF = "2018-09-01"
@@ -47,6 +47,16 @@ def test_streaks_use_more_tasks_for_more_contacts(crm, monkeypatch):
     assert {r.contact_id: r.persist_semesters for r in streaks.collect()} == {f"c{i}": 2 if i < 4 else 0 for i in range(10)}
 
 
+def test_college_choice_merges_the_contacts(spark, crm):
+    people = spark.range(10).select(F.concat(F.lit("c"), "id").alias("id"), F.lit(2017).alias("hs_class__c"),
+                                    F.col("id").cast("string").alias("network_student_id__c"))
+    accounts = spark.createDataFrame([("col", "College", 40.0), ("top", "Top", 90.0)], "id string, name string, x6_yr_completion_rate__c double")
+    results = spark.createDataFrame([(i, "Top", 1.0) for i in range(6)], "student_id long, college string, y double")
+    choice = outcomes.college_choice(results, accounts, people, crm[1], AS_OF)
+    assert len(re.findall(r"SortMergeJoin \[contact_id#\d+\], \[contact_id#\d+\], Inner", _plan(choice))) == 2
+    assert {(r.student_id, r.best_college, r.attended_college) for r in choice.collect()} == {(i, "top", "col" if i < 4 else None) for i in range(6)}
+
+
 @pytest.fixture
 def detail(spark):
     """Twenty made-up extract lines: a fall term of each of twenty students."""
