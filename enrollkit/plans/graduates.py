@@ -55,41 +55,53 @@ SUBMISSION_COLUMNS = [
 ]
 
 
-def submission_file(graduates: DataFrame, history: DataFrame, sites: DataFrame,
-                    max_year: int) -> DataFrame:
-    """The clearinghouse request file: recent graduates with legal names and coded fields."""
+def submission_records(graduates: DataFrame, history: DataFrame, sites: DataFrame, max_year: int) -> DataFrame:
+    """Recent graduates with the fields of their student record and site that the request file is made from."""
     g = graduates.distinct().where(F.col("graduation_year") >= max_year - 7).alias("g")
     h = history.alias("h")
     s = sites.alias("s")
-    j = (g.join(h, (F.col("g.student_id") == F.col("h.student_id"))
-                & (F.col("g.graduation_date") == F.col("h.school_date")), "left")
-         .join(s, (F.col("g.site_id") == F.col("s.site_id"))
-               & (F.col("g.graduation_year") == F.col("s.academic_year")), "left"))
+    return (g.join(h, (F.col("g.student_id") == F.col("h.student_id"))
+                   & (F.col("g.graduation_date") == F.col("h.school_date")), "left")
+            .join(s, (F.col("g.site_id") == F.col("s.site_id"))
+                  & (F.col("g.graduation_year") == F.col("s.academic_year")), "left")
+            .select("g.student_id", "g.graduation_date", "h.first_name", "h.middle_name", "h.last_name",
+                    "h.legal_first_name", "h.legal_middle_name", "h.legal_last_name", "h.birth_date", "h.gender",
+                    "h.federal_race", "h.is_sed", "h.is_ell", "h.has_iep", "s.site_name", "s.ceeb_code"))
+
+
+def submission_rows(records: DataFrame) -> DataFrame:
+    """Rows of the request file: legal names, coded demographics and fixed literals."""
     null = F.lit(None).cast("string")
-    return j.select(
+    return records.select(
         F.lit("PD3").alias("record_type"), F.lit("NO SSN").alias("ssn"),
-        F.coalesce("h.legal_first_name", "h.first_name").alias("first_name"),
-        F.coalesce("h.legal_middle_name", "h.middle_name").alias("middle_name"),
-        F.coalesce("h.legal_last_name", "h.last_name").alias("last_name"),
+        F.coalesce("legal_first_name", "first_name").alias("first_name"),
+        F.coalesce("legal_middle_name", "middle_name").alias("middle_name"),
+        F.coalesce("legal_last_name", "last_name").alias("last_name"),
         null.alias("name_suffix"),
-        F.col("h.last_name").alias("previous_last_name"),
-        F.col("h.first_name").alias("previous_first_name"),
-        F.date_format("h.birth_date", "yyyyMMdd").alias("birth_date"),
-        F.col("g.student_id").cast("string").alias("student_id"),
+        F.col("last_name").alias("previous_last_name"),
+        F.col("first_name").alias("previous_first_name"),
+        F.date_format("birth_date", "yyyyMMdd").alias("birth_date"),
+        F.col("student_id").cast("string").alias("student_id"),
         F.lit("Regular Diploma").alias("diploma_type"),
-        F.date_format("g.graduation_date", "yyyyMMdd").alias("graduation_date"),
+        F.date_format("graduation_date", "yyyyMMdd").alias("graduation_date"),
         F.lit("N").alias("col13"),
-        F.col("s.site_name").alias("site_name"), F.col("s.ceeb_code").alias("ceeb_code"),
-        F.when(F.col("h.gender") != "X", F.col("h.gender")).alias("gender"),
-        race_code(F.col("h.federal_race")).alias("race_code"),
-        yes_no(F.col("h.is_sed")).alias("econ_disadvantaged"),
+        "site_name", "ceeb_code",
+        F.when(F.col("gender") != "X", F.col("gender")).alias("gender"),
+        race_code(F.col("federal_race")).alias("race_code"),
+        yes_no(F.col("is_sed")).alias("econ_disadvantaged"),
         null.alias("col19"), null.alias("col20"), null.alias("col21"), null.alias("col22"),
-        yes_no(F.col("h.is_ell")).alias("english_learner"),
+        yes_no(F.col("is_ell")).alias("english_learner"),
         null.alias("col24"), null.alias("col25"),
-        yes_no(F.col("h.has_iep")).alias("disability"),
+        yes_no(F.col("has_iep")).alias("disability"),
         null.alias("col27"), F.lit("ED").alias("program_code"))
 
 
+def submission_file(graduates: DataFrame, history: DataFrame, sites: DataFrame,
+                    max_year: int) -> DataFrame:
+    """The clearinghouse request file: recent graduates with legal names and coded fields."""
+    return submission_rows(submission_records(graduates, history, sites, max_year))
+
+
 def refresh_warehouse(detail: DataFrame, graduates: DataFrame, history: DataFrame,
                       path: str) -> DataFrame:
     """Rebuild the warehouse: spells per as_of (only rebuilt dates replaced), then terms and degrees.
@@ -115,4 +127,5 @@ def write_submission_file(graduates: DataFrame, history: DataFrame, sites: DataF
                           max_year: int, folder: str, file_name: str) -> str:
     """Write the request file as one header CSV."""
     from ..sources.sinks import write_single_csv
-    return write_single_csv(submission_file(graduates, history, sites, max_year), folder, file_name)
+    return write_single_csv(submission_records(graduates, history, sites, max_year), folder, file_name,
+                            shape=submission_rows)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,19 +86,21 @@ def upsert_parts(path: str, changes: DataFrame, key: str, parts: int = PARTS) ->
     replace_partitions(placed, path, PART)
 
 
-def write_single_csv(df: DataFrame, folder: str, file_name: str, order_by: list[str] | None = None) -> str:
+def write_single_csv(df: DataFrame, folder: str, file_name: str, order_by: list[str] | None = None,
+                     shape: Callable[[DataFrame], DataFrame] | None = None) -> str:
     """Write ``df`` as one header CSV file named ``file_name`` inside ``folder``.
 
     Spark writes a folder of part files; a single named file is what the people
     downstream of these jobs open. Only the final rows are gathered in one task. The
     part file is renamed through Hadoop's file system, so ``folder`` can be on any
-    storage. A file of that name must not exist yet.
+    storage. A file of that name must not exist yet. ``shape`` makes the written columns
+    from the gathered rows, so that fixed and repeated values needn't be sent to that task.
     """
     staging, target = os.path.join(folder, f"_{file_name}.{uuid.uuid4().hex}"), os.path.join(folder, file_name)
     files, path = file_system(df, staging)
     if files.exists(path(target)):
         raise FileExistsError(target)
-    one = df.repartition(1)
+    one = shape(df.repartition(1)) if shape else df.repartition(1)
     (one.sortWithinPartitions(*order_by) if order_by else one).write.options(**CSV).csv(staging)
     part = files.globStatus(path(os.path.join(staging, "part-*")))[0].getPath()
     if not files.rename(part, path(target)):

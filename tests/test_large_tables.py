@@ -6,7 +6,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from enrollkit.plans import cohorts, lines, outcomes, persistence, spells
+from enrollkit.plans import cohorts, graduates, lines, outcomes, persistence, spells
+from enrollkit.sources import sinks
 from enrollkit.sources.tables import EXTRACT_FIELDS
 
 AS_OF = "2018-09-01"
@@ -72,3 +73,17 @@ def test_islands_use_more_tasks_for_more_lines(detail, monkeypatch):
     islands = spells.gap_islands(detail)
     assert re.search(r"hashpartitioning\(as_of#\d+, student_id#\d+, 20\), REPARTITION_BY_NUM", _plan(islands))
     assert sorted((int(r.student_id), r.island_no) for r in islands.collect()) == [(i, 0) for i in range(20)]
+
+
+def test_request_file_gathers_only_fields_that_vary(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(sinks, "write_single_csv", lambda df, folder, name, shape=lambda rows: rows: written.append((df, shape(df))))
+    pupils = spark.createDataFrame([], "student_id long, graduation_date date, graduation_year int, site_id int")
+    history = spark.createDataFrame([], "student_id long, school_date date, first_name string, middle_name string, last_name string, "
+                                        "legal_first_name string, legal_middle_name string, legal_last_name string, birth_date date, "
+                                        "gender string, federal_race string, is_sed boolean, is_ell boolean, has_iep boolean")
+    sites = spark.createDataFrame([], "site_id int, academic_year int, site_name string, ceeb_code string")
+    graduates.write_submission_file(pupils, history, sites, 2022, "folder", "file.csv")
+    [(gathered, rows)] = written
+    assert rows.columns == graduates.SUBMISSION_COLUMNS
+    assert not {"record_type", "ssn", "diploma_type", "program_code", "col13", "col19"} & set(gathered.columns)
