@@ -24,6 +24,8 @@ STRETCH = 20
 WORDS = rf"[\p{{L}}\p{{M}}]{{1,{STRETCH}}}"
 #: Texts of each language, chosen by hash, that the models are learned from on average at most, and rounds of learning.
 FIT_TEXTS, ROUNDS = 500, 4
+#: Part of a language's counts that is spread evenly over all pieces.
+UNSEEN = 0.003
 #: Scores are kept in range by counting each byte this many times likelier.
 LIFT = 2048.0
 #: Bytes of distinct words, and words, that are scored at a time.
@@ -120,7 +122,8 @@ def learn(texts: DataFrame, rank_file: bytes) -> tuple[list[str], np.ndarray]:
     """(languages, chance by piece and language) from ``texts`` (lang, words).
 
     Words are counted and cut into pieces in tasks; only the expected counts of the
-    vocabulary's pieces come to the driver. Each piece is given a small count beforehand.
+    vocabulary's pieces come to the driver. Each piece also gets a small share of the counts, the
+    same in every language, so that unknown words don't speak for the one with the fewest texts.
     """
     counted = stored(texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count(), "language-words")
     languages = [r[0] for r in counted.select("lang").distinct().orderBy("lang").collect()]
@@ -146,8 +149,9 @@ def learn(texts: DataFrame, rank_file: bytes) -> tuple[list[str], np.ndarray]:
 
     for _ in range(ROUNDS):
         found = counted.mapInArrow(expect, "piece long, lang long, n double").groupBy("piece", "lang").agg(F.sum("n").alias("n")).toArrow()
-        total = np.full_like(chance, 0.01)
+        total = np.zeros_like(chance)
         total[found["piece"].to_numpy(), found["lang"].to_numpy()] += found["n"].to_numpy()
+        total += UNSEEN * np.maximum(total.sum(0), 1) / len(total)
         chance = total / total.sum(0)
     return languages, chance
 
