@@ -37,6 +37,8 @@ PIECES = r"\p{L}++(?!['\p{M}])|[^ \n\r\t]+"
 #: The same for texts that may have marked letters: a run that ends in one isn't encoded by itself.
 MARKED_PIECES = rf"\p{{L}}++(?<![{MARKED}])(?!['\p{{M}}])|[^ \n\r\t]+"
 MAY_BE_MARKED = r"[\u0130\x{900}-\x{10FFFF}]"
+#: Stands behind each of the pieces that are encoded together.
+SIGN = "0"
 LOW, WORD = np.uint64(1 << 31), np.uint64(32)
 
 
@@ -136,7 +138,56 @@ def _tokenizer(definition: str):
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer, {}
+    return tokenizer, _Known()
+
+
+class _Known:
+    """Ids of the pieces encoded so far: ``numbers`` gives a piece's place in ``starts`` and ``sizes``, which give its ids in ``ids``."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def add(self, tokenizer, pieces: list[str]) -> None:
+        ids, sizes = encode_pieces(tokenizer, pieces)
+        self.numbers.update(zip(pieces, count(len(self.numbers))))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
+
+
+def encode_pieces(tokenizer, pieces: list[str], joined: int = 20) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``pieces`` in one array, and how many each piece has.
+
+    A call costs the tokenizer more than a short piece, so ``joined`` pieces at a time are
+    encoded as one text with ``SIGN`` after each. If its id is found more often, because
+    a piece has it too, they are encoded one by one.
+    """
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    [sign] = encode([SIGN])
+    groups = [pieces[i:i + joined] for i in range(0, len(pieces), joined)]
+    ids, sizes = [], []
+    for i in range(0, len(groups), 500):
+        some = groups[i:i + 500]
+        for group, found in zip(some, encode(["".join(f"{p} {SIGN} " for p in g) for g in some])):
+            if len(sign) == 1 and np.count_nonzero(found == sign) == len(group):
+                ends = np.flatnonzero(found == sign)
+                ids.append(np.delete(found, ends))
+                sizes.append(np.diff(ends, prepend=-1) - 1)
+            else:
+                single = encode(group)
+                ids += single
+                sizes.append([len(x) for x in single])
+    return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate([np.zeros(0, np.int64), *sizes])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges that begin at ``starts`` and have ``sizes`` numbers, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 def _segments(definition: str, end_id: int, cached: int = 600_000):
@@ -145,7 +196,7 @@ def _segments(definition: str, end_id: int, cached: int = 600_000):
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, cache = _tokenizer(definition)
+        tokenizer, known = _tokenizer(definition)
         docs, sizes, parts, held = [], [], [], 0
         part, numbers = TaskContext.get().partitionId(), count()
 
@@ -157,16 +208,13 @@ def _segments(definition: str, end_id: int, cached: int = 600_000):
         for batch in batches:
             pieces = batch.column("pieces")
             coded = pieces.flatten().dictionary_encode()
-            distinct = pc.ascii_lower(coded.dictionary).to_pylist()  # the tokenizer ignores case
-            if len(cache) > cached:
-                cache.clear()
-            new = [p for p in dict.fromkeys(distinct) if p not in cache]
-            for i in range(0, len(new), 10_000):
-                some = new[i:i + 10_000]
-                cache.update((p, np.array(e.ids, np.uint32)) for p, e in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)))
-            known = [cache[p] for p in distinct]
-            length = np.array([len(k) for k in known], np.int64)
-            flat = np.concatenate(known) if known else np.zeros(0, np.uint32)
+            distinct = pc.ascii_lower(coded.dictionary).to_numpy(zero_copy_only=False).tolist()  # the tokenizer ignores case
+            if len(known.numbers) > cached:
+                known.clear()
+            known.add(tokenizer, [p for p in dict.fromkeys(distinct) if p not in known.numbers])
+            place = np.array([known.numbers[p] for p in distinct], np.int64)
+            length = known.sizes[place]
+            flat = known.ids[_ranges(known.starts[place], length)]
             starts, piece = np.cumsum(length) - length, coded.indices.to_numpy()
             ends = np.r_[0, np.cumsum(length[piece])] if len(piece) else np.zeros(1, np.int64)
             bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
@@ -174,8 +222,7 @@ def _segments(definition: str, end_id: int, cached: int = 600_000):
             while row < len(batch):  # as many documents as the segment still takes, one at least
                 stop = max(row + 1, int(np.searchsorted(ends[bounds[1:]], ends[bounds[row]] + SEGMENT - held, side="right")))
                 own = piece[bounds[row]:bounds[stop]]
-                n = length[own] if len(own) else np.zeros(0, np.int64)
-                ids = flat[np.repeat(starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())] if len(own) else np.zeros(0, np.uint32)
+                ids = flat[_ranges(starts[own], length[own])]
                 inner = ends[bounds[row + 1:stop + 1]] - ends[bounds[row]]
                 parts.append(np.insert(ids, inner, end_id).astype(np.uint32))
                 sizes.append(np.diff(inner, prepend=0) + 1)

@@ -226,6 +226,25 @@ def test_token_files_round_trip(spark, docs):
     assert token_archive.archived_tokens(docs.limit(0)).count() == 0
 
 
+def test_pieces_are_encoded_together():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = []
+
+    class Counted:
+        def encode_batch_fast(self, some, **options):
+            texts.extend(some)
+            return library.encode_batch_fast(some, **options)
+
+    pieces = [f"word{'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(400)] + ["10:05", "don't", "0", "\u0301a", "\u00a0", "\u0130"]
+    ids, sizes = token_archive.encode_pieces(Counted(), pieces)
+    alone = [library.encode(p, add_special_tokens=False).ids for p in pieces]
+    assert ids.tolist() == [i for one in alone for i in one] and sizes.tolist() == [len(one) for one in alone]
+    assert len(texts) < 50
+    assert [len(x) for x in token_archive.encode_pieces(library, [])] == [0, 0]
+
+
 def test_token_files_of_many_scripts(spark):
     from tokenizers import Tokenizer
 
