@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from .spread import spread
+
+#: Rows that one task sorts and numbers.
+TASK_ROWS = 250_000
 
 
 def dense_row_index(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
@@ -28,10 +32,10 @@ def dense_row_index(df: DataFrame, order_by: Sequence[str], group_by: Sequence[s
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [*group_by, *order_by]
-    # The input is read by the range sampling, the count and the checkpoint
+    # The input is read by the count, the range sampling and the checkpoint
     # write; keep it so the plan above it runs once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    ordered = source.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = spread(source, keys, source.count(), TASK_ROWS, ranges=True).sortWithinPartitions(*keys)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     source.unpersist()
     pid = F.shiftright(F.col("_mid"), 33)

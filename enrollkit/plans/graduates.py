@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..functions.dates import parse_ymd
 from ..functions.labels import race_code, warehouse_degree_type, yes_no
 from ..functions.text import drop_trailing_underscore
+from ..operators.spread import spread
+from .lines import TASK_LINES
 
 INFO_COLUMNS = ["student_id", "graduation_date", "graduation_year", "site_id", "site_short_name",
                 "first_name", "last_name", "birth_date", "gender", "federal_race", "is_sed",
@@ -15,9 +17,14 @@ INFO_COLUMNS = ["student_id", "graduation_date", "graduation_year", "site_id", "
 
 
 def graduates_with_info(graduates: DataFrame, history: DataFrame) -> DataFrame:
-    """Distinct graduates with the student record of their exact graduation date."""
-    h = history.withColumnRenamed("school_date", "graduation_date")
-    return graduates.distinct().join(h, ["student_id", "graduation_date"]).select(*INFO_COLUMNS)
+    """Distinct graduates with the student record of their exact graduation date.
+
+    The number of tasks grows with the tables.
+    """
+    key, rows = ["student_id", "graduation_date"], graduates.count() + history.count()
+    g = spread(graduates, key, rows, TASK_LINES).distinct()
+    h = spread(history.withColumnRenamed("school_date", "graduation_date"), key, rows, TASK_LINES)
+    return g.join(h, key).select(*INFO_COLUMNS)
 
 
 DEGREE_COLUMNS = ["student_id", "college_code_branch", "degree_title", "college_name",
@@ -27,10 +34,11 @@ DEGREE_COLUMNS = ["student_id", "college_code_branch", "degree_title", "college_
 
 def degree_table(detail: DataFrame, graduates: DataFrame, history: DataFrame) -> DataFrame:
     """One row per (student, college, title) earned, with degree class and graduate attributes."""
-    awards = (detail.where(F.col("graduated") == "Y")
-              .select(drop_trailing_underscore("your_unique_identifier").try_cast("bigint").alias("student_id"),
-                      "college_code_branch", "degree_title", "college_name", "_2_year_4_year", "major",
-                      parse_ymd("graduation_date").alias("graduation_date"))
+    lines = (detail.where(F.col("graduated") == "Y")
+             .select(drop_trailing_underscore("your_unique_identifier").try_cast("bigint").alias("student_id"),
+                     "college_code_branch", "degree_title", "college_name", "_2_year_4_year", "major",
+                     parse_ymd("graduation_date").alias("graduation_date")))
+    awards = (spread(lines, ["student_id", "college_code_branch"], lines.count(), TASK_LINES)
               .groupBy("student_id", "college_code_branch", "degree_title")
               .agg(F.max("college_name").alias("college_name"),
                    F.max("_2_year_4_year").alias("_2_year_4_year"),
@@ -41,7 +49,8 @@ def degree_table(detail: DataFrame, graduates: DataFrame, history: DataFrame) ->
             .where(~(F.col("degree_title").isNull() & F.col("major").isNull() & (F.col("_n") > 1)))
             .withColumn("degree_type", warehouse_degree_type("degree_title", "_2_year_4_year")))
     attributes = F.max(F.struct("graduation_year", "site_short_name", "gender", "federal_race")).alias("a")
-    info = (graduates_with_info(graduates, history).groupBy("student_id").agg(attributes)  # a student can have several rows
+    info = (spread(graduates_with_info(graduates, history), ["student_id"], graduates.count(), TASK_LINES)
+            .groupBy("student_id").agg(attributes)  # a student can have several rows
             .select("student_id", "a.*"))
     return kept.join(info, "student_id").select(*DEGREE_COLUMNS)
 

@@ -110,8 +110,9 @@ def term_enrollments(detail: DataFrame, graduates: DataFrame, history: DataFrame
     terms = final_term_status(term_rollup(pieces))
     latest = F.max(F.struct("graduation_date", "graduation_year", "site_short_name", "gender", "federal_race",
                             "site_id", "first_name", "last_name", "is_sed", "is_ell", "has_iep"))
-    info = (graduates_with_info(graduates, history)
-            .groupBy(F.col("student_id").cast("string").alias("student_id")).agg(latest.alias("g"))
+    students = graduates_with_info(graduates, history).withColumn("student_id", F.col("student_id").cast("string"))
+    info = (spread(students, ["student_id"], graduates.count(), TASK_LINES)
+            .groupBy("student_id").agg(latest.alias("g"))
             .select("student_id", F.col("g.graduation_year").alias("graduation_year"),
                     F.col("g.site_short_name").alias("site_short_name"),
                     F.col("g.gender").alias("gender"), F.col("g.federal_race").alias("federal_race"),

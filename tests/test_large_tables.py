@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from enrollkit.operators import rowid
 from enrollkit.plans import cohorts, graduates, lines, outcomes, persistence, spells
 from enrollkit.sources import sinks
 from enrollkit.sources.tables import EXTRACT_FIELDS
@@ -75,6 +76,30 @@ def test_islands_use_more_tasks_for_more_lines(detail, monkeypatch):
     assert sorted((int(r.student_id), r.island_no) for r in islands.collect()) == [(i, 0) for i in range(20)]
 
 
+def test_row_numbers_use_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(rowid, "TASK_ROWS", 1)
+    numbered = rowid.dense_row_index(spark.range(40).select("id", (F.col("id") % 2).alias("g")), ["id"], ["g"])
+    rows = numbered.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r.id, r.row_id) for r in rows} == {(i, i // 2 + 1) for i in range(40)} and len(rows) == 40
+    assert len({r.task for r in rows}) > 8
+
+
+def test_degrees_use_more_tasks_for_more_students(spark, detail, monkeypatch):
+    """Twenty made-up graduates, each with two student records and one award."""
+    monkeypatch.setattr(graduates, "TASK_LINES", 1)
+    day = F.lit(dt.date(2017, 6, 1))
+    pupils = spark.range(20).select(F.col("id").alias("student_id"), day.alias("graduation_date"), F.lit(2017).alias("graduation_year"),
+                                    F.lit(1).alias("site_id"), F.lit("North").alias("site_short_name"))
+    history = spark.range(40).select((F.col("id") % 20).alias("student_id"), F.date_sub(day, (F.col("id") / 20).cast("int")).alias("school_date"),
+                                     *[F.lit("x").alias(c) for c in ("first_name", "last_name", "gender", "federal_race")], day.alias("birth_date"),
+                                     *[F.lit(True).alias(c) for c in ("is_sed", "is_ell", "has_iep")])
+    awards = detail.withColumns({"graduated": F.lit("Y"), "graduation_date": F.lit("20210601"), "college_code_branch": F.col("your_unique_identifier")})
+    degrees = graduates.degree_table(awards, pupils, history)
+    for keys in (r"student_id#\d+L, 20", r"student_id#\d+L, graduation_date#\d+, 60", r"student_id#\d+L, college_code_branch#\d+, 20"):
+        assert re.search(rf"hashpartitioning\({keys}\), REPARTITION_BY_NUM", _plan(degrees))
+    assert sorted((r.student_id, r.site_short_name, r.graduation_date) for r in degrees.collect()) == [(i, "North", dt.date(2021, 6, 1)) for i in range(20)]
+
+
 def test_request_file_gathers_only_fields_that_vary(spark, monkeypatch):
     written = []
     monkeypatch.setattr(sinks, "write_single_csv", lambda df, folder, name, shape=lambda rows: rows: written.append((df, shape(df))))
